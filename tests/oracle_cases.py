@@ -1,0 +1,20 @@
+"""Pairs of (job, SQL statement of the same result) checked against each other."""
+
+from crashlens.plans import clean, reports
+
+CASES = {
+    "clean_collisions": (clean.clean_collisions, clean.CLEAN_COLLISIONS_SQL),
+    "quarantine_incomplete_collisions": (clean.quarantine_incomplete_collisions,
+                                         clean.QUARANTINE_INCOMPLETE_COLLISIONS_SQL),
+    "join_calendar": (clean.join_calendar, clean.JOIN_CALENDAR_SQL),
+    "collision_report_suite": (reports.collision_report_suite, reports.COLLISION_REPORT_SUITE_SQL),
+}
+for _name in [
+    "top_intersections_by_casualties", "top_intersections_by_injured",
+    "top_intersections_by_killed", "top_intersections_by_gap",
+    "top_weekday_hours_by_casualties", "top_weekday_hours_by_injured",
+    "top_weekday_hours_by_killed", "top_weekday_hours_by_gap",
+    "top_vehicle_types_by_casualties", "top_vehicle_types_by_injured",
+    "top_vehicle_types_by_killed", "top_vehicle_types_by_gap",
+]:
+    CASES[_name] = (getattr(reports, _name), getattr(reports, _name.upper() + "_SQL"))
