@@ -72,9 +72,21 @@ def filter_complete(parsed: DataFrame) -> DataFrame:
     return parsed.where(complete_condition())
 
 
+ANALYSED_COLUMNS = list(CLEAN_SOURCE.values())
+ANALYSED_LABELS = [EXPORT_LABELS[EXPORT_COLUMNS.index(c)] for c in ANALYSED_COLUMNS]
+
+
 def clean_collisions(raw: DataFrame) -> DataFrame:
-    """Raw export rows (29 string columns) -> clean collision records."""
-    return filter_complete(parse_collisions(drop_header_rows(raw)))
+    """Raw export rows (29 string columns) -> clean collision records.
+
+    The header test looks only at the 15 analysed columns.  That is exact
+    here: a row equal to the labels on those columns has the location
+    'LOCATION', which is not well formed, so the completeness filter drops
+    it whatever its other columns hold.  Testing 15 columns instead of 29
+    lets the Parquet scan read only the 15 columns cleaning needs.
+    """
+    no_header = drop_header_rows(raw, ANALYSED_COLUMNS, ANALYSED_LABELS)
+    return filter_complete(parse_collisions(no_header))
 
 
 def failed_checks(source: dict[str, str] | None = None) -> Column:

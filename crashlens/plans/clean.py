@@ -52,22 +52,22 @@ def timed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL oracle
 
 # Trim of U+0000..U+0020 at both ends, NULL as ''.
-def _trim(c: str) -> str:
+def trim_sql(c: str) -> str:
     return f"regexp_replace(coalesce({c}, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 
 
-def _int(c: str) -> str:
-    t = _trim(c)
+def int_sql(c: str) -> str:
+    t = trim_sql(c)
     return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN try_cast({t} AS INTEGER) END)"
 
 
 _LOC = "'\\(([^,]*),([^,]*)\\)'"
 
 
-def _location(c: str) -> str:
-    t = _trim(c)
-    a = _trim(f"regexp_extract({t}, '^' || {_LOC} || '$', 1)")
-    b = _trim(f"regexp_extract({t}, '^' || {_LOC} || '$', 2)")
+def location_sql(c: str) -> str:
+    t = trim_sql(c)
+    a = trim_sql(f"regexp_extract({t}, '^' || {_LOC} || '$', 1)")
+    b = trim_sql(f"regexp_extract({t}, '^' || {_LOC} || '$', 2)")
     return f"(CASE WHEN regexp_full_match({t}, {_LOC}) THEN '(' || {a} || ',' || {b} || ')' END)"
 
 
@@ -79,10 +79,10 @@ NOT_HEADER_SQL = "NOT (" + " AND ".join(
 def _parsed(name: str) -> str:
     src = CLEAN_SOURCE[name]
     if name in ("injured", "killed"):
-        return f"coalesce({_int(src)}, 0) AS {name}"
+        return f"coalesce({int_sql(src)}, 0) AS {name}"
     if name == "location":
-        return f"{_location(src)} AS location"
-    return f"{_trim(src)} AS {name}"
+        return f"{location_sql(src)} AS location"
+    return f"{trim_sql(src)} AS {name}"
 
 
 PARSED_SELECT_SQL = ", ".join(_parsed(n) for n in CLEAN_SOURCE)
@@ -100,8 +100,8 @@ CLEAN_COLLISIONS_SQL = (
 def _reason(name: str) -> str:
     src = CLEAN_SOURCE[name]
     if name == "location":
-        return f"CASE WHEN NOT regexp_full_match({_trim(src)}, {_LOC}) THEN 'location' END"
-    return f"CASE WHEN {_trim(src)} = '' THEN '{name}' END"
+        return f"CASE WHEN NOT regexp_full_match({trim_sql(src)}, {_LOC}) THEN 'location' END"
+    return f"CASE WHEN {trim_sql(src)} = '' THEN '{name}' END"
 
 
 # Dropped non-header rows with the checks they fail.
@@ -115,14 +115,14 @@ QUARANTINE_INCOMPLETE_COLLISIONS_SQL = (
 
 
 def _date_part(i: int) -> str:
-    return _trim(f"coalesce(split_part(date, '/', {i + 1}), '')")
+    return trim_sql(f"coalesce(split_part(date, '/', {i + 1}), '')")
 
 
 # Clean rows with month/day/year text, hour and the January 2013 weekday.
 TIMED_SQL = (
     f"SELECT c.*, m.weekday FROM (SELECT *, {_date_part(0)} AS month, {_date_part(1)} AS day, "
     f"{_date_part(2)} AS year, "
-    + _int("CASE WHEN strpos(time, ':') > 0 THEN substr(time, 1, strpos(time, ':') - 1) ELSE time END")
+    + int_sql("CASE WHEN strpos(time, ':') > 0 THEN substr(time, 1, strpos(time, ':') - 1) ELSE time END")
     + f" AS hour FROM ({CLEAN_COLLISIONS_SQL}) cc) c JOIN ("
     "SELECT strftime(d, '%m') AS month, strftime(d, '%d') AS day, strftime(d, '%Y') AS year, "
     "strftime(d, '%A') AS weekday FROM (SELECT unnest(generate_series(DATE '2013-01-01', "

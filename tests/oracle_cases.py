@@ -18,3 +18,19 @@ for _name in [
     "top_vehicle_types_by_killed", "top_vehicle_types_by_gap",
 ]:
     CASES[_name] = (getattr(reports, _name), getattr(reports, _name.upper() + "_SQL"))
+
+from crashlens.plans import breakdowns, timeline, vehicles  # noqa: E402
+
+for _mod, _names in [
+    (breakdowns, ["totals_by_intersection", "totals_by_weekday_hour", "totals_by_vehicle_type",
+                  "factor_counts_by_intersection", "factor_counts_by_weekday_hour",
+                  "top_factors_by_intersection", "top_factors_by_weekday_hour"]),
+    (vehicles, ["vehicle_category_totals", "unmapped_vehicle_codes",
+                "average_casualties_by_vehicle_type", "vehicle_pair_counts"]),
+    (timeline, ["casualties_by_borough_month", "daily_collisions_rolling_week", "weekday_hour_heatmap",
+                "monthly_change_by_borough", "intersection_first_last_collision",
+                "intersection_daily_anomalies", "collision_bursts_by_intersection",
+                "weekday_hour_totals_all_dates"]),
+]:
+    for _name in _names:
+        CASES[_name] = (getattr(_mod, _name), getattr(_mod, _name.upper() + "_SQL"))
