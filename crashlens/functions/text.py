@@ -27,13 +27,12 @@ def _col(c: str | Column) -> Column:
 def trim_text(c: str | Column) -> Column:
     """Strip U+0000..U+0020 from both ends; NULL reads as ''.
 
-    Spaces are stripped first with the cheap built-in trim; the full
-    character-set trim runs only when a control character is left at an end,
-    which is rare, so most values skip its per-character set lookup.
+    The input is referenced once: these expressions nest (a trimmed value is
+    parsed, its parts trimmed again), and an expression that repeats its
+    input grows the generated code exponentially, past the size the JIT
+    compiles.
     """
-    t = F.trim(F.coalesce(_col(c), F.lit("")))
-    ends_in_control = (F.substring(t, 1, 1) < F.lit("!")) | (F.substring(t, -1, 1) < F.lit("!"))
-    return F.when(ends_in_control, F.btrim(t, F.lit(CONTROL_AND_SPACE))).otherwise(t)
+    return F.btrim(F.coalesce(_col(c), F.lit("")), F.lit(CONTROL_AND_SPACE))
 
 
 def read_int(c: str | Column) -> Column:

@@ -66,7 +66,10 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday by hour-of-day collision counts over all dates: 7 rows, h00..h23."""
     rows = with_crash_day(clean_rows(spark, data_dir)).withColumn("hour", hour_of("time"))
     rows = rows.where(F.col("hour").between(0, 23)).withColumn("weekday", weekday_name(F.col("day")))
-    counts = rows.groupBy("weekday").pivot("hour", list(range(24))).agg(F.count(F.lit(1)))
+    # Count per (weekday, hour) first, so the map side keeps one small partial
+    # count; the pivot then only reshapes the at most 7 x 24 aggregated rows.
+    per_slot = rows.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_slot.groupBy("weekday").pivot("hour", list(range(24))).agg(F.first("n"))
     spine = spark.createDataFrame([(d,) for d in WEEKDAYS], "weekday string")
     out = F.broadcast(spine).join(counts, "weekday", "left")
     return out.select(

@@ -34,3 +34,16 @@ for _mod, _names in [
 ]:
     for _name in _names:
         CASES[_name] = (getattr(_mod, _name), getattr(_mod, _name.upper() + "_SQL"))
+
+from crashlens.plans import olap, profiles  # noqa: E402
+
+for _mod, _names in [
+    (olap, ["casualties_rollup_borough_street", "casualties_cube_borough_vehicle",
+            "intersection_share_of_borough", "intersection_dense_rank", "factor_pair_counts",
+            "factor_severity_rates", "casualties_per_collision_quantiles", "location_grid_hotspots",
+            "top_intersections_unordered", "distinct_streets_per_borough"]),
+    (profiles, ["collision_quality_report", "location_consistency_check", "invalid_coordinates",
+                "street_name_variants"]),
+]:
+    for _name in _names:
+        CASES[_name] = (getattr(_mod, _name), getattr(_mod, _name.upper() + "_SQL"))
