@@ -175,7 +175,7 @@ _IX = "borough, on_street, cross_street"
 _WH = "weekday, hour"
 
 
-def _summary_sql(rows_sql: str, keys: str) -> str:
+def summary_sql(rows_sql: str, keys: str) -> str:
     return (
         f"WITH r AS ({rows_sql}), "
         f"tot AS (SELECT {keys}, sum(injured + killed)::BIGINT AS casualties, "
@@ -191,7 +191,7 @@ def _summary_sql(rows_sql: str, keys: str) -> str:
     )
 
 
-def _report_sql(rows_sql: str, keys: str, metric: str, n: int, factors: bool = True) -> str:
+def report_sql(rows_sql: str, keys: str, metric: str, n: int, factors: bool = True) -> str:
     extra = ", top_factors" if factors else ""
     return (
         f"SELECT row_number() OVER (ORDER BY {metric} DESC, {keys})::BIGINT AS rank, {keys}, "
@@ -199,8 +199,8 @@ def _report_sql(rows_sql: str, keys: str, metric: str, n: int, factors: bool = T
     )
 
 
-_IX_SUMMARY_SQL = _summary_sql(CLEAN_COLLISIONS_SQL, _IX)
-_WH_SUMMARY_SQL = _summary_sql(TIMED_SQL, _WH)
+_IX_SUMMARY_SQL = summary_sql(CLEAN_COLLISIONS_SQL, _IX)
+_WH_SUMMARY_SQL = summary_sql(TIMED_SQL, _WH)
 _VEHICLE_SUMMARY_SQL = (
     f"SELECT vehicle_type, sum(injured + killed)::BIGINT AS casualties, sum(injured)::BIGINT AS injured, "
     f"sum(killed)::BIGINT AS killed, abs(sum(injured) - sum(killed))::BIGINT AS gap FROM ("
@@ -208,18 +208,18 @@ _VEHICLE_SUMMARY_SQL = (
     f"SELECT vehicle_2, injured, killed FROM ({CLEAN_COLLISIONS_SQL}) b) v GROUP BY vehicle_type"
 )
 
-TOP_INTERSECTIONS_BY_CASUALTIES_SQL = _report_sql(_IX_SUMMARY_SQL, _IX, "casualties", 25)
-TOP_INTERSECTIONS_BY_INJURED_SQL = _report_sql(_IX_SUMMARY_SQL, _IX, "injured", 25)
-TOP_INTERSECTIONS_BY_KILLED_SQL = _report_sql(_IX_SUMMARY_SQL, _IX, "killed", 25)
-TOP_INTERSECTIONS_BY_GAP_SQL = _report_sql(_IX_SUMMARY_SQL, _IX, "gap", 5)
-TOP_WEEKDAY_HOURS_BY_CASUALTIES_SQL = _report_sql(_WH_SUMMARY_SQL, _WH, "casualties", 25)
-TOP_WEEKDAY_HOURS_BY_INJURED_SQL = _report_sql(_WH_SUMMARY_SQL, _WH, "injured", 25)
-TOP_WEEKDAY_HOURS_BY_KILLED_SQL = _report_sql(_WH_SUMMARY_SQL, _WH, "killed", 25)
-TOP_WEEKDAY_HOURS_BY_GAP_SQL = _report_sql(_WH_SUMMARY_SQL, _WH, "gap", 5)
-TOP_VEHICLE_TYPES_BY_CASUALTIES_SQL = _report_sql(_VEHICLE_SUMMARY_SQL, "vehicle_type", "casualties", 5, False)
-TOP_VEHICLE_TYPES_BY_INJURED_SQL = _report_sql(_VEHICLE_SUMMARY_SQL, "vehicle_type", "injured", 5, False)
-TOP_VEHICLE_TYPES_BY_KILLED_SQL = _report_sql(_VEHICLE_SUMMARY_SQL, "vehicle_type", "killed", 5, False)
-TOP_VEHICLE_TYPES_BY_GAP_SQL = _report_sql(_VEHICLE_SUMMARY_SQL, "vehicle_type", "gap", 5, False)
+TOP_INTERSECTIONS_BY_CASUALTIES_SQL = report_sql(_IX_SUMMARY_SQL, _IX, "casualties", 25)
+TOP_INTERSECTIONS_BY_INJURED_SQL = report_sql(_IX_SUMMARY_SQL, _IX, "injured", 25)
+TOP_INTERSECTIONS_BY_KILLED_SQL = report_sql(_IX_SUMMARY_SQL, _IX, "killed", 25)
+TOP_INTERSECTIONS_BY_GAP_SQL = report_sql(_IX_SUMMARY_SQL, _IX, "gap", 5)
+TOP_WEEKDAY_HOURS_BY_CASUALTIES_SQL = report_sql(_WH_SUMMARY_SQL, _WH, "casualties", 25)
+TOP_WEEKDAY_HOURS_BY_INJURED_SQL = report_sql(_WH_SUMMARY_SQL, _WH, "injured", 25)
+TOP_WEEKDAY_HOURS_BY_KILLED_SQL = report_sql(_WH_SUMMARY_SQL, _WH, "killed", 25)
+TOP_WEEKDAY_HOURS_BY_GAP_SQL = report_sql(_WH_SUMMARY_SQL, _WH, "gap", 5)
+TOP_VEHICLE_TYPES_BY_CASUALTIES_SQL = report_sql(_VEHICLE_SUMMARY_SQL, "vehicle_type", "casualties", 5, False)
+TOP_VEHICLE_TYPES_BY_INJURED_SQL = report_sql(_VEHICLE_SUMMARY_SQL, "vehicle_type", "injured", 5, False)
+TOP_VEHICLE_TYPES_BY_KILLED_SQL = report_sql(_VEHICLE_SUMMARY_SQL, "vehicle_type", "killed", 5, False)
+TOP_VEHICLE_TYPES_BY_GAP_SQL = report_sql(_VEHICLE_SUMMARY_SQL, "vehicle_type", "gap", 5, False)
 
 
 def _suite_part(sql: str, name: str, metric: str, dims: dict[str, str], factors: bool) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.schema import EXPORT_SCHEMA
 
@@ -42,3 +43,15 @@ def read_crash_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_vehicle_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vehicle_type_codes")
+
+
+def read_collision_rows_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export plus _pos, the row's place in table order.
+
+    _pos is (file path, row index within the file) from the Parquet reader's
+    metadata, so it is stable however the scan is split into tasks.
+    """
+    df = read_table(spark, data_dir, "collision_rows")
+    pos = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return df.select(*[df[f.name].cast("string").alias(f.name) for f in EXPORT_SCHEMA.fields],
+                     pos.alias("_pos"))

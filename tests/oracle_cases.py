@@ -1,6 +1,6 @@
 """Pairs of (job, SQL statement of the same result) checked against each other."""
 
-from crashlens.plans import clean, reports
+from crashlens.plans import breakdowns, clean, olap, profiles, reports, revisions, timeline, vehicles
 
 CASES = {
     "clean_collisions": (clean.clean_collisions, clean.CLEAN_COLLISIONS_SQL),
@@ -19,7 +19,6 @@ for _name in [
 ]:
     CASES[_name] = (getattr(reports, _name), getattr(reports, _name.upper() + "_SQL"))
 
-from crashlens.plans import breakdowns, timeline, vehicles  # noqa: E402
 
 for _mod, _names in [
     (breakdowns, ["totals_by_intersection", "totals_by_weekday_hour", "totals_by_vehicle_type",
@@ -35,7 +34,6 @@ for _mod, _names in [
     for _name in _names:
         CASES[_name] = (getattr(_mod, _name), getattr(_mod, _name.upper() + "_SQL"))
 
-from crashlens.plans import olap, profiles  # noqa: E402
 
 for _mod, _names in [
     (olap, ["casualties_rollup_borough_street", "casualties_cube_borough_vehicle",
@@ -47,3 +45,10 @@ for _mod, _names in [
 ]:
     for _name in _names:
         CASES[_name] = (getattr(_mod, _name), getattr(_mod, _name.upper() + "_SQL"))
+
+
+for _name in ["dedupe_collisions", "conflicting_collision_keys", "apply_collision_revisions",
+              "collision_snapshot_as_of", "collision_revision_history", "out_of_order_revisions"]:
+    CASES[_name] = (getattr(revisions, _name), getattr(revisions, _name.upper() + "_SQL"))
+CASES["top_intersections_after_revisions"] = (revisions.top_intersections_after_revisions,
+                                              revisions.TOP_INTERSECTIONS_AFTER_REVISIONS_SQL)
