@@ -163,7 +163,7 @@ def weekday_hour_totals_all_dates(spark: SparkSession, data_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- SQL oracle
 
-def _day_sql(c: str) -> str:
+def day_sql(c: str) -> str:
     parts = [trim_sql(f"split_part({c}, '/', {i})") for i in (1, 2, 3)]
     ok = " AND ".join(f"regexp_full_match({p}, '[0-9]+')" for p in parts)
     return (f"(CASE WHEN len(string_split({c}, '/')) = 3 AND {ok} THEN "
@@ -172,7 +172,7 @@ def _day_sql(c: str) -> str:
 
 
 _HOUR_SQL = int_sql("CASE WHEN strpos(time, ':') > 0 THEN substr(time, 1, strpos(time, ':') - 1) ELSE time END")
-_DAYS_SQL = f"SELECT *, {_day_sql('date')} AS day, {_HOUR_SQL} AS hour FROM ({CLEAN_COLLISIONS_SQL}) c"
+_DAYS_SQL = f"SELECT *, {day_sql('date')} AS day, {_HOUR_SQL} AS hour FROM ({CLEAN_COLLISIONS_SQL}) c"
 _DATED_SQL = f"SELECT * FROM ({_DAYS_SQL}) d WHERE day IS NOT NULL"
 
 CASUALTIES_BY_BOROUGH_MONTH_SQL = (

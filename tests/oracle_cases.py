@@ -1,6 +1,6 @@
 """Pairs of (job, SQL statement of the same result) checked against each other."""
 
-from crashlens.plans import breakdowns, clean, exports, olap, profiles, reports, revisions, timeline, vehicles
+from crashlens.plans import breakdowns, clean, duplicates, exports, olap, profiles, reports, revisions, timeline, vehicles
 
 CASES = {
     "clean_collisions": (clean.clean_collisions, clean.CLEAN_COLLISIONS_SQL),
@@ -53,3 +53,4 @@ for _name in ["dedupe_collisions", "conflicting_collision_keys", "apply_collisio
 CASES["top_intersections_after_revisions"] = (revisions.top_intersections_after_revisions,
                                               revisions.TOP_INTERSECTIONS_AFTER_REVISIONS_SQL)
 CASES["export_file_inventory"] = (exports.export_file_inventory, exports.EXPORT_FILE_INVENTORY_SQL)
+CASES["near_duplicate_collisions"] = (duplicates.near_duplicate_collisions, duplicates.NEAR_DUPLICATE_COLLISIONS_SQL)
