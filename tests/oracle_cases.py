@@ -1,6 +1,6 @@
 """Pairs of (job, SQL statement of the same result) checked against each other."""
 
-from crashlens.plans import breakdowns, clean, duplicates, exports, olap, profiles, reports, revisions, timeline, vehicles
+from crashlens.plans import breakdowns, clean, duplicates, exports, steps, olap, profiles, reports, revisions, timeline, vehicles
 
 CASES = {
     "clean_collisions": (clean.clean_collisions, clean.CLEAN_COLLISIONS_SQL),
@@ -54,3 +54,9 @@ CASES["top_intersections_after_revisions"] = (revisions.top_intersections_after_
                                               revisions.TOP_INTERSECTIONS_AFTER_REVISIONS_SQL)
 CASES["export_file_inventory"] = (exports.export_file_inventory, exports.EXPORT_FILE_INVENTORY_SQL)
 CASES["near_duplicate_collisions"] = (duplicates.near_duplicate_collisions, duplicates.NEAR_DUPLICATE_COLLISIONS_SQL)
+
+for _name in ["drop_header_rows", "parse_collisions", "filter_complete", "project_casualties", "stack_factors",
+              "stack_vehicle_types", "collect_factor_counts", "attach_top_factors", "join_injured_killed",
+              "injured_killed_gap", "top_n", "trim_text_fields", "coerce_counts", "normalize_location",
+              "split_date_parts", "extract_hour"]:
+    CASES[_name] = (getattr(steps, _name), getattr(steps, _name.upper() + "_SQL"))
