@@ -76,5 +76,26 @@ def normalize_name(c: str | Column) -> Column:
     return F.upper(F.regexp_replace(trim_text(c), r"\s+", " "))
 
 
+def has_text(c: str | Column) -> Column:
+    """True when the value holds a character above U+0020, i.e. is non-empty
+    after trimming.
+
+    Most values start with such a character, which the cheap space trim and
+    a look at the first code point settle; only the rest pay for the full
+    character-set trim.  Used on raw columns, before anything is parsed.
+    """
+    v = F.coalesce(_col(c), F.lit(""))
+    return (F.ascii(F.trim(v)) > 32) | (F.length(F.btrim(v, F.lit(CONTROL_AND_SPACE))) > 0)
+
+
+# The location shape on untrimmed text: trimming cannot remove the brackets,
+# so this matches exactly when the trimmed text has LOCATION_SHAPE.
+RAW_LOCATION_SHAPE = r"^[\x00-\x20]*\(([^,]*),([^,]*)\)[\x00-\x20]*$"
+
+
+def raw_location_ok(c: str | Column) -> Column:
+    return F.coalesce(_col(c), F.lit("")).rlike(RAW_LOCATION_SHAPE)
+
+
 def is_blank(c: str | Column) -> Column:
     return trim_text(c) == F.lit("")

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.text import location_ok, normalize_location, read_count, trim_text
+from crashlens.functions.text import has_text, normalize_location, raw_location_ok, read_count, trim_text
 from crashlens.schema import (
     CHECK_ORDER,
     CLEAN_COLUMNS,
@@ -72,6 +72,16 @@ def filter_complete(parsed: DataFrame) -> DataFrame:
     return parsed.where(complete_condition())
 
 
+def raw_complete_condition(source: dict[str, str] | None = None) -> Column:
+    """The completeness test stated on raw text: true exactly for the rows
+    that filter_complete keeps after parsing.  Testing before parsing means
+    the trims and the location rewrite run only on rows that are kept."""
+    source = source or CLEAN_SOURCE
+    conds = [has_text(source[c]) for c in REQUIRED_TEXT]
+    conds.append(raw_location_ok(source["location"]))
+    return reduce(and_, conds)
+
+
 ANALYSED_COLUMNS = list(CLEAN_SOURCE.values())
 ANALYSED_LABELS = [EXPORT_LABELS[EXPORT_COLUMNS.index(c)] for c in ANALYSED_COLUMNS]
 
@@ -86,7 +96,7 @@ def clean_collisions(raw: DataFrame) -> DataFrame:
     lets the Parquet scan read only the 15 columns cleaning needs.
     """
     no_header = drop_header_rows(raw, ANALYSED_COLUMNS, ANALYSED_LABELS)
-    return filter_complete(parse_collisions(no_header))
+    return parse_collisions(no_header.where(raw_complete_condition()))
 
 
 def failed_checks(source: dict[str, str] | None = None) -> Column:
@@ -95,7 +105,7 @@ def failed_checks(source: dict[str, str] | None = None) -> Column:
     reasons = []
     for name in CHECK_ORDER:
         src = F.col(source[name])
-        bad = ~location_ok(src) if name == "location" else trim_text(src) == F.lit("")
+        bad = ~raw_location_ok(src) if name == "location" else ~has_text(src)
         reasons.append(F.when(bad, F.lit(name)))
     return F.filter(F.array(*reasons), lambda r: r.isNotNull())
 

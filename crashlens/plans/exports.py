@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.functions.temporal import crash_day
-from crashlens.operators.cleaning import complete_condition, parsed_columns
+from crashlens.operators.cleaning import parsed_columns, raw_complete_condition
 from crashlens.plans.clean import clean_rows
 from crashlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from crashlens.sinks.storage import run_dir, write_table
@@ -51,8 +51,8 @@ _EXPORT_SOURCE = {c: c for c in CLEAN_COLUMNS}
 
 def clean_export_rows(rows: DataFrame) -> DataFrame:
     """Rows of scan_export_files cleaned by the clean-collision rules, file kept."""
-    parsed = rows.select("file_name", *parsed_columns(_EXPORT_SOURCE))
-    return parsed.where(complete_condition())
+    kept = rows.where(raw_complete_condition(_EXPORT_SOURCE))
+    return kept.select("file_name", *parsed_columns(_EXPORT_SOURCE))
 
 
 LOADED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), *CLEAN_SCHEMA.fields,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import read_bigint, trim_text
 from crashlens.operators import revisions as rev
-from crashlens.operators.cleaning import complete_condition, drop_header_rows, parsed_columns
+from crashlens.operators.cleaning import drop_header_rows, parsed_columns, raw_complete_condition
 from crashlens.plans.clean import NOT_HEADER_SQL, PARSED_SELECT_SQL, trim_sql
 from crashlens.plans.reports import intersection_summary, rank_report, report_sql, summary_sql
 from crashlens.schema import EXPORT_COLUMNS, INTERSECTION
@@ -34,10 +34,8 @@ def dedupe(raw_in_order: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.max_by(F.struct(*EXPORT_COLUMNS), F.col("_pos")).alias("row"),
     )
-    parsed = latest.select("collision_id", "copies", "row.*").select(
-        "collision_id", "copies", *parsed_columns()
-    )
-    return parsed.where(complete_condition())
+    kept = latest.select("collision_id", "copies", "row.*").where(raw_complete_condition())
+    return kept.select("collision_id", "copies", *parsed_columns())
 
 
 def dedupe_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
