@@ -162,3 +162,45 @@ def test_stream_revisions_equal_batch_merge(spark, sf_small):
     got = sorted(tuple(r) for r in live.stream_apply_revisions(spark, sf_small).collect())
     want = sorted(tuple(r) for r in revisions.apply_collision_revisions(spark, sf_small).collect())
     assert got == want
+
+
+def test_stream_top_intersections_match_plain_ranking(spark, sf_small, expected):
+    first, _ = _first_deliveries(expected[0])
+    totals, mentions = defaultdict(int), defaultdict(lambda: defaultdict(int))
+    for off, v in first.values():
+        k = (v.get("borough"), v.get("on_street"), v.get("cross_street"))
+        if any(x is None or x == "" for x in k):
+            continue
+        totals[k] += v["injured"] + v["killed"]
+        for f in v.get("factors") or []:
+            mentions[k][f] += 1
+    ranked = sorted(totals, key=lambda k: (-totals[k], k))[:25]
+    got = live.stream_top_intersections_by_casualties(spark, sf_small).orderBy("rank").collect()
+    assert [(r.borough, r.on_street, r.cross_street, r.casualties) for r in got] == [(*k, totals[k]) for k in ranked]
+    for r in got:
+        k = (r.borough, r.on_street, r.cross_street)
+        want = sorted(mentions[k].items(), key=lambda fm: (-fm[1], fm[0]))[:5]
+        assert [(f.factor, f.mentions) for f in r.top_factors or []] == want
+
+
+def test_stream_bursts_match_plain_sessions(spark, sf_small, expected):
+    first, _ = _first_deliveries(expected[0])
+    per = defaultdict(list)
+    for off, v in first.values():
+        k = (v.get("borough"), v.get("on_street"), v.get("cross_street"))
+        if any(x is None for x in k):
+            continue
+        per[k].append((v["crash_time"], v["injured"] + v["killed"]))
+    want = set()
+    gap = dt.timedelta(minutes=30)
+    for k, events in per.items():
+        events.sort()
+        start, last, n, c = events[0][0], events[0][0], 0, 0
+        for t, x in events:
+            if t - last >= gap:
+                want.add((*k, start, last + gap, n, c))
+                start, n, c = t, 0, 0
+            last, n, c = t, n + 1, c + x
+        want.add((*k, start, last + gap, n, c))
+    got = {tuple(r) for r in live.stream_intersection_bursts(spark, sf_small).collect()}
+    assert got == want
