@@ -178,7 +178,19 @@ def out_of_order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     revs = rev.distinct_revisions(read_revisions(spark, data_dir)).select(
         "revision_id", "collision_id", "revised_at", "received_at"
     )
-    counted = revs.groupBy("collision_id").applyInPandas(_count_overtakers, _OVERTAKEN_SCHEMA)
+    # A revision is overtaken at all exactly when some revision received
+    # strictly before it was made later: a running maximum over the arrival
+    # order finds those in the JVM, and only collisions holding one are
+    # handed to the exact count.
+    epoch = F.lit(DEFAULT_AS_OF.replace(year=1970, month=1, day=1)).cast("timestamp_ntz")
+    received_us = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at"))
+    revised_us = F.timestamp_diff("MICROSECOND", epoch, F.col("revised_at"))
+    by_arrival = Window.partitionBy("collision_id").orderBy(received_us).rangeBetween(Window.unboundedPreceding, -1)
+    late = F.coalesce(F.max(revised_us).over(by_arrival) > revised_us, F.lit(False))
+    flagged = revs.withColumn("_late", late)
+    suspects = flagged.withColumn("_any", F.max("_late").over(Window.partitionBy("collision_id"))) \
+        .where(F.col("_any")).drop("_late", "_any")
+    counted = suspects.groupBy("collision_id").applyInPandas(_count_overtakers, _OVERTAKEN_SCHEMA)
     return counted.select(
         "revision_id", "collision_id", "revised_at", "received_at", "overtaken_by",
         F.timestamp_diff("SECOND", F.col("revised_at"), F.col("received_at")).alias("delay"),
