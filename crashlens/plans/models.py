@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -15,41 +15,47 @@ from crashlens.functions.temporal import hour_of
 from crashlens.plans.clean import clean_rows
 from crashlens.plans.revisions import base_collisions
 
-CATEGORICAL = ["borough", "factor_1", "factor_2", "vehicle_1", "vehicle_2", "hour_text"]
-
 
 def fatality_pipeline() -> Pipeline:
-    """One-hot encoded time, place, factors and vehicles -> logistic regression.
+    """Time, place, factors and vehicles -> logistic regression.
 
-    Categories unseen in training fall into an extra "unknown" slot.  The
-    rare positive class is up-weighted so that both classes carry equal
-    total weight in the loss.
+    Hour and borough are one-hot encoded.  The two factor slots share one
+    multi-hot vector, and so do the two vehicle slots (codes upper-cased, so
+    spellings differing only in case share a weight): a factor or vehicle
+    type then has one weight however it is placed, which matters with so few
+    fatal crashes.  Categories unseen in training get an extra "unknown" slot
+    or are ignored.  Vocabularies are bounded by CountVectorizer's size limit.
     """
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight",
-                            regParam=0.01, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[
+        StringIndexer(inputCol="borough_key", outputCol="borough_ix", handleInvalid="keep"),
+        StringIndexer(inputCol="hour_key", outputCol="hour_ix", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["borough_ix", "hour_ix"], outputCols=["borough_oh", "hour_oh"],
+                      handleInvalid="keep"),
+        CountVectorizer(inputCol="factors", outputCol="factor_vec", binary=True),
+        CountVectorizer(inputCol="vehicles", outputCol="vehicle_vec", binary=True),
+        VectorAssembler(inputCols=["borough_oh", "hour_oh", "factor_vec", "vehicle_vec"], outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=200),
+    ])
+
+
+def fatality_features(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "collision_id",
+        F.upper("borough").alias("borough_key"),
+        F.col("hour").cast("string").alias("hour_key"),
+        F.array_distinct(F.array("factor_1", "factor_2")).alias("factors"),
+        F.array_distinct(F.array(F.upper("vehicle_1"), F.upper("vehicle_2"))).alias("vehicles"),
+        (F.col("killed") > 0).alias("fatal"),
+    ).withColumn("label", F.col("fatal").cast("double"))
 
 
 def fatal_collision_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on collision_id mod 5 != 0, score the holdout (mod 5 = 0)."""
     rows = base_collisions(spark, data_dir).withColumn("hour", hour_of("time"))
-    rows = rows.where(F.col("hour").between(0, 23)).select(
-        "collision_id", "borough", "factor_1", "factor_2", "vehicle_1", "vehicle_2",
-        F.col("hour").cast("string").alias("hour_text"),
-        (F.col("killed") > 0).alias("fatal"),
-    ).withColumn("label", F.col("fatal").cast("double"))
+    rows = fatality_features(rows.where(F.col("hour").between(0, 23)))
     holdout = F.pmod(F.col("collision_id"), F.lit(5)) == 0
-    train, test = rows.where(~holdout), rows.where(holdout)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
-    n, pos = stats["n"], stats["pos"] or 0.0
-    w_pos = (n - pos) / pos if pos else 1.0
-    train = train.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(w_pos)).otherwise(F.lit(1.0)))
-    model = fatality_pipeline().fit(train)
-    scored = model.transform(test.withColumn("weight", F.lit(1.0)))
+    model = fatality_pipeline().fit(rows.where(~holdout))
+    scored = model.transform(rows.where(holdout))
     return scored.select("collision_id", "fatal", vector_to_array("probability")[1].alias("p_fatal"))
 
 
