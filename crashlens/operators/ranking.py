@@ -85,3 +85,27 @@ def top_n(df: DataFrame, metric: str, keys: list[str], n: int) -> DataFrame:
     order = [F.desc(metric), *[F.asc(k) for k in keys]]
     best = df.orderBy(*order).limit(n)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def row_number_in_large_groups(df: DataFrame, keys: list[str], order: list[Column],
+                               name: str = "row_number") -> DataFrame:
+    """1-based position of each row within its group in the given order,
+    without sending a whole group to one task.
+
+    The rows are range-partitioned on (keys, order), so every task holds a
+    contiguous slice of the global order and a large group spans several
+    tasks.  Rows are numbered inside their (task, group) slice; a small
+    table of slice sizes, summed over the earlier slices of the same group,
+    gives each slice its offset.  The order must be total (ties broken down
+    to a unique key) for the numbers to be deterministic.
+    """
+    sort_key = [*[F.col(k).asc() for k in keys], *order]
+    ranged = df.repartitionByRange(*sort_key).withColumn("_slice", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order))
+    )
+    sizes = local.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, ["_slice", *keys])
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_slice", "_local", "_offset")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalize_name, read_decimal
 from crashlens.operators.aggregates import casualties, totals_by
-from crashlens.operators.ranking import top_n
+from crashlens.operators.joins import broadcast_if_small
+from crashlens.operators.ranking import row_number_in_large_groups, top_n
 from crashlens.plans.clean import CLEAN_COLLISIONS_SQL, clean_rows, trim_sql
 from crashlens.schema import INTERSECTION
 
@@ -49,17 +50,22 @@ def casualties_cube_borough_vehicle(spark: SparkSession, data_dir: str) -> DataF
 def intersection_share_of_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intersection's casualties, share of its borough and rank in it.
 
-    Both the borough sum and the rank come from one window partitioned by
-    borough, so the intersection totals are exchanged once.
+    Borough sums are a small aggregate joined back; the rank comes from a
+    range-partitioned numbering, so a borough holding most intersections is
+    spread over many tasks instead of sorted in one.
     """
-    totals = totals_by(clean_rows(spark, data_dir), INTERSECTION)
-    borough = Window.partitionBy("borough")
-    ordered = borough.orderBy(F.desc("casualties"), F.asc("on_street"), F.asc("cross_street"))
-    total = F.sum("casualties").over(borough)
-    return totals.select(
+    totals = totals_by(clean_rows(spark, data_dir), INTERSECTION).select(*INTERSECTION, "casualties")
+    borough_sums = broadcast_if_small(
+        totals.groupBy("borough").agg(F.sum("casualties").alias("borough_casualties"))
+    )
+    ranked = row_number_in_large_groups(
+        totals, ["borough"], [F.desc("casualties"), F.asc("on_street"), F.asc("cross_street")], "rank_in_borough"
+    )
+    total = F.col("borough_casualties")
+    return ranked.join(borough_sums, "borough").select(
         *INTERSECTION, "casualties",
         F.when(total != 0, F.col("casualties") / total).alias("share"),
-        F.row_number().over(ordered).alias("rank_in_borough"),
+        "rank_in_borough",
     )
 
 
