@@ -11,9 +11,16 @@ UNSIGNED_TEXT = r"^[0-9]+$"
 
 
 def date_part(c: str | Column, i: int) -> Column:
-    """The i-th '/'-separated part of a date, trimmed; '' when absent."""
-    parts = F.split(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")), "/")
-    return trim_text(F.get(parts, i))
+    """The i-th (0-based) '/'-separated part of a date, trimmed; '' when absent.
+
+    split_part takes the delimiter literally, so no regular expression runs.
+    """
+    col = F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))
+    return trim_text(F.split_part(col, F.lit("/"), F.lit(i + 1)))
+
+
+def slash_count(c: Column) -> Column:
+    return F.length(c) - F.length(F.replace(c, F.lit("/"), F.lit("")))
 
 
 def hour_of(c: str | Column) -> Column:
@@ -26,9 +33,8 @@ def crash_day(c: str | Column) -> Column:
     """M/d/yyyy date text (padded or not) as a DATE; NULL unless exactly three
     integer parts forming a real calendar day."""
     col = F.col(c) if isinstance(c, str) else c
-    parts = F.split(col, "/")
-    m, d, y = (trim_text(F.get(parts, i)) for i in range(3))
-    ok = (F.size(parts) == 3) & m.rlike(UNSIGNED_TEXT) & d.rlike(UNSIGNED_TEXT) & y.rlike(UNSIGNED_TEXT)
+    m, d, y = (date_part(col, i) for i in range(3))
+    ok = (slash_count(col) == 2) & m.rlike(UNSIGNED_TEXT) & d.rlike(UNSIGNED_TEXT) & y.rlike(UNSIGNED_TEXT)
     ts = F.try_make_timestamp_ntz(
         years=y.try_cast("int"), months=m.try_cast("int"), days=d.try_cast("int"),
         hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),
