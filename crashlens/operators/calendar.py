@@ -68,3 +68,23 @@ def join_default_calendar(clean: DataFrame, start: dt.date = DEFAULT_START,
     spark = clean.sparkSession
     days = (end - start).days + 1
     return join_calendar(clean, calendar_dimension(spark, start, end), calendar_days=days)
+
+
+def with_calendar_weekday(clean: DataFrame, start: dt.date = DEFAULT_START,
+                          end: dt.date = DEFAULT_END) -> DataFrame:
+    """Every clean row, plus hour and the calendar weekday (NULL when the row
+    is outside the calendar or has no readable hour).
+
+    A left join against the broadcast calendar: the rows that join_calendar
+    keeps are exactly those with a non-NULL weekday here, so one pass can
+    feed both calendar and non-calendar aggregates.
+    """
+    spark = clean.sparkSession
+    days = (end - start).days + 1
+    cal = calendar_dimension(spark, start, end).select("month", "day", "year", "weekday")
+    if days <= BROADCAST_DAYS_LIMIT:
+        cal = F.broadcast(cal)
+    parts = split_date_time(clean)
+    joined = parts.join(cal, ["month", "day", "year"], "left")
+    weekday = F.when(F.col("hour").isNotNull(), F.col("weekday"))
+    return joined.select(*clean.columns, "hour", weekday.alias("weekday"))

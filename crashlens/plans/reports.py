@@ -8,13 +8,13 @@ is built once and its four rankings are each a bounded top-n over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.aggregates import totals_by_vehicle_type
-from crashlens.operators.ranking import dimension_summary, top_n
+from crashlens.operators.aggregates import totals_by_vehicle_type, with_gap
+from crashlens.operators.calendar import join_default_calendar, with_calendar_weekday
+from crashlens.operators.ranking import dimension_summary, factor_list, top_n
 from crashlens.plans.clean import CLEAN_COLLISIONS_SQL, TIMED_SQL, clean_rows
-from crashlens.operators.calendar import join_default_calendar
 from crashlens.schema import FACTOR_LIST_TYPE, INTERSECTION, WEEKDAY_HOUR
 from crashlens.sinks.storage import materialize, run_dir, write_table
 
@@ -137,36 +137,100 @@ def _suite_shape(report: DataFrame, name: str, metric: str) -> DataFrame:
     return report.select(*cols)
 
 
+_DIM_KEYS = {"intersections": INTERSECTION, "weekday_hours": WEEKDAY_HOUR, "vehicle_types": ["vehicle_type"]}
+
+
+def suite_summaries(clean: DataFrame, k: int = TOP_FACTORS) -> DataFrame:
+    """The three dimension summaries from one scan and one aggregate.
+
+    Every clean row is exploded into its tagged entries -- two factor
+    mentions for its intersection, two for its weekday-hour slot when it is
+    dated in the calendar, and two vehicle involvements -- all carrying its
+    counts.  One partial/final aggregate over (dimension, keys, factor)
+    serves all three dimensions; the factor ranking and the halving of the
+    mention sums then run on aggregated rows only.
+    """
+    rows = with_calendar_weekday(clean)
+    entry = "struct<dim:string,k1:string,k2:string,k3:string,hour:int,factor:string>"
+
+    def e(dim, k1, k2, k3, hour, factor):
+        return F.struct(F.lit(dim).alias("dim"), k1.alias("k1"), k2.alias("k2"), k3.alias("k3"),
+                        hour.alias("hour"), factor.alias("factor")).cast(entry)
+
+    none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
+    timed = F.col("weekday").isNotNull()
+    entries = F.array(
+        e("intersections", F.col("borough"), F.col("on_street"), F.col("cross_street"), none_i, F.col("factor_1")),
+        e("intersections", F.col("borough"), F.col("on_street"), F.col("cross_street"), none_i, F.col("factor_2")),
+        F.when(timed, e("weekday_hours", F.col("weekday"), none_s, none_s, F.col("hour"), F.col("factor_1"))),
+        F.when(timed, e("weekday_hours", F.col("weekday"), none_s, none_s, F.col("hour"), F.col("factor_2"))),
+        e("vehicle_types", F.col("vehicle_1"), none_s, none_s, none_i, none_s),
+        e("vehicle_types", F.col("vehicle_2"), none_s, none_s, none_i, none_s),
+    )
+    exploded = rows.select("injured", "killed",
+                           F.explode(F.filter(entries, lambda x: x.isNotNull())).alias("x")).select("x.*", "injured", "killed")
+    keys = ["dim", "k1", "k2", "k3", "hour"]
+    per_factor = exploded.groupBy(*keys, "factor").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("injured").cast("long")).alias("inj"),
+        F.sum(F.col("killed").cast("long")).alias("kil"),
+    )
+    order = Window.partitionBy(*keys).orderBy(F.desc("n"), F.asc("factor"))
+    ranked = per_factor.withColumn("r", F.when(F.col("factor").isNotNull(), F.row_number().over(order)))
+    # Intersections and weekday-hours see each row twice (two factor slots),
+    # so their sums are halved; a vehicle involvement is counted as it is.
+    halve = F.col("dim") != "vehicle_types"
+
+    def total(c):
+        return F.when(halve, F.expr(f"sum({c}) div 2")).otherwise(F.sum(c))
+
+    r = F.when(F.col("r") <= k, F.col("r"))
+    out = ranked.groupBy(*keys).agg(
+        total("n").alias("collisions"), total("inj").alias("injured"), total("kil").alias("killed"),
+        factor_list(r, F.col("n"), F.col("factor")).alias("top_factors"),
+    )
+    out = out.withColumn("casualties", F.col("injured") + F.col("killed"))
+    return with_gap(out)
+
+
+def _dimension_view(summaries: DataFrame, dim: str) -> DataFrame:
+    s = summaries.where(F.col("dim") == dim)
+    metrics = ["collisions", "injured", "killed", "casualties", "gap", "top_factors"]
+    if dim == "intersections":
+        return s.select(F.col("k1").alias("borough"), F.col("k2").alias("on_street"),
+                        F.col("k3").alias("cross_street"), *metrics)
+    if dim == "weekday_hours":
+        return s.select(F.col("k1").alias("weekday"), "hour", *metrics)
+    return s.select(F.col("k1").alias("vehicle_type"), *metrics)
+
+
 def collision_report_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All twelve reports from one cleaning pass.
 
-    The export is cleaned once and written; the three dimension summaries
-    are built from that table and written too, so each of the twelve reports
-    is a small top-n over a summary.  Every report is written as its own
-    table under out_dir/<report>, and the union of all twelve is returned.
+    One scan and one aggregate build the summaries of all three dimensions
+    (suite_summaries); only that small table is written, so the clean rows
+    are never stored or read twice.  Each report is a bounded top-n over its
+    dimension's rows, written as its own table under out_dir/<report>; the
+    union of the twelve is returned.
     """
     base = out_dir or run_dir(spark, "report_suite")
-    clean = materialize(clean_rows(spark, data_dir), f"{base}/clean_collisions")
-    dims = {
-        "intersections": (materialize(intersection_summary(clean), f"{base}/_intersection_summary"),
-                          INTERSECTION, True),
-        "weekday_hours": (materialize(weekday_hour_summary(clean), f"{base}/_weekday_hour_summary"),
-                          WEEKDAY_HOUR, True),
-        "vehicle_types": (materialize(vehicle_summary(clean), f"{base}/_vehicle_summary"),
-                          ["vehicle_type"], False),
-    }
+    summaries = materialize(suite_summaries(clean_rows(spark, data_dir)), f"{base}/_summaries")
     parts = []
-    for dim, (summary, keys, with_factors) in dims.items():
+    for dim, keys in _DIM_KEYS.items():
+        view = _dimension_view(summaries, dim)
+        with_factors = dim != "vehicle_types"
         for metric in METRICS:
-            name = f"top_{dim}_by_{metric}"
             n = REPORT_SIZE[metric] if with_factors else VEHICLE_REPORT_SIZE
-            report = rank_report(summary, keys, metric, n=n, with_factors=with_factors)
-            write_table(report.coalesce(1), f"{base}/{name}")
-            parts.append(_suite_shape(spark.read.parquet(f"{base}/{name}"), name, metric))
-    out = parts[0]
+            report = rank_report(view, keys, metric, n=n, with_factors=with_factors)
+            parts.append(_suite_shape(report, f"top_{dim}_by_{metric}", metric))
+    suite = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        suite = suite.unionByName(p)
+    # One write job: each report lands in its own folder reports/report=<name>,
+    # a Parquet table that can be read on its own.
+    suite.coalesce(1).write.mode("overwrite").partitionBy("report").parquet(f"{base}/reports")
+    written = spark.read.parquet(f"{base}/reports")
+    return written.select(*SUITE_COLUMNS)
 
 
 # ---------------------------------------------------------------- SQL oracle
