@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crashlens.operators import aggregates, cleaning
+from crashlens.operators import aggregates, cleaning, ranking
 from crashlens.operators.calendar import join_default_calendar
 from crashlens.plans import breakdowns, clean, reports
 from crashlens.plans.reports import intersection_summary, rank_report
@@ -87,3 +88,33 @@ def test_totals_plan_aggregates_partially(spark, sf_small, capsys):
     df = breakdowns.totals_by_intersection(spark, sf_small)
     plan = _plan(df, capsys, "extended")
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_row_number_in_large_groups_matches_a_plain_window(spark):
+    # Made-up skewed groups for the test: group "hot" holds most rows.
+    data = [("hot" if i % 10 else f"g{i % 7}", i % 13, f"k{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(data, "grp string, score int, key string").repartition(7)
+    order = [F.desc("score"), F.asc("key")]
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    got = ranking.row_number_in_large_groups(df, ["grp"], order, "n")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_one_pass_summaries_equal_the_separate_ones(rows):
+    one = reports.suite_summaries(rows)
+    checks = [
+        ("intersections", intersection_summary(rows), INTERSECTION),
+        ("weekday_hours", reports.weekday_hour_summary(rows), ["weekday", "hour"]),
+        ("vehicle_types", reports.vehicle_summary(rows).withColumnRenamed("involvements", "collisions"),
+         ["vehicle_type"]),
+    ]
+    cols = ["collisions", "injured", "killed", "casualties", "gap"]
+    for dim, separate, keys in checks:
+        view = reports._dimension_view(one, dim)
+        a = sorted(tuple(r) for r in view.select(*keys, *cols).collect())
+        b = sorted(tuple(r) for r in separate.select(*keys, *cols).collect())
+        assert a == b, dim
+        if dim != "vehicle_types":
+            fa = sorted((tuple(r[:-1]), [tuple(x) for x in r[-1]]) for r in view.select(*keys, "top_factors").collect())
+            fb = sorted((tuple(r[:-1]), [tuple(x) for x in r[-1]]) for r in separate.select(*keys, "top_factors").collect())
+            assert fa == fb, dim
