@@ -247,3 +247,44 @@ WEEKDAY_HOUR_TOTALS_ALL_DATES_SQL = (
     f"sum(killed)::BIGINT AS killed, sum(injured + killed)::BIGINT AS casualties FROM ({_DATED_SQL}) d "
     "WHERE hour BETWEEN 0 AND 23 GROUP BY 1, 2"
 )
+
+
+def factor_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions of each contributing factor per crash month (both slots), with
+    the factor's share of that month's mentions, to see factors rise or fall."""
+    rows = with_crash_day(clean_rows(spark, data_dir)).withColumn("month", F.trunc("day", "month").cast("date"))
+    mentions = rows.unpivot(["month"], ["factor_1", "factor_2"], "slot", "factor") \
+        .groupBy("factor", "month").agg(F.count(F.lit(1)).alias("mentions"))
+    # One row per calendar month: at most 12 per year of the four-digit
+    # years a date can hold, so broadcasting it is always safe.
+    month_total = mentions.groupBy("month").agg(F.sum("mentions").alias("month_mentions"))
+    return mentions.join(F.broadcast(month_total), "month").select(
+        "factor", "month", "mentions", "month_mentions",
+        (F.col("mentions") / F.col("month_mentions")).alias("share"),
+    )
+
+
+def borough_fatality_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collisions, fatal collisions and the fatal share per borough and hour
+    of day (0-23), over every clean row with a readable hour."""
+    rows = clean_rows(spark, data_dir).withColumn("hour", hour_of("time")).where(F.col("hour").between(0, 23))
+    out = rows.groupBy("borough", "hour").agg(
+        F.count(F.lit(1)).alias("collisions"),
+        F.count_if(F.col("killed") > 0).alias("fatal_collisions"),
+    )
+    return out.withColumn("fatal_rate", F.col("fatal_collisions") / F.col("collisions"))
+
+
+FACTOR_TREND_BY_MONTH_SQL = (
+    "WITH m AS (SELECT factor, month, count(*) AS mentions FROM (SELECT factor_1 AS factor, "
+    f"date_trunc('month', day)::DATE AS month FROM ({_DATED_SQL}) a UNION ALL SELECT factor_2, "
+    f"date_trunc('month', day)::DATE FROM ({_DATED_SQL}) b) u GROUP BY 1, 2) "
+    "SELECT factor, month, mentions, sum(mentions) OVER (PARTITION BY month) AS month_mentions, "
+    "mentions / sum(mentions) OVER (PARTITION BY month) AS share FROM m"
+)
+
+BOROUGH_FATALITY_RATE_BY_HOUR_SQL = (
+    "SELECT borough, hour, count(*) AS collisions, count(*) FILTER (WHERE killed > 0) AS fatal_collisions, "
+    f"count(*) FILTER (WHERE killed > 0) / count(*) AS fatal_rate FROM ({_DAYS_SQL}) d "
+    "WHERE hour BETWEEN 0 AND 23 GROUP BY 1, 2"
+)

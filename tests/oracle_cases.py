@@ -60,3 +60,6 @@ for _name in ["drop_header_rows", "parse_collisions", "filter_complete", "projec
               "injured_killed_gap", "top_n", "trim_text_fields", "coerce_counts", "normalize_location",
               "split_date_parts", "extract_hour"]:
     CASES[_name] = (getattr(steps, _name), getattr(steps, _name.upper() + "_SQL"))
+
+for _name in ["factor_trend_by_month", "borough_fatality_rate_by_hour"]:
+    CASES[_name] = (getattr(timeline, _name), getattr(timeline, _name.upper() + "_SQL"))
