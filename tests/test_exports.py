@@ -1,5 +1,6 @@
-"""Export files: parsing against Python's csv module, exactly-once loads,
-and month-partitioned publishing."""
+"""Export files: parsing against Python's csv module, exactly-once loads
+(from export lines and from a folder of CSV files), and month-partitioned
+publishing."""
 
 import csv
 import os
@@ -9,11 +10,13 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators.cleaning import clean_collisions
 from crashlens.plans import exports
 from crashlens.plans.clean import clean_rows
 from crashlens.schema import CSV_POSITIONS, EXPORT_LABELS
 from crashlens.sources import export_csv
-from crashlens.sources.tables import read_export_lines
+from crashlens.sources.csv_files import ingest_export_csv_folder
+from crashlens.sources.tables import read_collision_rows, read_export_lines
 
 ORDER = ["date", "time", "borough", "latitude", "longitude", "location", "on_street", "cross_street",
          "off_street", "injured", "killed", "factor_1", "factor_2", "unique_key", "vehicle_1", "vehicle_2"]
@@ -100,3 +103,22 @@ def test_publish_round_trip_and_month_replacement(spark, sf_small):
     assert after.where(F.col("crash_month") == F.lit("2013-01-01").cast("date")).count() == 3
     assert _rows(after.where(F.col("crash_month").isNull() | (F.col("crash_month") != F.lit("2013-01-01").cast("date")))
                  .select(*expected.columns)) == _rows(others)
+
+
+def test_csv_folder_ingest_takes_each_file_once(spark, sf_small):
+    raw = read_collision_rows(spark, sf_small)
+    folder, table = tempfile.mkdtemp(prefix="csv-in-"), tempfile.mkdtemp(prefix="csv-table-")
+    halves = raw.randomSplit([0.5, 0.5], seed=3)
+
+    def drop_files(df):
+        df.write.mode("append").option("escape", '"').option("ignoreLeadingWhiteSpace", "false") \
+            .option("ignoreTrailingWhiteSpace", "false").csv(folder)
+
+    drop_files(halves[0])
+    first = ingest_export_csv_folder(spark, folder, table).count()
+    drop_files(halves[1])
+    ingest_export_csv_folder(spark, folder, table)
+    final = ingest_export_csv_folder(spark, folder, table)
+    written_back = clean_collisions(spark.read.schema(raw.schema).option("escape", '"').csv(folder))
+    assert 0 < first < final.count()
+    assert _rows(final) == _rows(written_back)
