@@ -135,6 +135,15 @@ def merge_states(state: DataFrame, events: DataFrame) -> DataFrame:
     return fold_events(state_as_events(state).unionByName(events.select(*state_as_events(state).columns)))
 
 
+def merge_state_tables(states: list[DataFrame]) -> DataFrame:
+    """Fold several states (a base and deltas, in any order) into one."""
+    events = [state_as_events(s) for s in states]
+    out = events[0]
+    for e in events[1:]:
+        out = out.unionByName(e)
+    return fold_events(out)
+
+
 def current_view(state: DataFrame) -> DataFrame:
     """One row per collision that exists: fields set after its last delete."""
     alive = F.col("last_event.action") != "DELETE"

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import revisions as rev
 from crashlens.operators.sessions import sessionize
-from crashlens.plans.revisions import STATE_COLUMNS, base_collisions, initial_state, merge_revisions
-from crashlens.sinks.storage import run_dir
+from crashlens.plans.revisions import STATE_COLUMNS, base_collisions
+from crashlens.sinks.storage import materialize, run_dir
 from crashlens.streaming import pipeline as pl
 from crashlens.streaming.feed import CRASH_COLUMNS, REJECT_COLUMNS
 
@@ -209,27 +209,37 @@ def stream_intersection_bursts(spark: SparkSession, data_dir: str, base: str | N
 def stream_apply_revisions(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge the revision feed, read as a stream, into the collisions table.
 
-    Micro-batch b writes state version b + 1 from version b; the merge is
-    order-independent and idempotent, so late, repeated and replayed
-    revisions all give the state apply_collision_revisions gives.
+    The table is a base state plus one delta per micro-batch: a batch folds
+    only its own revisions into latest-wins registers and writes them under
+    its batch id, so a batch costs in proportion to its size and a replayed
+    batch overwrites its own delta.  Because folding is associative,
+    commutative and idempotent, base plus deltas read back as exactly the
+    state apply_collision_revisions gives, whatever the arrival order,
+    repeats or batch sizes.
     """
     base = base or run_dir(spark, "live_revisions")
     state_dir = f"{base}/state"
-    initial_state(spark, state_dir, base_collisions(spark, data_dir))
+    try:
+        spark.read.parquet(f"{state_dir}/base")
+    except AnalysisException:
+        materialize(rev.fold_events(rev.base_events(base_collisions(spark, data_dir))), f"{state_dir}/base")
     schema = spark.read.parquet(f"{data_dir}/collision_revisions.parquet").schema
     revisions = (spark.readStream.schema(schema).option("pathGlobFilter", "collision_revisions*.parquet")
                  .option("maxFilesPerTrigger", 1).parquet(data_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_revisions(batch.sparkSession, state_dir, batch_id + 1, batch)
-        batch.sparkSession.createDataFrame([(batch_id + 1,)], "version long") \
-            .write.mode("overwrite").parquet(f"{base}/versions/v={batch_id + 1}")
+        delta = rev.fold_events(rev.revision_events(rev.distinct_revisions(batch)))
+        delta.write.mode("overwrite").parquet(f"{state_dir}/deltas/batch={batch_id}")
 
     pl.run_query(revisions.writeStream.foreachBatch(merge), f"{base}/_checkpoints/revisions")
+    return rev.current_view(read_state(spark, state_dir)).select(*STATE_COLUMNS)
+
+
+def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The folded collision state: base and every committed delta."""
+    states = [spark.read.parquet(f"{state_dir}/base")]
     try:
-        latest_row = spark.read.parquet(f"{base}/versions").agg(F.max("version").alias("v")).first()
+        states.append(spark.read.parquet(f"{state_dir}/deltas").drop("batch"))
     except AnalysisException:
-        latest_row = None
-    latest = latest_row["v"] if latest_row and latest_row["v"] is not None else 0
-    state = spark.read.parquet(f"{state_dir}/v{latest}")
-    return rev.current_view(state).select(*STATE_COLUMNS)
+        pass
+    return rev.merge_state_tables(states)
