@@ -58,11 +58,6 @@ def read_decimal(c: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,12)"))
 
 
-def location_ok(c: str | Column) -> Column:
-    """True when the trimmed location has the '(a,b)' shape."""
-    return trim_text(c).rlike(LOCATION_SHAPE)
-
-
 def normalize_location(c: str | Column) -> Column:
     """Rewrite '( a , b )' as '(a,b)'; NULL when the shape is wrong."""
     t = trim_text(c)
