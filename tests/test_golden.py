@@ -11,6 +11,7 @@ import pytest
 
 from crashlens.operators import cleaning
 from crashlens.operators.calendar import join_default_calendar
+from crashlens.plans import reports
 from crashlens.plans.reports import (
     VEHICLE_REPORT_SIZE, intersection_summary, rank_report, vehicle_summary, weekday_hour_summary,
 )
@@ -102,3 +103,18 @@ def test_vehicle_reports(clean, metric):
     rows = rank_report(vehicle_summary(clean), ["vehicle_type"], metric, n=VEHICLE_REPORT_SIZE,
                        with_factors=False).collect()
     assert [(r.vehicle_type, r[metric]) for r in rows] == EXPECTED[("vt", metric)]
+
+
+@pytest.mark.parametrize("metric", ["casualties", "injured", "killed", "gap"])
+def test_one_pass_suite_summaries_give_the_same_reports(clean, metric):
+    summaries = reports.suite_summaries(clean)
+    ix = rank_report(reports._dimension_view(summaries, "intersections"), INTERSECTION, metric).collect()
+    assert [(r.borough, r.on_street, r.cross_street, r[metric]) for r in ix] == EXPECTED[("ix", metric)]
+    wh = rank_report(reports._dimension_view(summaries, "weekday_hours"), WEEKDAY_HOUR, metric).collect()
+    assert [(r.weekday, r.hour, r[metric]) for r in wh] == EXPECTED[("wh", metric)]
+    for r in [*ix, *wh]:
+        key = (r.borough, r.on_street, r.cross_street) if "borough" in r else (r.weekday, r.hour)
+        assert _flat(r.top_factors) == FACTORS[key]
+    vt = rank_report(reports._dimension_view(summaries, "vehicle_types"), ["vehicle_type"], metric,
+                     n=VEHICLE_REPORT_SIZE, with_factors=False).collect()
+    assert [(r.vehicle_type, r[metric]) for r in vt] == EXPECTED[("vt", metric)]
