@@ -118,3 +118,16 @@ def test_one_pass_summaries_equal_the_separate_ones(rows):
             fa = sorted((tuple(r[:-1]), [tuple(x) for x in r[-1]]) for r in view.select(*keys, "top_factors").collect())
             fb = sorted((tuple(r[:-1]), [tuple(x) for x in r[-1]]) for r in separate.select(*keys, "top_factors").collect())
             assert fa == fb, dim
+
+
+def test_weekday_hour_plan_broadcasts_the_calendar(spark, sf_small, capsys):
+    plan = _plan(reports.top_weekday_hours_by_casualties(spark, sf_small), capsys)
+    assert "BroadcastHashJoin" in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+
+
+def test_vehicle_plan_reads_once_and_shuffles_once(spark, sf_small, capsys):
+    plan = _plan(reports.top_vehicle_types_by_casualties(spark, sf_small), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+    assert "Expand" in plan and "TakeOrderedAndProject" in plan
