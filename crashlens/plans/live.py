@@ -235,11 +235,42 @@ def stream_apply_revisions(spark: SparkSession, data_dir: str, base: str | None
     return rev.current_view(read_state(spark, state_dir)).select(*STATE_COLUMNS)
 
 
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The folded collision state: base and every committed delta."""
-    states = [spark.read.parquet(f"{state_dir}/base")]
+def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        states.append(spark.read.parquet(f"{state_dir}/deltas").drop("batch"))
+        return spark.read.parquet(path)
     except AnalysisException:
-        pass
+        return None
+
+
+def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The folded collision state: the latest compaction (or the base) plus
+    every committed delta written after it."""
+    compacted = _try_read(spark, f"{state_dir}/compacted")
+    upto = -1
+    if compacted is not None:
+        upto = compacted.agg(F.max("upto")).first()[0]
+        states = [compacted.where(F.col("upto") == upto).drop("upto")]
+    else:
+        states = [spark.read.parquet(f"{state_dir}/base")]
+    deltas = _try_read(spark, f"{state_dir}/deltas")
+    if deltas is not None:
+        states.append(deltas.where(F.col("batch") > upto).drop("batch"))
     return rev.merge_state_tables(states)
+
+
+def compact_revision_state(spark: SparkSession, state_dir: str) -> None:
+    """Fold the state and all deltas so far into one compacted version.
+
+    The version is named after the last batch it includes, is written to a
+    folder of its own (never over what it reads), and later reads start
+    from it; running it twice with no new batch does nothing.
+    """
+    deltas = _try_read(spark, f"{state_dir}/deltas")
+    if deltas is None:
+        return
+    last = deltas.agg(F.max("batch")).first()[0]
+    compacted = _try_read(spark, f"{state_dir}/compacted")
+    done = compacted.agg(F.max("upto")).first()[0] if compacted is not None else None
+    if done is not None and done >= last:
+        return
+    read_state(spark, state_dir).write.mode("overwrite").parquet(f"{state_dir}/compacted/upto={last}")

@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators import revisions as rev
 from crashlens.plans import live, revisions
 from crashlens.streaming import pipeline as pl
 
@@ -204,3 +205,16 @@ def test_stream_bursts_match_plain_sessions(spark, sf_small, expected):
         want.add((*k, start, last + gap, n, c))
     got = {tuple(r) for r in live.stream_intersection_bursts(spark, sf_small).collect()}
     assert got == want
+
+
+def test_compacted_revision_state_reads_the_same(spark, sf_small):
+    base = tempfile.mkdtemp(prefix="live-rev-")
+    before = sorted(tuple(r) for r in live.stream_apply_revisions(spark, sf_small, base=base).collect())
+    live.compact_revision_state(spark, f"{base}/state")
+    live.compact_revision_state(spark, f"{base}/state")
+    after = sorted(tuple(r) for r in rev_view(spark, f"{base}/state").collect())
+    assert after == before
+
+
+def rev_view(spark, state_dir):
+    return rev.current_view(live.read_state(spark, state_dir)).select(*revisions.STATE_COLUMNS)
