@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,12 @@ def crash_minute(c: str | Column) -> Column:
 def weekday_name(day: Column) -> Column:
     """Full English weekday name of a DATE."""
     return F.date_format(day, "EEEE")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly this wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

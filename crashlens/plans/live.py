@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions.temporal import ntz_literal
 from crashlens.operators import revisions as rev
 from crashlens.operators.sessions import sessionize
 from crashlens.plans.revisions import STATE_COLUMNS, base_collisions
@@ -91,7 +92,7 @@ def stream_hourly_window_watermark(spark: SparkSession, data_dir: str, base: str
     first = pl.first_stream(spark, base).withColumn(
         "event_at", F.timestamp_seconds(F.unix_timestamp("crash_time"))
     ).withWatermark("event_at", lateness)
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = ntz_literal(dt.datetime(1970, 1, 1))
 
     def wall_clock(instant: F.Column) -> F.Column:
         return epoch + F.make_dt_interval(secs=F.unix_timestamp(instant))

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions.temporal import ntz_literal
 from crashlens.functions.text import read_bigint, trim_text
 from crashlens.operators import revisions as rev
 from crashlens.operators.cleaning import drop_header_rows, parsed_columns, raw_complete_condition
@@ -112,7 +113,7 @@ def apply_collision_revisions(spark: SparkSession, data_dir: str, state_dir: str
 def collision_snapshot_as_of(spark: SparkSession, data_dir: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Collisions as known at as_of: only revisions received by then count."""
-    known = read_revisions(spark, data_dir).where(F.col("received_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    known = read_revisions(spark, data_dir).where(F.col("received_at") <= ntz_literal(as_of))
     return rev.apply_revisions(base_collisions(spark, data_dir), known).select(*STATE_COLUMNS)
 
 
@@ -182,7 +183,7 @@ def out_of_order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     # strictly before it was made later: a running maximum over the arrival
     # order finds those in the JVM, and only collisions holding one are
     # handed to the exact count.
-    epoch = F.lit(DEFAULT_AS_OF.replace(year=1970, month=1, day=1)).cast("timestamp_ntz")
+    epoch = ntz_literal(dt.datetime(1970, 1, 1))
     received_us = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at"))
     revised_us = F.timestamp_diff("MICROSECOND", epoch, F.col("revised_at"))
     by_arrival = Window.partitionBy("collision_id").orderBy(received_us).rangeBetween(Window.unboundedPreceding, -1)
