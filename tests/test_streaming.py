@@ -218,3 +218,17 @@ def test_compacted_revision_state_reads_the_same(spark, sf_small):
 
 def rev_view(spark, state_dir):
     return rev.current_view(live.read_state(spark, state_dir)).select(*revisions.STATE_COLUMNS)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = sorted(tuple(r) for r in revisions.collision_snapshot_as_of(spark, sf_small).collect())
+    try:
+        # A zone with a half-hour offset would misalign hour windows and shift literals.
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = sorted(tuple(r) for r in revisions.collision_snapshot_as_of(spark, sf_small).collect())
+        windows = live.stream_hourly_window_watermark(spark, sf_small).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == utc
+    assert windows and all(w.window_start.minute == 0 and w.window_start.second == 0 for w in windows)
