@@ -45,7 +45,7 @@ def top_factors_by_weekday_hour(spark: SparkSession, data_dir: str, k: int = 5)
     return ranking.top_factors(counts, WEEKDAY_HOUR, k)
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 _IX = "borough, on_street, cross_street"
 _WH = "weekday, hour"

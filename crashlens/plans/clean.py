@@ -49,7 +49,7 @@ def timed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_calendar(spark, data_dir)
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 # Trim of U+0000..U+0020 at both ends, NULL as ''.
 def trim_sql(c: str) -> str:

@@ -61,7 +61,7 @@ def near_duplicate_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(with_crash_at(base_collisions(spark, data_dir)))
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 def _norm(c: str) -> str:
     return f"upper(regexp_replace({c}, '\\s+', ' ', 'g'))"

@@ -135,7 +135,7 @@ def publish_clean_collisions_by_month(spark: SparkSession, data_dir: str, table_
     return publish_by_month(clean_rows(spark, data_dir), table_dir)
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 _HEADER = export_csv.HEADER_LINE
 _TEXT_SQL = "regexp_replace(line, '\\r$', '')"

@@ -223,7 +223,7 @@ def approx_casualty_quantiles_by_borough(spark: SparkSession, data_dir: str,
                       F.col("q")[2].alias("p99"))
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 _CLEAN = f"({CLEAN_COLLISIONS_SQL}) c"
 

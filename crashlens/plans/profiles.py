@@ -145,7 +145,7 @@ def street_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.where(F.size("variants") >= 2).select("normal_name", "variants", "occurrences")
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 _RAW = f"(SELECT * FROM collision_rows WHERE {NOT_HEADER_SQL}) r"
 

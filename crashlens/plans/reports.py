@@ -233,7 +233,7 @@ def collision_report_suite(spark: SparkSession, data_dir: str, out_dir: str | No
     return written.select(*SUITE_COLUMNS)
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 _IX = "borough, on_street, cross_street"
 _WH = "weekday, hour"

@@ -220,7 +220,7 @@ def top_intersections_after_revisions(spark: SparkSession, data_dir: str) -> Dat
     return rank_report(summary, INTERSECTION, "casualties")
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 _ORDERED_RAW = (f"SELECT *, row_number() OVER () AS _pos FROM collision_rows")
 _KEY_SQL = f"(CASE WHEN regexp_full_match({trim_sql('unique_key')}, '[+-]?[0-9]+') THEN try_cast({trim_sql('unique_key')} AS BIGINT) END)"

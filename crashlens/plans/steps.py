@@ -125,7 +125,7 @@ def extract_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(spark, data_dir).select("time", hour_of("time").alias("hour"))
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 _IX = "borough, on_street, cross_street"
 _RAW_SQL = f"SELECT * FROM collision_rows WHERE {NOT_HEADER_SQL}"

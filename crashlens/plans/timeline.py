@@ -161,7 +161,7 @@ def weekday_hour_totals_all_dates(spark: SparkSession, data_dir: str) -> DataFra
     return totals_by(rows, ["weekday", "hour"])
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 def day_sql(c: str) -> str:
     parts = [trim_sql(f"split_part({c}, '/', {i})") for i in (1, 2, 3)]

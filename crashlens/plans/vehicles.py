@@ -108,7 +108,7 @@ def vehicle_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- SQL oracle
+# ------------------------------------------ the same results stated in SQL (see tests)
 
 _STACKED_SQL = (
     f"SELECT vehicle_1 AS vehicle_type, injured, killed FROM ({CLEAN_COLLISIONS_SQL}) a UNION ALL "

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from conftest import data_root
-from oracle_cases import CASES
+from sql_cases import CASES
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
