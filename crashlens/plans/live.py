@@ -275,3 +275,31 @@ def compact_revision_state(spark: SparkSession, state_dir: str) -> None:
     if done is not None and done >= last:
         return
     read_state(spark, state_dir).write.mode("overwrite").parquet(f"{state_dir}/compacted/upto={last}")
+
+
+def stream_feed_unit_quality(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Per reporting unit: messages, rejected and redelivered ones, and their shares.
+
+    Rejects come from the ingest layer's quarantine; a valid message is a
+    redelivery when it is not the first delivery of its collision, which
+    the first-delivery layer decides.  Each side is aggregated per unit
+    before the two small results are joined.
+    """
+    base = base or run_dir(spark, "live_unit_quality")
+    pl.run_pipeline(spark, data_dir, base)
+    crashes = spark.read.schema(pl.CRASH_SCHEMA).parquet(f"{base}/crashes")
+    firsts = spark.read.schema(pl.FIRST_SCHEMA).parquet(f"{base}/first").where(F.col("kind") == "first")
+    valid = crashes.join(firsts.select("feed_offset", F.lit(True).alias("is_first")), "feed_offset", "left") \
+        .groupBy("source_unit").agg(
+            F.count(F.lit(1)).alias("valid"),
+            F.count_if(F.col("is_first").isNull()).alias("redelivered"),
+        )
+    rejected = spark.read.schema(pl.REJECT_SCHEMA).parquet(f"{base}/rejects") \
+        .groupBy("source_unit").agg(F.count(F.lit(1)).alias("rejected"))
+    units = valid.join(rejected, "source_unit", "full").na.fill(0, ["valid", "redelivered", "rejected"])
+    messages = F.col("valid") + F.col("rejected")
+    return units.select(
+        "source_unit", messages.alias("messages"), "rejected", "redelivered",
+        (F.col("rejected") / messages).alias("reject_rate"),
+        (F.col("redelivered") / messages).alias("redelivery_rate"),
+    )

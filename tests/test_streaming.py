@@ -232,3 +232,20 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == utc
     assert windows and all(w.window_start.minute == 0 and w.window_start.second == 0 for w in windows)
+
+
+def test_feed_unit_quality(spark, sf_small, feed, expected):
+    valid, rejects = expected
+    first, _ = _first_deliveries(valid)
+    first_offsets = {off for off, _ in first.values()}
+    unit_of = {off: unit for off, rec, unit, payload in feed}
+    want = defaultdict(lambda: [0, 0, 0])
+    for off, rec, unit, v in valid:
+        want[unit][0] += 1
+        want[unit][2] += off not in first_offsets
+    for off, reason in rejects:
+        want[unit_of[off]][0] += 1
+        want[unit_of[off]][1] += 1
+    got = {r.source_unit: [r.messages, r.rejected, r.redelivered]
+           for r in live.stream_feed_unit_quality(spark, sf_small).collect()}
+    assert got == dict(want)
