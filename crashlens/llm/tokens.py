@@ -1,8 +1,9 @@
 """Token ids of text columns, by a tokenizer file of the `tokenizers` library.
 
 A tokenizer with byte-level pieces never joins a word with what stands before
-its space.  So texts are cut before such spaces, and each distinct piece goes
-to the tokenizer once; the ids of a text are those of its pieces in order.
+its space, nor with punctuation after it.  So texts are cut there, and each
+distinct piece goes to the tokenizer once; the ids of a text are those of its
+pieces in order.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ _SPACES[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
 _MAY_BE_SPACE = np.zeros(256, dtype=bool)
 _MAY_BE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[65:91] = _LETTERS[97:123] = True
+_MARKS = np.zeros(256, dtype=bool)
+_MARKS[[10, *(c for c in range(33, 127) if not chr(c).isalnum())]] = True
+
 _WORKER: dict[str, "TextEncoder"] = {}
 
 
@@ -44,6 +50,28 @@ def read_tokenizer(path: str) -> str:
     return text
 
 
+def _cuts(raw: np.ndarray) -> np.ndarray:
+    """Places where no token can reach across."""
+    n = len(raw)
+    # Before a space that no other white space touches.
+    cut = np.flatnonzero(raw == 32)
+    cut = cut[(cut > 2) & (cut < n - 1)]
+    before, after = raw[cut - 1], raw[cut + 1]
+    good = ~_SPACES[before] & ~_SPACES[after] & ~_MAY_BE_SPACE[after]
+    good &= (before < 128) | ~(_MAY_BE_SPACE[raw[cut - 2]] | _MAY_BE_SPACE[raw[cut - 3]])
+    # Between a letter (of ASCII, or from U+00C0 to U+00FF) and a mark or the end of its line.
+    mark = np.flatnonzero(_MARKS[raw])
+    mark = mark[mark > 1]
+    last = raw[mark - 1]
+    letter = _LETTERS[last] | ((raw[mark - 2] == 0xC3) & (last != 0x97) & (last != 0xB7))
+    # After the end of a line, unless more white space is near.
+    line = np.flatnonzero(raw == 10)
+    line = line[(line > 0) & (line < n - 1)]
+    before, after = raw[line - 1], raw[line + 1]
+    alone = (before < 128) & ~_SPACES[before] & ~_SPACES[after] & ~_MAY_BE_SPACE[after]
+    return np.concatenate([cut[good], mark[letter], line[alone] + 1])
+
+
 class TextEncoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -75,13 +103,9 @@ class TextEncoder:
         """All ids, each text's followed by end_id, and where each text's begin (one more entry for the end)."""
         raw, at = text_bytes(texts)
         n = len(raw)
-        cut = np.flatnonzero(raw == 32)
-        cut = cut[(cut > 2) & (cut < n - 1)]
-        before, after = raw[cut - 1], raw[cut + 1]
-        good = ~_SPACES[before] & ~_SPACES[after] & ~_MAY_BE_SPACE[after]
-        good &= (before < 128) | ~(_MAY_BE_SPACE[raw[cut - 2]] | _MAY_BE_SPACE[raw[cut - 3]])
-        starts = np.unique(np.concatenate([cut[good], at[:-1]]))
-        starts = starts[starts < n]
+        begins = np.zeros(n + 1, dtype=bool)
+        begins[_cuts(raw)] = begins[at] = True
+        starts = np.flatnonzero(begins[:-1])
         offsets = np.append(starts, n).astype(np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw)) \
             .dictionary_encode() if n else pa.array([], pa.large_string()).dictionary_encode()

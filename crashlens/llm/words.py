@@ -41,6 +41,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The different values in order; on short arrays much faster than numpy.unique."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def _powers(n: int) -> list[np.ndarray]:
     """Powers of the hash's base and of its inverse modulo 2**64, at least n of them."""
     if not _POWERS or len(_POWERS[0]) < n:
