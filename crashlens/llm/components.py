@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.sinks.storage import materialize, run_dir
@@ -18,7 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     folder = run_dir(spark, "components")
-    links = links.where("a <> b")
+    # Of all smaller neighbours, each node keeps the least, and the others link to that one instead.  Many nodes
+    # with the same few neighbours then cost one link each.
+    down = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    down = down.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    links = down.select("a", F.col("least").alias("b")).union(down.where("b <> least").select("b", "least"))
     both = materialize(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), f"{folder}/links")
     labels = materialize(both.groupBy(F.col("a").alias("node"))
                          .agg(F.least(F.min("b"), F.col("a")).alias("component")), f"{folder}/0")

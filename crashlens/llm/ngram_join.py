@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
 from crashlens.llm.signature_tree import linked
-from crashlens.llm.words import Words, mix, runs, shingles, split_words
+from crashlens.llm.words import Words, distinct, mix, runs, shingles, split_words
 from crashlens.sinks.storage import materialize, run_dir
 from crashlens.sources.tables import read_table
 
@@ -33,7 +33,7 @@ BLOCK_SHINGLES = 1_500_000
 
 def shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
     all_shingles: Words = shingles(split_words(texts), k)
-    return [np.unique(all_shingles.of(r)) for r in range(len(all_shingles))]
+    return [distinct(all_shingles.of(r)) for r in range(len(all_shingles))]
 
 
 def class_of(members: np.ndarray) -> int:

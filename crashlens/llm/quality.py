@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.words import ALPHANUMERIC, mix, runs, split_words, text_bytes
+from crashlens.llm.words import ALPHANUMERIC, distinct, mix, runs, split_words, text_bytes
 from crashlens.sinks.storage import materialize, run_dir
 from crashlens.sources.tables import read_table
 
@@ -44,10 +44,10 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     stems = [split_words(texts, ALPHANUMERIC, most) for most in STEMS]
     size, n_words, lines = np.maximum(np.diff(at), 1), np.maximum(np.diff(words.first), 1), np.zeros(256, dtype=bool)
     lines[10] = True
-    numbers = lambda x: np.unique(x >> np.uint64(64 - WORD_BITS)).astype(np.int32)
+    numbers = lambda x: distinct((x >> np.uint64(64 - WORD_BITS)).astype(np.int32))
     own = [numbers(np.concatenate([words.of(r), *(mix(s.of(r) + np.uint64(m)) for s, m in zip(stems, STEMS))]))
            for r in range(len(words))]
-    different = np.array([len(np.unique(words.of(r))) for r in range(len(words))])
+    different = np.array([len(distinct(words.of(r))) for r in range(len(words))])
     # Marks that prose hardly has, and words said twice in a row: a few are enough to tell.
     odd = count(_OTHER & ~_COMMON_MARKS)
     twice = np.concatenate([[0], np.cumsum(words.hashes[1:] == words.hashes[:-1])]) if len(words.hashes) else np.zeros(1, int)
