@@ -130,7 +130,9 @@ def path_posteriors(evidence: DataFrame, strength: float) -> DataFrame:
 
     strength is the number of documents that the level above counts for.
     """
-    paths = evidence.groupBy("host", "path").agg(F.sum(1 / (1 + F.exp(-F.col("evidence")))).alias("good"), F.count(F.lit(1)).alias("n"))
+    # Written once, so that the documents aren't judged anew for each level.
+    paths = materialize(evidence.groupBy("host", "path").agg(
+        F.sum(1 / (1 + F.exp(-F.col("evidence")))).alias("good"), F.count(F.lit(1)).alias("n")), run_dir(evidence.sparkSession, "paths"))
     hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
     whole = hosts.agg((F.sum("host_good") + 0.5) / (F.sum("host_n") + 1)).first()[0]
     whole = 0.5 if whole is None else whole
