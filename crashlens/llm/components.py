@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder = run_dir(spark, "components")
     # Of all smaller neighbours, each node keeps the least, and the others link to that one instead.  Many nodes
     # with the same few neighbours then cost one link each.
-    down = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    down = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
+                       f"{folder}/given")
     down = down.withColumn("least", F.min("b").over(Window.partitionBy("a")))
     links = down.select("a", F.col("least").alias("b")).union(down.where("b <> least").select("b", "least"))
     both = materialize(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), f"{folder}/links")

@@ -102,8 +102,9 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, max_labelled: int = M
 
     found = (documents.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_id")).select("good", "text")
              .mapInArrow(rows, "good boolean, made array<double>, words array<int>").toArrow())
-    made = np.array(found["made"].to_pylist(), dtype=float).reshape(-1, MADE_UP_OF)
-    return fit(made, [np.array(w, dtype=np.int32) for w in found["words"].to_pylist()],
+    made, words = found["made"].combine_chunks(), found["words"].combine_chunks()
+    return fit(made.flatten().to_numpy().reshape(-1, MADE_UP_OF),
+               np.split(words.flatten().to_numpy(), np.cumsum(words.value_lengths().to_numpy())[:-1]) if len(words) else [],
                found["good"].to_numpy().astype(float))
 
 
