@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 # An optionally signed run of decimal digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number, with optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # '(' a ',' b ')' with a and b free of commas.
-LOCATION_SHAPE = r"^\(([^,]*),([^,]*)\)$"
+LOCATION_SHAPE = r"^\(([^,]*),([^,]*)\)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -85,7 +85,7 @@ def has_text(c: str | Column) -> Column:
 
 # The location shape on untrimmed text: trimming cannot remove the brackets,
 # so this matches exactly when the trimmed text has LOCATION_SHAPE.
-RAW_LOCATION_SHAPE = r"^[\x00-\x20]*\(([^,]*),([^,]*)\)[\x00-\x20]*$"
+RAW_LOCATION_SHAPE = r"^[\x00-\x20]*\(([^,]*),([^,]*)\)[\x00-\x20]*\z"
 
 
 def raw_location_ok(c: str | Column) -> Column:

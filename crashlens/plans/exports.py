@@ -102,7 +102,8 @@ def load_new_export_files(lines: DataFrame, table_dir: str) -> DataFrame:
     rows = clean_export_rows(export_csv.parsed_export_rows(new_lines)).withColumn("load_batch", F.lit(batch))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_batch").parquet(f"{table_dir}/data"))
-    names.withColumn("load_batch", F.lit(batch)).select("load_batch", "file_name") \
+    # One file, which appears whole or not at all.
+    names.withColumn("load_batch", F.lit(batch)).select("load_batch", "file_name").coalesce(1) \
         .write.mode("append").parquet(f"{table_dir}/manifest")
     return loaded_table(spark, table_dir)
 

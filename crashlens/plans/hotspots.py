@@ -56,6 +56,8 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int
         centres = new
         if moved < 1e-12:
             break
+    else:
+        raise RuntimeError(f"centres still move after {max_rounds} rounds; allow more")
     return points.withColumn("cluster_id", nearest_centre(centres)).groupBy("cluster_id").agg(
         F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"),
         F.count(F.lit(1)).alias("collisions"), F.sum("x").alias("casualties"),

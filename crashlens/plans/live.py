@@ -19,6 +19,7 @@ from crashlens.operators import revisions as rev
 from crashlens.operators.sessions import sessionize
 from crashlens.plans.revisions import STATE_COLUMNS, base_collisions
 from crashlens.sinks.storage import materialize, run_dir
+from crashlens.sources.tables import table_path
 from crashlens.streaming import pipeline as pl
 from crashlens.streaming.feed import CRASH_COLUMNS, REJECT_COLUMNS
 
@@ -28,21 +29,21 @@ IX = ["borough", "on_street", "cross_street"]
 def stream_ingest_crash_feed(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Typed crash rows of every valid feed message, redeliveries included."""
     base = base or run_dir(spark, "live_ingest")
-    pl.run_ingest(pl.feed_stream(spark, data_dir), base)
+    pl.run_ingest(pl.feed_stream(spark, table_path(data_dir, "crash_feed")), base)
     return spark.read.schema(pl.CRASH_SCHEMA).parquet(f"{base}/crashes").select(*CRASH_COLUMNS)
 
 
 def stream_feed_rejects(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Feed messages failing validation, with the first failing check."""
     base = base or run_dir(spark, "live_rejects")
-    pl.run_ingest(pl.feed_stream(spark, data_dir), base)
+    pl.run_ingest(pl.feed_stream(spark, table_path(data_dir, "crash_feed")), base)
     return spark.read.schema(pl.REJECT_SCHEMA).parquet(f"{base}/rejects").select(*REJECT_COLUMNS)
 
 
 def stream_dedup_crash_feed(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """First valid delivery of each collision and its number of redeliveries."""
     base = base or run_dir(spark, "live_dedup")
-    pl.run_pipeline(spark, data_dir, base)
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base)
     return pl.first_table(spark, base).select(
         "collision_id", "feed_offset", "received_at", "crash_time", "borough", "on_street",
         "cross_street", "injured", "killed", "factors", "vehicles", "lat", "lon", "redeliveries",
@@ -60,7 +61,7 @@ def _intersection_totals(first: DataFrame) -> DataFrame:
 def stream_intersection_running_totals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Collisions, injured and killed per intersection, kept current."""
     base = base or run_dir(spark, "live_totals")
-    pl.run_pipeline(spark, data_dir, base, {"intersection_totals": _intersection_totals})
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"intersection_totals": _intersection_totals})
     return pl.read_rollup(spark, base, "intersection_totals", IX)
 
 
@@ -76,7 +77,7 @@ def _hourly(first: DataFrame) -> DataFrame:
 def stream_hourly_totals_complete(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Hourly event-time totals with no lateness limit: late crashes still count."""
     base = base or run_dir(spark, "live_hourly")
-    pl.run_pipeline(spark, data_dir, base, {"hourly": _hourly})
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"hourly": _hourly})
     return pl.read_rollup(spark, base, "hourly", ["window_start"])
 
 
@@ -85,7 +86,7 @@ def stream_hourly_window_watermark(spark: SparkSession, data_dir: str, base: str
     """Hourly event-time totals emitted once per window after the lateness
     allowance; messages later than that are dropped by the watermark."""
     base = base or run_dir(spark, "live_hourly_wm")
-    pl.run_pipeline(spark, data_dir, base)
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base)
     # The watermark needs an instant: crash_time is read as UTC wall-clock,
     # so whole-hour windows on the instant are whole hours of crash_time in
     # any session time zone, and the bounds are turned back the same way.
@@ -122,7 +123,7 @@ def _lateness(crashes: DataFrame) -> DataFrame:
 def stream_late_arrival_report(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Per reporting unit: messages, late ones (over an hour), worst and mean delay."""
     base = base or run_dir(spark, "live_lateness")
-    pl.run_ingest(pl.feed_stream(spark, data_dir), base)
+    pl.run_ingest(pl.feed_stream(spark, table_path(data_dir, "crash_feed")), base)
     pl.run_rollup(_lateness(pl.crashes_stream(spark, base)), base, "lateness")
     return pl.read_rollup(spark, base, "lateness", ["source_unit"])
 
@@ -137,7 +138,7 @@ def _borough_daily(first: DataFrame) -> DataFrame:
 def stream_borough_daily_totals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Daily event-time collisions and casualties per borough."""
     base = base or run_dir(spark, "live_borough_daily")
-    pl.run_pipeline(spark, data_dir, base, {"borough_daily": _borough_daily})
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"borough_daily": _borough_daily})
     return pl.read_rollup(spark, base, "borough_daily", ["borough", "day"])
 
 
@@ -166,7 +167,7 @@ def stream_top_intersections_by_casualties(spark: SparkSession, data_dir: str, b
     factor mention counts; the ranking is a bounded top-n over that state.
     """
     base = base or run_dir(spark, "live_top")
-    pl.run_pipeline(spark, data_dir, base, {"mentions": _intersection_mentions})
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"mentions": _intersection_mentions})
     state = pl.read_rollup(spark, base, "mentions", [*IX, "is_total", "factor"])
     totals = state.where(F.col("is_total")).select(*IX, "casualties")
     w = Window.partitionBy(*IX).orderBy(F.desc("n"), F.asc("factor"))
@@ -191,7 +192,7 @@ def stream_intersection_bursts(spark: SparkSession, data_dir: str, base: str | N
     watermark.
     """
     base = base or run_dir(spark, "live_bursts")
-    pl.run_pipeline(spark, data_dir, base)
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base)
     rows = pl.first_table(spark, base).where(
         F.col("borough").isNotNull() & F.col("on_street").isNotNull() & F.col("cross_street").isNotNull()
     ).select(*IX, "crash_time", "injured", "killed")
@@ -224,9 +225,8 @@ def stream_apply_revisions(spark: SparkSession, data_dir: str, base: str | None
         spark.read.parquet(f"{state_dir}/base")
     except AnalysisException:
         materialize(rev.fold_events(rev.base_events(base_collisions(spark, data_dir))), f"{state_dir}/base")
-    schema = spark.read.parquet(f"{data_dir}/collision_revisions.parquet").schema
-    revisions = (spark.readStream.schema(schema).option("pathGlobFilter", "collision_revisions*.parquet")
-                 .option("maxFilesPerTrigger", 1).parquet(data_dir))
+    path = table_path(data_dir, "collision_revisions")
+    revisions = pl.table_stream(spark, path, spark.read.parquet(path).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         delta = rev.fold_events(rev.revision_events(rev.distinct_revisions(batch)))
@@ -286,7 +286,7 @@ def stream_feed_unit_quality(spark: SparkSession, data_dir: str, base: str | Non
     before the two small results are joined.
     """
     base = base or run_dir(spark, "live_unit_quality")
-    pl.run_pipeline(spark, data_dir, base)
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base)
     crashes = spark.read.schema(pl.CRASH_SCHEMA).parquet(f"{base}/crashes")
     firsts = spark.read.schema(pl.FIRST_SCHEMA).parquet(f"{base}/first").where(F.col("kind") == "first")
     valid = crashes.join(firsts.select("feed_offset", F.lit(True).alias("is_first")), "feed_offset", "left") \

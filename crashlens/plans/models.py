@@ -16,6 +16,10 @@ from crashlens.plans.clean import clean_rows
 from crashlens.plans.revisions import base_collisions
 
 
+#: No limit on the number of different codes.
+ALL_CODES = (1 << 31) - 1
+
+
 def fatality_pipeline() -> Pipeline:
     """Time, place, factors and vehicles -> logistic regression.
 
@@ -24,15 +28,15 @@ def fatality_pipeline() -> Pipeline:
     spellings differing only in case share a weight): a factor or vehicle
     type then has one weight however it is placed, which matters with so few
     fatal crashes.  Categories unseen in training get an extra "unknown" slot
-    or are ignored.  Vocabularies are bounded by CountVectorizer's size limit.
+    or are ignored.  Every code counts, however rare.
     """
     return Pipeline(stages=[
         StringIndexer(inputCol="borough_key", outputCol="borough_ix", handleInvalid="keep"),
         StringIndexer(inputCol="hour_key", outputCol="hour_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["borough_ix", "hour_ix"], outputCols=["borough_oh", "hour_oh"],
                       handleInvalid="keep"),
-        CountVectorizer(inputCol="factors", outputCol="factor_vec", binary=True),
-        CountVectorizer(inputCol="vehicles", outputCol="vehicle_vec", binary=True),
+        CountVectorizer(inputCol="factors", outputCol="factor_vec", binary=True, vocabSize=ALL_CODES),
+        CountVectorizer(inputCol="vehicles", outputCol="vehicle_vec", binary=True, vocabSize=ALL_CODES),
         VectorAssembler(inputCols=["borough_oh", "hour_oh", "factor_vec", "vehicle_vec"], outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=200),
     ])

@@ -8,11 +8,13 @@ is built once and its four rankings are each a bounded top-n over it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.aggregates import totals_by_vehicle_type, with_gap
-from crashlens.operators.calendar import join_default_calendar, with_calendar_weekday
+from crashlens.operators.calendar import DEFAULT_END, DEFAULT_START, join_default_calendar, with_calendar_weekday
 from crashlens.operators.ranking import dimension_summary, factor_list, top_n
 from crashlens.plans.clean import CLEAN_COLLISIONS_SQL, TIMED_SQL, clean_rows
 from crashlens.schema import FACTOR_LIST_TYPE, INTERSECTION, WEEKDAY_HOUR
@@ -30,9 +32,10 @@ def intersection_summary(clean: DataFrame, k: int = TOP_FACTORS) -> DataFrame:
     return dimension_summary(clean, INTERSECTION, k)
 
 
-def weekday_hour_summary(clean: DataFrame, k: int = TOP_FACTORS) -> DataFrame:
-    """Per weekday and hour of the calendar: the same columns."""
-    return dimension_summary(join_default_calendar(clean), WEEKDAY_HOUR, k)
+def weekday_hour_summary(clean: DataFrame, k: int = TOP_FACTORS, start: dt.date = DEFAULT_START,
+                         end: dt.date = DEFAULT_END) -> DataFrame:
+    """Per weekday and hour of the calendar from start to end: the same columns."""
+    return dimension_summary(join_default_calendar(clean, start, end), WEEKDAY_HOUR, k)
 
 
 def vehicle_summary(clean: DataFrame) -> DataFrame:
@@ -53,8 +56,8 @@ def _intersection_report(spark: SparkSession, data_dir: str, metric: str) -> Dat
     return rank_report(intersection_summary(clean_rows(spark, data_dir)), INTERSECTION, metric)
 
 
-def _weekday_hour_report(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    return rank_report(weekday_hour_summary(clean_rows(spark, data_dir)), WEEKDAY_HOUR, metric)
+def _weekday_hour_report(spark: SparkSession, data_dir: str, metric: str, start: dt.date, end: dt.date) -> DataFrame:
+    return rank_report(weekday_hour_summary(clean_rows(spark, data_dir), start=start, end=end), WEEKDAY_HOUR, metric)
 
 
 def _vehicle_report(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
@@ -80,21 +83,25 @@ def top_intersections_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return _intersection_report(spark, data_dir, "gap")
 
 
-def top_weekday_hours_by_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_weekday_hours_by_casualties(spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_START,
+        end: dt.date = DEFAULT_END) -> DataFrame:
     """The 25 January-2013 weekday/hour slots with most injured + killed."""
-    return _weekday_hour_report(spark, data_dir, "casualties")
+    return _weekday_hour_report(spark, data_dir, "casualties", start, end)
 
 
-def top_weekday_hours_by_injured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _weekday_hour_report(spark, data_dir, "injured")
+def top_weekday_hours_by_injured(spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_START,
+        end: dt.date = DEFAULT_END) -> DataFrame:
+    return _weekday_hour_report(spark, data_dir, "injured", start, end)
 
 
-def top_weekday_hours_by_killed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _weekday_hour_report(spark, data_dir, "killed")
+def top_weekday_hours_by_killed(spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_START,
+        end: dt.date = DEFAULT_END) -> DataFrame:
+    return _weekday_hour_report(spark, data_dir, "killed", start, end)
 
 
-def top_weekday_hours_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _weekday_hour_report(spark, data_dir, "gap")
+def top_weekday_hours_by_gap(spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_START,
+        end: dt.date = DEFAULT_END) -> DataFrame:
+    return _weekday_hour_report(spark, data_dir, "gap", start, end)
 
 
 def top_vehicle_types_by_casualties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,56 +10,21 @@ from crashlens.plans.clean import clean_rows
 from crashlens.plans.revisions import base_collisions
 
 
-def heavy_hitters(values: DataFrame, column: str, counters: int) -> DataFrame:
-    """Misra-Gries summaries of one string column, merged across tasks.
-
-    Each task keeps at most `counters` counters whatever the number of
-    distinct values: an Arrow batch is counted, added to the counters, and
-    when more than `counters` remain every counter drops by the
-    (counters+1)-th largest and non-positive ones go.  A value's estimate
-    then undercounts its true count by at most n_task / (counters + 1), and
-    summing the per-task estimates undercounts by at most
-    M / (counters + 1) for M values in total.  Also returns M, as the row
-    with a NULL value.
-    """
-    k = counters
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        total = 0
-        for b in batches:
-            col = b[column].dropna()
-            total += len(col)
-            for v, c in col.value_counts().items():
-                counts[v] = counts.get(v, 0) + int(c)
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {v: c - cut for v, c in counts.items() if c > cut}
-        rows = [(v, c) for v, c in counts.items()] + [(None, total)]
-        yield pd.DataFrame(rows, columns=["value", "estimate"])
-
-    summaries = values.select(column).mapInPandas(summarize, "value string, estimate long")
-    return summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-
-
 def approx_top_factors(spark: SparkSession, data_dir: str, support: float = 0.01,
                        error: float = 0.005) -> DataFrame:
-    """Factors with at least `support` of all mentions, from bounded summaries.
+    """Factors with at least `support` of all mentions, with approximate counts.
 
-    With counters = ceil(2 / error) - 1 the estimates undercount by at most
-    error / 2 of the mentions M, so keeping estimates >= (support - error / 2) * M
-    returns every factor above `support` and none below support - error.
+    Spark's frequent-items sketch keeps a bounded number of counters.  It is
+    given several times as many as `error` asks for, so every factor above
+    `support` is returned and none below support - error.
     """
-    counters = int(-(-2 // error)) - 1
+    tracked = int(8 / error)
     mentions = stack_factors(clean_rows(spark, data_dir), [])
-    # The merged summary holds at most `counters` rows per task; it is
-    # checkpointed so that reading the total and the estimates scan it once.
-    merged = heavy_hitters(mentions, "factor", counters).checkpoint()
-    total_row = merged.where(F.col("value").isNull()).first()
-    total = total_row["estimate"] if total_row is not None else 0
-    threshold = (support - error / 2) * total
-    return merged.where(F.col("value").isNotNull() & (F.col("estimate") >= F.lit(threshold))) \
-        .select(F.col("value").alias("factor"), F.col("estimate").alias("approx_mentions"))
+    top = mentions.agg(F.count("factor").alias("total"),
+                       F.expr(f"approx_top_k(factor, {int(1 / (support - error))}, {tracked})").alias("top"))
+    return (top.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.lit(support - error / 2) * F.col("total"))
+            .select(F.col("t.item").alias("factor"), F.col("t.count").alias("approx_mentions")))
 
 
 def hash_fraction(key: F.Column, seed: int) -> F.Column:

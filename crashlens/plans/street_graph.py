@@ -78,6 +78,8 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
     out_w = weights.groupBy("a").agg(F.sum("w").alias("total_w"))
     connected_row = out_w.agg(F.count(F.lit(1)).alias("m")).first()
     n_dangling = n - (connected_row["m"] if connected_row else 0)
+    if n_dangling == n:
+        return nodes.select("node", F.lit(1.0 / n).alias("score"))
     d = damping
     dangling_mass = n_dangling * (1 - d) / n / (1 - d * n_dangling / n)
     base = (1 - d) / n + d * dangling_mass / n
@@ -107,6 +109,8 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
             saved = scores
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"scores still change after {max_rounds} rounds; allow more")
     dangling = nodes.join(out_w, nodes["node"] == out_w["a"], "left_anti").select("node", F.lit(base).alias("score"))
     scores = scores.unionByName(dangling)
     return scores

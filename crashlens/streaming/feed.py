@@ -23,7 +23,8 @@ CRASH_COLUMNS = ["feed_offset", "received_at", "collision_id", "crash_time", "bo
                  "cross_street", "injured", "killed", "factors", "vehicles", "lat", "lon"]
 REJECT_COLUMNS = ["feed_offset", "received_at", "source_unit", "payload", "reason"]
 
-_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+END_OF_PAYLOAD = "end of payload"
+_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def _field(v: Column, name: str, type_: str) -> Column:
@@ -47,14 +48,19 @@ def crash_time_of(text: Column) -> Column:
 def validated(feed: DataFrame) -> DataFrame:
     """Feed messages with their parsed fields and the first failing check
     (reason), NULL when the message is valid."""
-    v = F.try_parse_json(F.col("payload"))
-    obj = F.schema_of_variant(v).startswith("OBJECT")
-    cid_ok = _json_type(v, "collision_id") == "BIGINT"
+    # The parser ignores what follows a value.  Within a list that ends with
+    # a known text, the payload is the only other element or isn't JSON.
+    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END_OF_PAYLOAD}"]')))
+    alone = F.coalesce(F.try_variant_get(listed, "$[1]", "string") == END_OF_PAYLOAD, F.lit(False))
+    v = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # An absent field makes its check NULL, which must count as failed.
+    cid_ok = F.coalesce(_json_type(v, "collision_id") == "BIGINT", F.lit(False))
     time_text = F.when(_json_type(v, "crash_time") == "STRING", _field(v, "crash_time", "string"))
     crash_time = crash_time_of(time_text)
 
     def count_ok(name: str) -> Column:
-        return (_json_type(v, name) == "BIGINT") & (_field(v, name, "int") >= 0)
+        return F.coalesce((_json_type(v, name) == "BIGINT") & (_field(v, name, "int") >= 0), F.lit(False))
 
     reason = (
         F.when(v.isNull() | ~obj, "not_json")

@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crashlens.streaming.feed import CRASH_COLUMNS, FEED_SCHEMA, rejected, valid_crashes, validated
@@ -37,11 +38,24 @@ FIRST_SCHEMA = CRASH_SCHEMA + ", kind string, extra bigint"
 REJECT_SCHEMA = "feed_offset bigint, received_at timestamp_ntz, source_unit string, payload string, reason string"
 
 
-def feed_stream(spark: SparkSession, folder: str, file_glob: str = "crash_feed*.parquet",
-                files_per_batch: int = 1) -> DataFrame:
-    """The crash feed files of a folder as a stream, a few files per micro-batch."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+#: Bytes of input files that a micro-batch takes at once.
+BATCH_BYTES = 8 << 30
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of files under any names, as a stream.
+
+    A micro-batch takes BATCH_BYTES of files, or a number of files if one is given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    # Spark takes a plain path for a folder; a pattern may also name a single file.
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{folder}/{{{name}}}")
+
+
+def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The crash feed table at this path as a stream."""
+    return table_stream(spark, path, FEED_SCHEMA, files_per_batch)
 
 
 def run_query(writer, checkpoint: str) -> None:
@@ -68,31 +82,33 @@ def crashes_stream(spark: SparkSession, base: str) -> DataFrame:
 def run_first_deliveries(spark: SparkSession, base: str) -> None:
     """One 'first' row per collision and 'more' rows for its redeliveries.
 
-    The state per collision_id is the offset of its first delivery.  Inside
-    a micro-batch the least offset wins, and the feed is read in offset
-    order, so later batches only add redeliveries.
+    The state per collision_id is its least offset so far.  If a later batch
+    brings a lesser one, that delivery follows as an 'earlier' row, so the
+    order in which files arrive doesn't matter.  Times pass through Python as
+    text, which holds any date.
     """
     out_cols = [c.split(" ")[0] for c in FIRST_SCHEMA.split(", ")]
+    times = ["received_at", "crash_time"]
 
     def first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            more = rows.iloc[[0]].copy()
-            more["kind"] = "more"
-            more["extra"] = len(rows)
-            yield more[out_cols]
-            return
-        rows = rows.sort_values("feed_offset", kind="mergesort")
-        first = rows.iloc[[0]].copy()
-        first["kind"] = "first"
-        first["extra"] = len(rows) - 1
-        state.update((int(first["feed_offset"].iloc[0]),))
-        yield first[out_cols]
-
-    crashes = crashes_stream(spark, base)
+        least, seen = None, 0
+        for rows in batches:  # of a collision delivered very often, only one row is held
+            seen += len(rows)
+            best = rows.loc[[rows["feed_offset"].idxmin()]]
+            if least is None or best["feed_offset"].iloc[0] < least["feed_offset"].iloc[0]:
+                least = best.copy()
+        offset = int(least["feed_offset"].iloc[0])
+        known = state.get[0] if state.exists else None
+        least["kind"] = "first" if known is None else "earlier" if offset < known else "more"
+        least["extra"] = seen - (known is None)
+        if known is None or offset < known:
+            state.update((offset,))
+        yield least[out_cols]
+
+    crashes = crashes_stream(spark, base).withColumns({c: F.col(c).cast("string") for c in times})
     firsts = crashes.groupBy("collision_id").applyInPandasWithState(
-        first_delivery, FIRST_SCHEMA, "first_offset long", "append", GroupStateTimeout.NoTimeout
-    )
+        first_delivery, FIRST_SCHEMA.replace("timestamp_ntz", "string"), "first_offset long", "append", GroupStateTimeout.NoTimeout
+    ).withColumns({c: F.col(c).cast("timestamp_ntz") for c in times})
     run_query(firsts.writeStream.format("parquet").option("path", f"{base}/first"), f"{base}/_checkpoints/first")
 
 
@@ -106,9 +122,10 @@ def first_table(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated crashes: the first delivery of each collision with its
     number of redeliveries."""
     s = spark.read.schema(FIRST_SCHEMA).parquet(f"{base}/first")
-    more = s.groupBy("collision_id").agg(F.sum("extra").alias("redeliveries"))
-    firsts = s.where(F.col("kind") == "first").drop("extra", "kind", "source_unit")
-    return firsts.join(more, "collision_id")
+    columns = [c for c in CRASH_COLUMNS if c != "collision_id"]
+    first = F.min(F.when(F.col("kind") != "more", F.struct(*columns)))  # feed_offset comes first
+    return (s.groupBy("collision_id").agg(first.alias("first"), F.sum("extra").alias("redeliveries"))
+            .select("collision_id", "first.*", "redeliveries"))
 
 
 def run_rollup(stream: DataFrame, base: str, name: str) -> None:
@@ -129,11 +146,11 @@ def read_rollup(spark: SparkSession, base: str, name: str, keys: list[str]) -> D
     return latest.select(*keys, "v.*")
 
 
-def run_pipeline(spark: SparkSession, feed_folder: str, base: str,
+def run_pipeline(spark: SparkSession, feed_path: str, base: str,
                  rollups: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-                 files_per_batch: int = 1) -> None:
+                 files_per_batch: int | None = None) -> None:
     """Run ingest, first deliveries and the given rollups over what has arrived."""
-    run_ingest(feed_stream(spark, feed_folder, files_per_batch=files_per_batch), base)
+    run_ingest(feed_stream(spark, feed_path, files_per_batch), base)
     run_first_deliveries(spark, base)
     for name, build in (rollups or {}).items():
         run_rollup(build(first_stream(spark, base)), base, name)

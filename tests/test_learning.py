@@ -36,18 +36,6 @@ def test_approx_top_factors_bounds(spark, sf_mid, clean_local):
         assert abs(est - counts[f]) <= 0.005 * m
 
 
-def test_heavy_hitters_never_overcount(spark):
-    # Made-up skewed values for the test: one value holds a third of the rows.
-    values = ["hot"] * 3000 + [f"v{i % 700}" for i in range(6000)]
-    df = spark.createDataFrame([(v,) for v in values], "factor string").repartition(4)
-    est = {r.value: r.estimate for r in sketches.heavy_hitters(df, "factor", 50).collect()}
-    true = Counter(values)
-    assert est[None] == len(values)
-    for v, e in est.items():
-        if v is not None:
-            assert true[v] - len(values) / 51 <= e <= true[v]
-
-
 def test_approx_distinct_streets_within_five_percent(spark, sf_mid, clean_local):
     exact = defaultdict(set)
     for r in clean_local:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import revisions as rev
 from crashlens.plans import live, revisions
 from crashlens.streaming import pipeline as pl
+from crashlens.streaming.feed import validated
 
 TIME_RE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})$")
 
@@ -113,7 +114,7 @@ def test_results_do_not_depend_on_micro_batches_or_restarts(spark, sf_small, exp
     parts = _feed_parts(spark, sf_small)
 
     def run():
-        run_ingest = pl.feed_stream(spark, folder, file_glob="part-*.parquet", files_per_batch=1)
+        run_ingest = pl.feed_stream(spark, folder, files_per_batch=1)
         pl.run_ingest(run_ingest, base)
         pl.run_first_deliveries(spark, base)
         pl.run_rollup(rollup["intersection_totals"](pl.first_stream(spark, base)), base, "intersection_totals")
@@ -249,3 +250,50 @@ def test_feed_unit_quality(spark, sf_small, feed, expected):
     got = {r.source_unit: [r.messages, r.rejected, r.redelivered]
            for r in live.stream_feed_unit_quality(spark, sf_small).collect()}
     assert got == dict(want)
+
+
+def _messages(spark, rows):
+    return spark.createDataFrame([(o, dt.datetime(2013, 1, 1), "unit", p) for o, p in rows],
+                                 "feed_offset long, received_at timestamp_ntz, source_unit string, payload string")
+
+
+def _payload(**changes):
+    """A valid message, made up for the test, with some fields changed; None removes one."""
+    fields = {"collision_id": 1, "crash_time": "2013-01-01T10:00:00", "injured": 0, "killed": 0} | changes
+    return json.dumps({k: v for k, v in fields.items() if v is not None})
+
+
+def test_invalid_messages_are_rejected_with_their_reason(spark):
+    cases = {
+        _payload(): None,
+        _payload() + "  ": None,
+        _payload() + " and more": "not_json",
+        _payload() + _payload(): "not_json",
+        _payload() + "," + _payload(): "not_json",
+        "[1]": "not_json",
+        _payload(collision_id=None): "no_collision_id",
+        _payload(collision_id="7"): "no_collision_id",
+        _payload(crash_time="2013-01-01T00:00:60"): "bad_crash_time",
+        _payload(crash_time=None): "bad_crash_time",
+        _payload(injured=None): "bad_injured",
+        _payload(injured=3000000000): "bad_injured",
+        _payload(injured=-1): "bad_injured",
+        _payload(killed=None): "bad_killed",
+    }
+    got = validated(_messages(spark, list(enumerate(cases)))).select("feed_offset", "reason").collect()
+    assert {r.feed_offset: r.reason for r in got} == dict(enumerate(cases.values()))
+
+
+def test_a_feed_of_several_files_in_any_order(spark):
+    """Later files hold earlier offsets; one crash has a date that few systems expect."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    table = f"{folder}/crash_feed.parquet"
+    far = _payload(collision_id=2, crash_time="2999-12-31T23:59:59")
+    parts = [[(10, _payload(injured=5)), (11, far)], [(1, _payload(injured=3)), (12, far)], [(4, _payload(injured=4))]]
+    base = tempfile.mkdtemp(prefix="live-")
+    for part in parts:
+        _messages(spark, part).coalesce(1).write.mode("append").parquet(table)
+        got = live.stream_dedup_crash_feed(spark, folder, base)
+    rows = {r.collision_id: (r.feed_offset, r.injured, r.redeliveries, r.crash_time.year) for r in got.collect()}
+    assert rows == {1: (1, 3, 2, 2013), 2: (11, 0, 1, 2999)}
+    assert live.stream_ingest_crash_feed(spark, folder).count() == 5
