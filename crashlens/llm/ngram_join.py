@@ -59,11 +59,16 @@ def part_keys(members: np.ndarray, percent: int) -> np.ndarray:
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members ^ np.uint64(0xA5A5A5A5)))])
     keys = []
     for group, most in zip((number, number + 1), largest):
-        parts = 2 * most * (100 - percent) // (100 + percent) + 1  # one more than two similar sets can differ in
+        differ = 2 * most * (100 - percent) // (100 + percent)  # members that two similar sets don't share, at most
+        parts = differ + 1 + differ // 4
         edges = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
         at = np.concatenate([[0], np.searchsorted(members, edges), [len(members)]])
         tag = mix(np.arange(parts, dtype=np.uint64) + np.uint64(group << 32))
-        keys.append(mix(total[at[1:]] - total[at[:-1]] + tag))
+        own = mix(total[at[1:]] - total[at[:-1]] + tag)
+        filled = at[1:] > at[:-1]
+        # Similar sets have parts - differ parts in common.  With fewer empty ones, one of these has members, and
+        # empty parts, which unrelated sets share too, needn't count.
+        keys.append(own[filled] if np.count_nonzero(~filled) < parts - differ else own)
     return np.concatenate(keys)
 
 
