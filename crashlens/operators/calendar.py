@@ -13,10 +13,6 @@ from crashlens.functions.temporal import date_part, hour_of
 DEFAULT_START = dt.date(2013, 1, 1)
 DEFAULT_END = dt.date(2013, 1, 31)
 
-# A calendar is broadcast to every task only while it stays this small; its
-# size is known on the driver from the two bounds, before any job runs.
-BROADCAST_DAYS_LIMIT = 200_000
-
 
 def calendar_dimension(spark: SparkSession, start: dt.date = DEFAULT_START,
                        end: dt.date = DEFAULT_END) -> DataFrame:
@@ -47,27 +43,21 @@ def split_date_time(clean: DataFrame) -> DataFrame:
     )
 
 
-def join_calendar(clean: DataFrame, calendar: DataFrame, calendar_days: int | None = None) -> DataFrame:
+def join_calendar(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     """Attach the weekday to clean rows dated inside the calendar.
 
     Rows whose date text does not equal a calendar day, or whose hour is
-    unreadable, are dropped.  The calendar side is broadcast when its row
-    count (calendar_days) is known to be small, so the collision rows are
-    never shuffled for this join.
+    unreadable, are dropped.
     """
     timed = split_date_time(clean).where(F.col("hour").isNotNull())
     cal = calendar.select("month", "day", "year", "weekday")
-    if calendar_days is not None and calendar_days <= BROADCAST_DAYS_LIMIT:
-        cal = F.broadcast(cal)
     joined = timed.join(cal, ["month", "day", "year"], "inner")
     return joined.select(*clean.columns, "month", "day", "year", "hour", "weekday")
 
 
 def join_default_calendar(clean: DataFrame, start: dt.date = DEFAULT_START,
                           end: dt.date = DEFAULT_END) -> DataFrame:
-    spark = clean.sparkSession
-    days = (end - start).days + 1
-    return join_calendar(clean, calendar_dimension(spark, start, end), calendar_days=days)
+    return join_calendar(clean, calendar_dimension(clean.sparkSession, start, end))
 
 
 def with_calendar_weekday(clean: DataFrame, start: dt.date = DEFAULT_START,
@@ -75,15 +65,11 @@ def with_calendar_weekday(clean: DataFrame, start: dt.date = DEFAULT_START,
     """Every clean row, plus hour and the calendar weekday (NULL when the row
     is outside the calendar or has no readable hour).
 
-    A left join against the broadcast calendar: the rows that join_calendar
+    A left join against the calendar: the rows that join_calendar
     keeps are exactly those with a non-NULL weekday here, so one pass can
     feed both calendar and non-calendar aggregates.
     """
-    spark = clean.sparkSession
-    days = (end - start).days + 1
-    cal = calendar_dimension(spark, start, end).select("month", "day", "year", "weekday")
-    if days <= BROADCAST_DAYS_LIMIT:
-        cal = F.broadcast(cal)
+    cal = calendar_dimension(clean.sparkSession, start, end).select("month", "day", "year", "weekday")
     parts = split_date_time(clean)
     joined = parts.join(cal, ["month", "day", "year"], "left")
     weekday = F.when(F.col("hour").isNotNull(), F.col("weekday"))

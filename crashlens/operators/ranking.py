@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.aggregates import stack_factors, with_gap
+from crashlens.sinks.storage import materialize, run_dir
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], k: int,
@@ -96,14 +97,15 @@ def row_number_in_large_groups(df: DataFrame, keys: list[str], order: list[Colum
     contiguous slice of the global order and a large group spans several
     tasks.  Rows are numbered inside their (task, group) slice; a small
     table of slice sizes, summed over the earlier slices of the same group,
-    gives each slice its offset.  The order must be total (ties broken down
-    to a unique key) for the numbers to be deterministic.
+    gives each slice its offset.  The numbered slices are stored first, since
+    sizes and rows must come from the same slices.  The order must be total
+    (ties broken down to a unique key) for the numbers to be deterministic.
     """
     sort_key = [*[F.col(k).asc() for k in keys], *order]
     ranged = df.repartitionByRange(*sort_key).withColumn("_slice", F.spark_partition_id())
-    local = ranged.withColumn(
+    local = materialize(ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order))
-    )
+    ), run_dir(df.sparkSession, "numbered_slices"))
     sizes = local.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_slice", *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))

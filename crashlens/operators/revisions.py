@@ -19,6 +19,8 @@ a revision changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,68 +82,32 @@ def revision_events(revisions: DataFrame) -> DataFrame:
     )
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """Per collision, the mergeable state: latest event, latest delete, and
-    for every field its latest (order, value) among events that set it.
-
-    The output has the same shape whether it comes from raw events or from
-    earlier states (see merge_states), so states can be folded again.
-    """
+def event_registers(events: DataFrame) -> DataFrame:
+    """Each event as a state of its own: the latest event, the latest delete,
+    and for every field the (order, value) that this event sets."""
     is_delete = F.col("action") == "DELETE"
-    aggs = [
-        F.max(F.struct(F.col("ord").alias("ord"), F.col("action").alias("action"),
-                       F.col("revision_id").alias("revision_id"))).alias("last_event"),
-        F.max(F.when(is_delete, F.col("ord"))).alias("last_delete"),
-    ]
-    for f in STATE_FIELDS:
-        aggs.append(F.max(F.when(~is_delete & F.col(f).isNotNull(),
-                                 F.struct(F.col("ord").alias("ord"), F.col(f).alias("v")))).alias(f"_{f}"))
-    return events.groupBy("collision_id").agg(*aggs)
+    return events.select(
+        "collision_id",
+        F.struct("ord", "action", "revision_id").alias("last_event"),
+        F.when(is_delete, F.col("ord")).alias("last_delete"),
+        *[F.when(~is_delete & F.col(f).isNotNull(), F.struct(F.col("ord").alias("ord"), F.col(f).alias("v"))).alias(f"_{f}")
+          for f in STATE_FIELDS],
+    )
 
 
-def state_as_events(state: DataFrame) -> DataFrame:
-    """Re-express a folded state as events, so it can be merged with new ones.
+def merge_states(*states: DataFrame) -> DataFrame:
+    """Several states (a table, deltas, single events; in any order) as one.
 
-    Each field register becomes one UPSERT event at its own order, the
-    latest delete one DELETE event, and the latest event itself is kept as a
-    marker with no field values.
+    Every register keeps its greatest order, so each state is read once and
+    one aggregate with map-side combining does the merge.
     """
-    parts = [
-        state.select(
-            "collision_id", F.col("last_event.ord").alias("ord"), F.col("last_event.action").alias("action"),
-            F.col("last_event.revision_id").alias("revision_id"),
-            *[F.lit(None).cast(FIELD_TYPES[f]).alias(f) for f in STATE_FIELDS],
-        ),
-        state.where(F.col("last_delete").isNotNull()).select(
-            "collision_id", F.col("last_delete").alias("ord"), F.lit("DELETE").alias("action"),
-            F.col("last_delete.revision_id").alias("revision_id"),
-            *[F.lit(None).cast(FIELD_TYPES[f]).alias(f) for f in STATE_FIELDS],
-        ),
-    ]
-    for f in STATE_FIELDS:
-        parts.append(state.where(F.col(f"_{f}").isNotNull()).select(
-            "collision_id", F.col(f"_{f}.ord").alias("ord"), F.lit("UPSERT").alias("action"),
-            F.col(f"_{f}.ord.revision_id").alias("revision_id"),
-            *[(F.col(f"_{g}.v") if g == f else F.lit(None).cast(FIELD_TYPES[g])).alias(g) for g in STATE_FIELDS],
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def merge_states(state: DataFrame, events: DataFrame) -> DataFrame:
-    """Fold new events into an existing state."""
-    return fold_events(state_as_events(state).unionByName(events.select(*state_as_events(state).columns)))
-
-
-def merge_state_tables(states: list[DataFrame]) -> DataFrame:
-    """Fold several states (a base and deltas, in any order) into one."""
-    events = [state_as_events(s) for s in states]
-    out = events[0]
-    for e in events[1:]:
-        out = out.unionByName(e)
-    return fold_events(out)
+    union = reduce(DataFrame.unionByName, states)
+    return union.groupBy("collision_id").agg(*[F.max(c).alias(c) for c in union.columns if c != "collision_id"])
+
+
+def fold_events(events: DataFrame) -> DataFrame:
+    """One row of registers per collision."""
+    return merge_states(event_registers(events))
 
 
 def current_view(state: DataFrame) -> DataFrame:

@@ -123,8 +123,11 @@ def with_crash_month(clean: DataFrame) -> DataFrame:
 
 def publish_by_month(clean: DataFrame, table_dir: str) -> DataFrame:
     """Write clean rows partitioned by crash month, replacing only the months
-    present in this input; unreadable dates go to the NULL partition."""
-    rows = with_crash_month(clean)
+    present in this input; unreadable dates go to the NULL partition.
+
+    Rows are brought together by month first, large months over several
+    tasks, so that a month is a few large files."""
+    rows = with_crash_month(clean).hint("rebalance", "crash_month")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crash_month").parquet(table_dir))
     return clean.sparkSession.read.schema(PUBLISHED_SCHEMA).parquet(table_dir)

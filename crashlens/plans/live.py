@@ -256,7 +256,7 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     deltas = _try_read(spark, f"{state_dir}/deltas")
     if deltas is not None:
         states.append(deltas.where(F.col("batch") > upto).drop("batch"))
-    return rev.merge_state_tables(states)
+    return rev.merge_states(*states)
 
 
 def compact_revision_state(spark: SparkSession, state_dir: str) -> None:

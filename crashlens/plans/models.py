@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.temporal import hour_of
 from crashlens.plans.clean import clean_rows
 from crashlens.plans.revisions import base_collisions
+from crashlens.sinks.storage import materialize, run_dir
 
 
 #: No limit on the number of different codes.
@@ -56,7 +57,8 @@ def fatality_features(rows: DataFrame) -> DataFrame:
 def fatal_collision_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on collision_id mod 5 != 0, score the holdout (mod 5 = 0)."""
     rows = base_collisions(spark, data_dir).withColumn("hour", hour_of("time"))
-    rows = fatality_features(rows.where(F.col("hour").between(0, 23)))
+    # Stored, as every fitting stage reads them.
+    rows = materialize(fatality_features(rows.where(F.col("hour").between(0, 23))), run_dir(spark, "fatality_features"))
     holdout = F.pmod(F.col("collision_id"), F.lit(5)) == 0
     model = fatality_pipeline().fit(rows.where(~holdout))
     scored = model.transform(rows.where(holdout))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalize_name, read_decimal
 from crashlens.operators.aggregates import casualties, totals_by
-from crashlens.operators.joins import broadcast_if_small
 from crashlens.operators.ranking import row_number_in_large_groups, top_n
 from crashlens.plans.clean import CLEAN_COLLISIONS_SQL, clean_rows, trim_sql
 from crashlens.schema import INTERSECTION
+from crashlens.sinks.storage import materialize, run_dir
 
 # The city's bounding box, in degrees.
 LAT_MIN, LAT_MAX = 40.45, 40.95
@@ -50,14 +50,14 @@ def casualties_cube_borough_vehicle(spark: SparkSession, data_dir: str) -> DataF
 def intersection_share_of_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intersection's casualties, share of its borough and rank in it.
 
-    Borough sums are a small aggregate joined back; the rank comes from a
+    The totals are stored once.  Borough sums are a small aggregate of them
+    joined back; the rank comes from a
     range-partitioned numbering, so a borough holding most intersections is
     spread over many tasks instead of sorted in one.
     """
-    totals = totals_by(clean_rows(spark, data_dir), INTERSECTION).select(*INTERSECTION, "casualties")
-    borough_sums = broadcast_if_small(
-        totals.groupBy("borough").agg(F.sum("casualties").alias("borough_casualties"))
-    )
+    totals = materialize(totals_by(clean_rows(spark, data_dir), INTERSECTION).select(*INTERSECTION, "casualties"),
+                         run_dir(spark, "intersection_totals"))
+    borough_sums = totals.groupBy("borough").agg(F.sum("casualties").alias("borough_casualties"))
     ranked = row_number_in_large_groups(
         totals, ["borough"], [F.desc("casualties"), F.asc("on_street"), F.asc("cross_street")], "rank_in_borough"
     )

@@ -9,6 +9,7 @@ is built once and its four rankings are each a bounded top-n over it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from crashlens.operators.calendar import DEFAULT_END, DEFAULT_START, join_defaul
 from crashlens.operators.ranking import dimension_summary, factor_list, top_n
 from crashlens.plans.clean import CLEAN_COLLISIONS_SQL, TIMED_SQL, clean_rows
 from crashlens.schema import FACTOR_LIST_TYPE, INTERSECTION, WEEKDAY_HOUR
-from crashlens.sinks.storage import materialize, run_dir, write_table
+from crashlens.sinks.storage import materialize, run_dir
 
 METRICS = ("casualties", "injured", "killed", "gap")
 # Rows kept per report: the gap reports and all vehicle-type reports are shorter.
@@ -217,8 +218,8 @@ def collision_report_suite(spark: SparkSession, data_dir: str, out_dir: str | No
     One scan and one aggregate build the summaries of all three dimensions
     (suite_summaries); only that small table is written, so the clean rows
     are never stored or read twice.  Each report is a bounded top-n over its
-    dimension's rows, written as its own table under out_dir/<report>; the
-    union of the twelve is returned.
+    dimension's rows, written with its own columns as the table
+    out_dir/<report>; the union of the twelve is returned.
     """
     base = out_dir or run_dir(spark, "report_suite")
     summaries = materialize(suite_summaries(clean_rows(spark, data_dir)), f"{base}/_summaries")
@@ -228,16 +229,10 @@ def collision_report_suite(spark: SparkSession, data_dir: str, out_dir: str | No
         with_factors = dim != "vehicle_types"
         for metric in METRICS:
             n = REPORT_SIZE[metric] if with_factors else VEHICLE_REPORT_SIZE
-            report = rank_report(view, keys, metric, n=n, with_factors=with_factors)
-            parts.append(_suite_shape(report, f"top_{dim}_by_{metric}", metric))
-    suite = parts[0]
-    for p in parts[1:]:
-        suite = suite.unionByName(p)
-    # One write job: each report lands in its own folder reports/report=<name>,
-    # a Parquet table that can be read on its own.
-    suite.coalesce(1).write.mode("overwrite").partitionBy("report").parquet(f"{base}/reports")
-    written = spark.read.parquet(f"{base}/reports")
-    return written.select(*SUITE_COLUMNS)
+            name = f"top_{dim}_by_{metric}"
+            report = materialize(rank_report(view, keys, metric, n=n, with_factors=with_factors), f"{base}/{name}")
+            parts.append(_suite_shape(report, name, metric))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ------------------------------------------ the same results stated in SQL (see tests)

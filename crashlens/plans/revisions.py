@@ -4,20 +4,22 @@ point-in-time snapshots and late revisions."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.temporal import ntz_literal
 from crashlens.functions.text import read_bigint, trim_text
 from crashlens.operators import revisions as rev
-from crashlens.operators.cleaning import drop_header_rows, parsed_columns, raw_complete_condition
+from crashlens.operators.cleaning import ANALYSED_COLUMNS, drop_header_rows, parsed_columns, raw_complete_condition
 from crashlens.plans.clean import NOT_HEADER_SQL, PARSED_SELECT_SQL, trim_sql
 from crashlens.plans.reports import intersection_summary, rank_report, report_sql, summary_sql
 from crashlens.schema import EXPORT_COLUMNS, INTERSECTION
-from crashlens.sinks.storage import materialize, run_dir
+from crashlens.sinks.storage import materialize, run_dir, write_table
 from crashlens.sources.tables import read_collision_rows, read_collision_rows_in_order, read_revisions
 
 DEFAULT_AS_OF = dt.datetime(2013, 1, 15, 0, 0, 0)
@@ -27,13 +29,15 @@ def dedupe(raw_in_order: DataFrame) -> DataFrame:
     """One clean row per collision key: the last exported version.
 
     max_by over the table position is a partial aggregate, so re-exported
-    copies of a key are collapsed inside each task before the shuffle.
+    copies of a key are collapsed inside each task before the shuffle.  Only
+    the analysed columns are read.  A header row goes with the rows without a
+    key, since its label isn't a number.
     """
-    rows = drop_header_rows(raw_in_order).withColumn("collision_id", read_bigint("unique_key"))
+    rows = raw_in_order.select(read_bigint("unique_key").alias("collision_id"), *ANALYSED_COLUMNS, "_pos")
     rows = rows.where(F.col("collision_id").isNotNull())
     latest = rows.groupBy("collision_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.max_by(F.struct(*EXPORT_COLUMNS), F.col("_pos")).alias("row"),
+        F.max_by(F.struct(*ANALYSED_COLUMNS), F.col("_pos")).alias("row"),
     )
     kept = latest.select("collision_id", "copies", "row.*").where(raw_complete_condition())
     return kept.select("collision_id", "copies", *parsed_columns())
@@ -73,41 +77,50 @@ def conflicting_collision_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATE_COLUMNS = ["collision_id", *rev.STATE_FIELDS, "last_revision_id"]
+VERSIONS_SCHEMA = "version long, folder string"
 
 
 def base_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe(read_collision_rows_in_order(spark, data_dir))
 
 
-def merge_revisions(spark: SparkSession, state_dir: str, version: int, revisions: DataFrame) -> DataFrame:
-    """Merge revisions into version-1 of the state table, writing `version`.
+def last_state(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None]:
+    """Number and registers of the last committed version of a state table."""
+    try:
+        last = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{state_dir}/versions").orderBy(F.desc("version")).first()
+    except AnalysisException:
+        last = None
+    return (last["version"], spark.read.parquet(f"{state_dir}/{last['folder']}")) if last else (0, None)
 
-    The state table lives in state_dir/v<version>; a version is only ever
-    written from its predecessor and the same revisions, so rewriting it
-    after a restart gives identical files.  Returns the new state.
-    """
-    prev = spark.read.parquet(f"{state_dir}/v{version - 1}")
-    events = rev.revision_events(rev.distinct_revisions(revisions))
-    merged = rev.merge_states(prev, events)
-    return materialize(merged, f"{state_dir}/v{version}")
 
+def commit_state(state: DataFrame, state_dir: str, version: int) -> DataFrame:
+    """Store a version in a folder of its own, then name it in the list of versions.
 
-def initial_state(spark: SparkSession, state_dir: str, base: DataFrame) -> DataFrame:
-    """Version 0 of the state table: the base collisions as events."""
-    return materialize(rev.fold_events(rev.base_events(base)), f"{state_dir}/v0")
+    The list grows by one file, which appears whole or not at all: a run
+    stopped before that leaves the table as it was.
+    """
+    folder = f"states/{version}-{uuid.uuid4().hex[:12]}"
+    stored = materialize(state, f"{state_dir}/{folder}")
+    entry = state.sparkSession.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
+    write_table(entry.coalesce(1), f"{state_dir}/versions", mode="append")
+    return stored
 
 
 def apply_collision_revisions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Current state of every collision after the whole correction feed.
 
-    The deduplicated collisions become state version 0 and the feed is
-    merged into it as version 1; merging the same feed again (version 2)
-    yields the same rows.
+    The first run starts the table in state_dir from the deduplicated
+    collisions.  Every later run merges its feed into what the table holds,
+    so earlier revisions stay, and merging the same feed again changes
+    nothing.  Earlier versions are kept beside the current one.
     """
     state_dir = state_dir or run_dir(spark, "collision_state")
-    initial_state(spark, state_dir, base_collisions(spark, data_dir))
-    state = merge_revisions(spark, state_dir, 1, read_revisions(spark, data_dir))
-    return rev.current_view(state).select(*STATE_COLUMNS)
+    version, state = last_state(spark, state_dir)
+    if state is None:
+        state = rev.event_registers(rev.base_events(base_collisions(spark, data_dir)))
+    new = rev.event_registers(rev.revision_events(rev.distinct_revisions(read_revisions(spark, data_dir))))
+    merged = commit_state(rev.merge_states(state, new), state_dir, version + 1)
+    return rev.current_view(merged).select(*STATE_COLUMNS)
 
 
 def collision_snapshot_as_of(spark: SparkSession, data_dir: str,

@@ -15,8 +15,9 @@ CHECKPOINT_EVERY = 10
 
 
 def street_links(clean: DataFrame) -> DataFrame:
-    """One row per clean collision: its two normalised street names."""
-    return clean.select(normalize_name("on_street").alias("a"), normalize_name("cross_street").alias("b"))
+    """Each pair of normalised street names with its number of clean collisions, n."""
+    return clean.groupBy(normalize_name("on_street").alias("a"), normalize_name("cross_street").alias("b")) \
+        .agg(F.count(F.lit(1)).alias("n"))
 
 
 def street_nodes(links: DataFrame) -> DataFrame:
@@ -27,8 +28,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node name in its component.
 
     Min-label propagation: each round, every node takes the least label
-    among itself and its neighbours; rounds stop when no label changes.
-    The number of rounds is bounded by the graph's diameter.  Each round is a
+    among itself and its neighbours, and then its label's own label, so that
+    long chains shorten quickly; rounds stop when no label changes.  Each round is a
     join of the (directed both ways) edges with the labels and a min
     aggregate, so hub streets are pre-aggregated before the shuffle.  The
     labels are checkpointed every round, since every round ends in an action
@@ -39,8 +40,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     while True:
         offered = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        new = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint()
+        nearest = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
+        above = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new = nearest.join(above, "label").select("node", F.least("label", "next").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
@@ -121,7 +123,7 @@ def street_centrality_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     links = street_links(clean_rows(spark, data_dir)).checkpoint()
     nodes = street_nodes(links).checkpoint()
     pairs = links.where(F.col("a") != F.col("b"))
-    both = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    weights = both.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    both = pairs.select("a", "b", "n").union(pairs.select("b", "a", "n"))
+    weights = both.groupBy("a", "b").agg(F.sum("n").cast("double").alias("w"))
     scores = pagerank(nodes, weights)
     return scores.select(F.col("node").alias("street"), "score")

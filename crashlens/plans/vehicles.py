@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import trim_text
 from crashlens.operators.aggregates import casualties, stack_vehicle_types
-from crashlens.operators.joins import broadcast_if_small
 from crashlens.plans.clean import CLEAN_COLLISIONS_SQL, clean_rows, trim_sql
 from crashlens.sources.tables import read_vehicle_codes
 
@@ -40,7 +39,7 @@ def code_totals(clean: DataFrame) -> DataFrame:
 
 
 def category_totals(clean: DataFrame, codes: DataFrame) -> DataFrame:
-    lookup = broadcast_if_small(code_lookup(codes))
+    lookup = code_lookup(codes)
     per_code = code_totals(clean).join(lookup, F.col("vehicle_type") == F.col("code"), "left")
     cats = (
         per_code.withColumn("category", F.coalesce("category", F.lit("unmapped")))
@@ -65,7 +64,7 @@ def vehicle_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_codes(clean: DataFrame, codes: DataFrame) -> DataFrame:
     per_code = code_totals(clean)
-    lookup = broadcast_if_small(code_lookup(codes))
+    lookup = code_lookup(codes)
     return (
         per_code.join(lookup, F.col("vehicle_type") == F.col("code"), "left_anti")
         .select(F.col("vehicle_type").alias("vehicle_code"), "involvements")

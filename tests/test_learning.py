@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.functions.text import normalize_name
 from crashlens.operators.aggregates import casualties
 from crashlens.plans import hotspots, models, olap, sketches, street_graph
 from crashlens.plans.clean import clean_rows
@@ -100,7 +101,8 @@ def test_kmeans_result_is_a_fixed_point(spark, sf_mid):
 
 
 def _links(spark, data_dir):
-    return [(r.a, r.b) for r in street_graph.street_links(clean_rows(spark, data_dir)).collect()]
+    """The two streets of every clean collision."""
+    return [tuple(r) for r in clean_rows(spark, data_dir).select(normalize_name("on_street"), normalize_name("cross_street")).collect()]
 
 
 def test_components_match_union_find(spark, sf_mid):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import revisions as rev
 from crashlens.plans import revisions
-from crashlens.sources.tables import read_revisions
+from crashlens.sources.tables import read_collision_rows, read_revisions
 
 
 def _rows(df):
@@ -34,5 +34,18 @@ def test_merge_is_idempotent_and_order_free(spark, sf_small):
     first, second = feed.where(arrival <= cut), feed.where(arrival > cut)
     states = [rev.fold_events(rev.revision_events(rev.distinct_revisions(part))) for part in (second, first, first)]
     states.append(rev.fold_events(rev.base_events(base)))
-    merged = rev.current_view(rev.merge_state_tables(states))
+    merged = rev.current_view(rev.merge_states(*states))
     assert _rows(merged.select("collision_id", *rev.STATE_FIELDS, "last_revision_id")) == whole
+
+
+def test_later_runs_keep_the_revisions_of_earlier_ones(spark, sf_small, tmp_path):
+    feed = read_revisions(spark, sf_small)
+    whole = _rows(revisions.apply_collision_revisions(spark, sf_small))
+    early = F.pmod("revision_id", F.lit(2)) == 0
+    for name, part in (("one", feed.where(~early)), ("two", feed.where(early))):
+        part.write.parquet(f"{tmp_path}/{name}/collision_revisions.parquet")
+        read_collision_rows(spark, sf_small).coalesce(1).write.parquet(f"{tmp_path}/{name}/collision_rows.parquet")
+    table = f"{tmp_path}/table"
+    revisions.apply_collision_revisions(spark, f"{tmp_path}/one", table)
+    assert _rows(revisions.apply_collision_revisions(spark, f"{tmp_path}/two", table)) == whole
+    assert _rows(revisions.apply_collision_revisions(spark, f"{tmp_path}/one", table)) == whole
