@@ -105,5 +105,10 @@ def test_chains_ascend_in_both_texts():
     assert sorted(found) == [[(0, 50), (8, 58), (16, 66)], [(10, 3), (24, 20)], [(500, 90), (507, 97)]]
 
 
+def test_a_long_chain_hides_no_later_one():
+    long, later = [(i, i) for i in range(0, 1000, 7)], [(i, i) for i in range(1040, 1640, 7)]
+    assert chains(long + later) == [long, later]
+
+
 def test_words_hash_the_same_everywhere():
     assert hash_words(["a", "b", "a"])[0] == hash_words(["a"])[0] != hash_words(["b"])[0]
