@@ -140,3 +140,14 @@ def shingles(words: Words, k: int) -> Words:
         factor = np.uint64(pow(_BASE, 2 * j + 1, 1 << 64))
         total += np.where(whole, words.hashes[np.where(whole, here, 0)] * factor, np.uint64(0))
     return Words(mix(total), first)
+
+
+def spans(hashes: np.ndarray, k: int) -> np.ndarray:
+    """A hash of each k words in a row, whatever texts they are of; as fast for any k."""
+    n = len(hashes)
+    if n < k:
+        return np.zeros(0, np.uint64)
+    power, inverse = _powers(n)
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(hashes * power[:n], out=total[1:])
+    return mix((total[k:] - total[:-k]) * inverse[:n - k + 1])

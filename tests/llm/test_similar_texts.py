@@ -100,6 +100,16 @@ def test_shared_passages_are_found_where_they_stand(spark):
             assert abs(r.source_start_word - (40 + r.source_doc_id)) <= 1
 
 
+def test_texts_with_parts_of_a_passage_do_not_hide_it(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 60)
+    parts = [passage[i:i + 30] for i in (0, 6, 12, 18, 24, 30)] * 5
+    texts = [(i, " ".join(prose(rng, 20) + part + prose(rng, 20))) for i, part in enumerate([passage, passage, *parts])]
+    got = repeated_passages(frame(spark, texts)).collect()
+    assert [{r.doc_id, r.source_doc_id} for r in got] == [{0, 1}]
+    assert (got[0].start_word, got[0].source_start_word, got[0].n_words, got[0].likeness) == (20, 20, 60, 1)
+
+
 def test_chains_ascend_in_both_texts():
     found = chains([(0, 50), (8, 58), (16, 66), (10, 3), (24, 20), (500, 90), (507, 97)])
     assert sorted(found) == [[(0, 50), (8, 58), (16, 66)], [(10, 3), (24, 20)], [(500, 90), (507, 97)]]
