@@ -93,9 +93,10 @@ def test_shared_passages_are_found_where_they_stand(spark):
         texts.append((i, " ".join(prose(rng, 40 + i) + middle + prose(rng, 50))))
     texts += [(6, texts[5][1]), (7, None), (8, "the " * 400), (9, "the " * 300)]
     got = repeated_passages(frame(spark, texts)).collect()
-    assert {r.doc_id for r in got} | {r.source_doc_id for r in got} == {0, 1, 2, 5, 6}
+    assert {r.doc_id for r in got} | {r.source_doc_id for r in got} == {0, 1, 2, 5, 6, 8, 9}
+    assert [tuple(r)[1:4] for r in got if r.doc_id == 9] == [(0, 300, 8)]
     for r in got:
-        if {r.doc_id, r.source_doc_id} != {5, 6}:
+        if {r.doc_id, r.source_doc_id} not in ({5, 6}, {8, 9}):
             assert abs(r.start_word - (40 + r.doc_id)) <= 1 and 67 <= r.n_words <= 71  # an edit at either end
             assert abs(r.source_start_word - (40 + r.source_doc_id)) <= 1
 
@@ -110,6 +111,14 @@ def test_texts_with_parts_of_a_passage_do_not_hide_it(spark):
     assert (got[0].start_word, got[0].source_start_word, got[0].n_words, got[0].likeness) == (20, 20, 60, 1)
 
 
+def test_lines_said_over_and_over(spark):
+    rng = random.Random(9)
+    texts = [(0, prose(rng, 20) + "x y z".split() * 20 + prose(rng, 20)), (1, prose(rng, 7) + "y z x".split() * 30 + prose(rng, 30)),
+             (2, prose(rng, 9) + "x z y".split() * 30), (3, prose(rng, 5) + "x y z".split() * 16)]
+    got = repeated_passages(frame(spark, [(i, " ".join(t)) for i, t in texts])).collect()
+    assert [tuple(r) for r in got] == [(0, 20, 60, 1, 9, 1.0)]
+
+
 def test_chains_ascend_in_both_texts():
     found = chains([(0, 50), (8, 58), (16, 66), (10, 3), (24, 20), (500, 90), (507, 97)])
     assert sorted(found) == [[(0, 50), (8, 58), (16, 66)], [(10, 3), (24, 20)], [(500, 90), (507, 97)]]
