@@ -1,9 +1,9 @@
 """Token ids of text columns, by a tokenizer file of the `tokenizers` library.
 
 A tokenizer with byte-level pieces never joins a word with what stands before
-its space, nor with punctuation after it.  So texts are cut there, and each
-distinct piece goes to the tokenizer once; the ids of a text are those of its
-pieces in order.
+its space, nor with punctuation after it.  So texts are cut there, but never
+within or beside one of the tokenizer's added tokens, and each distinct piece
+goes to the tokenizer once; the ids of a text are those of its pieces in order.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def _cuts(raw: np.ndarray) -> np.ndarray:
 class TextEncoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -104,7 +104,14 @@ class TextEncoder:
         raw, at = text_bytes(texts)
         n = len(raw)
         begins = np.zeros(n + 1, dtype=bool)
-        begins[_cuts(raw)] = begins[at] = True
+        begins[_cuts(raw)] = True
+        data = raw.tobytes()
+        for token in self.added:  # found in a text as a whole, with regard to what stands beside it
+            found = data.find(token)
+            while found >= 0:
+                begins[found:found + len(token) + 1] = False
+                found = data.find(token, found + 1)
+        begins[at] = True
         starts = np.flatnonzero(begins[:-1])
         offsets = np.append(starts, n).astype(np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw)) \

@@ -16,12 +16,12 @@ from crashlens.llm.token_files import decode_ids, encode_ids, frequency_table, r
 from crashlens.llm.web_archives import read_archives, write_archives
 
 TEXTS = [(3, "a\n\nB  c.\n\td  "), (1, "It's 5's ’tis “x” é. É\nÉ ×. x 　y. z a\u0085 b"), (7, None), (5, ""),
-         (5, "again"), (None, "no id"), (9, "word " * 3000), (8, " <|endoftext|> ")]
+         (5, "again"), (None, "no id"), (9, "word " * 3000), (8, " <|endoftext|> "),
+         (10, "one<|endoftext|>two's\n<|endoftext|>\nthree <|endoftext|<|endoftext|>. <|endof"), (11, "text|> four")]
 
 
 def ids_of(text, end):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [end], dtype="<u4")
 
 
