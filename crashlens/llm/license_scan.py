@@ -9,6 +9,7 @@ lengths then rule out most of these before the words are counted.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from math import ceil
 
@@ -68,32 +69,48 @@ class Notice:
 
     def __init__(self, text: str, label: str, frequency: dict[str, int], share: float):
         words = sorted(set(text.split()), key=lambda w: (frequency.get(w, 0), w))
-        self.label = label
+        self.text, self.label = text, label
         self.needed = ceil(share * len(words))
         self.hashes = np.sort(hash_words(words))
         self.prefix = hash_words(words[:len(words) - self.needed + 1])
         self.span = 2 * len(text.split())  # words of a block: the notice with as many words strewn in
 
-    def best_share(self, words: np.ndarray) -> float:
-        """Largest share of the notice's words in any block of the text, or 0 below the threshold."""
+    def blocks(self, words: np.ndarray) -> tuple[float, list[tuple[int, int, float]]]:
+        """Largest share of the notice's words in any block of the text, or 0 below the threshold,
+        and first word, last word and share of the blocks apart from each other that have most of them."""
         rare = np.flatnonzero(np.isin(words, self.prefix))
         index = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         place = np.flatnonzero(self.hashes[index] == words)
         if not len(rare) or len(place) < self.needed:
-            return 0.0
+            return 0.0, []
         after = np.searchsorted(rare, place)
         gap = np.minimum(np.abs(rare[np.minimum(after, len(rare) - 1)] - place), np.abs(rare[np.maximum(after - 1, 0)] - place))
         place = place[gap < self.span]
-        which, count, first, have, best = index[place], np.zeros(len(self.hashes), int), 0, 0, 0
+        which, count, first, have, found = index[place], np.zeros(len(self.hashes), int), 0, 0, []
         for last in range(len(place)):  # a block slides over the places where the notice's words stand
             have += count[which[last]] == 0
             count[which[last]] += 1
-            while place[last] - place[first] >= self.span:
+            # What stands too far back leaves it, and at its begin what comes again later.
+            while place[last] - place[first] >= self.span or count[which[first]] > 1:
                 count[which[first]] -= 1
                 have -= count[which[first]] == 0
                 first += 1
-            best = max(best, have)
-        return best / len(self.hashes) if best >= self.needed else 0.0
+            if have >= self.needed:
+                found.append((int(place[first]), int(place[last]), int(have)))
+        ends, total, chosen = [x[1] for x in found], [0], []
+        for low, _, n in found:  # the most words in blocks apart, among those up to each
+            before = bisect_left(ends, low)
+            chosen.append(total[before] + n > total[-1])
+            total.append(max(total[-1], total[before] + n))
+        apart, i = [], len(found)
+        while i:
+            if chosen[i - 1]:
+                low, high, n = found[i - 1]
+                apart.append((low, high, n / len(self.hashes)))
+                i = bisect_left(ends, low)
+            else:
+                i -= 1
+        return max((x[2] for x in found), default=0) / len(self.hashes), apart[::-1]
 
 
 def scan_licenses(documents: DataFrame, share: float = 0.8, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -106,6 +123,8 @@ def scan_licenses(documents: DataFrame, share: float = 0.8, notices: dict[str, s
     are their labels.  labels adds those of notices of which some block has
     at least the given share of distinct words; a block is twice as long as
     the notice.  score is the largest such share, and 1 where a phrase stands.
+    notices says where each notice stands: first and last word and share of
+    its blocks, which don't overlap but with those of other notices.
     """
     frequency = word_frequencies(documents, sorted({w for text in notices for w in text.split()}))
     wanted = [Notice(text, label, frequency, share) for text, label in notices.items()]
@@ -129,27 +148,33 @@ def scan_licenses(documents: DataFrame, share: float = 0.8, notices: dict[str, s
                         base[r].add(label)
             labels = [set(x) for x in base]
             score = [1.0 if x else 0.0 for x in base]
+            notes: list[list[dict]] = [[] for _ in range(n)]
             if len(prefixes):
                 index = np.minimum(np.searchsorted(prefixes, words.hashes), len(prefixes) - 1)
                 rare = np.flatnonzero(prefixes[index] == words.hashes)
                 for r in np.unique(np.searchsorted(words.first, rare, side="right") - 1).tolist():
                     for notice in wanted:
-                        if found := notice.best_share(words.of(r)):
+                        best, blocks = notice.blocks(words.of(r))
+                        if blocks:
                             labels[r].add(notice.label)
-                            score[r] = max(score[r], found)
+                            score[r] = max(score[r], best)
+                            notes[r] += [{"notice": notice.text, "label": notice.label, "first_word": a, "last_word": b, "share": x} for a, b, x in blocks]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(np.diff(words.first)), pa.array([len(x) for x in places], pa.int64()),
                 pa.array([min(x, default=None) for x in places], pa.int64()),
                 pa.array([max(x, default=None) for x in places], pa.int64()),
                 pa.array([",".join(sorted(x)) for x in base], pa.string()),
-                pa.array([",".join(sorted(x)) for x in labels], pa.string()), pa.array(score, pa.float64())],
-                ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+                pa.array([",".join(sorted(x)) for x in labels], pa.string()), pa.array(score, pa.float64()),
+                pa.array(notes, pa.list_(pa.struct([("notice", pa.string()), ("label", pa.string()), ("first_word", pa.int64()),
+                                                    ("last_word", pa.int64()), ("share", pa.float64())])))],
+                ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "notices"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         rows, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
-              "labels string, score double")
+              "labels string, score double, "
+              "notices array<struct<notice: string, label: string, first_word: long, last_word: long, share: double>>")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(read_table(spark, data_dir, "documents")).drop("notices")

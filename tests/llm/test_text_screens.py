@@ -32,6 +32,13 @@ def test_licenses(spark):
     assert scan_licenses(frame(spark, [])).count() == 0
 
 
+def test_places_of_license_notices(spark):
+    notice = "released under the mit license"
+    text = f"{notice} {notice} " + "x " * 20 + "released under the old mit license"
+    row = scan_licenses(frame(spark, [(1, text)]), notices={notice: "mit"}).first()
+    assert [tuple(x)[1:] for x in row.notices] == [("mit", 0, 4, 1.0), ("mit", 5, 9, 1.0), ("mit", 30, 35, 1.0)]
+
+
 def test_contaminated_documents(spark):
     rng = random.Random(3)
     items = [prose(rng, 40) for _ in range(6)]
