@@ -104,9 +104,9 @@ def test_shared_passages_are_found_where_they_stand(spark):
 def test_texts_with_parts_of_a_passage_do_not_hide_it(spark):
     rng = random.Random(8)
     passage = prose(rng, 60)
-    parts = [passage[i:i + 30] for i in (0, 6, 12, 18, 24, 30)] * 5
+    parts = [passage[i:i + 30] for i in (0, 15, 30)] * 30
     texts = [(i, " ".join(prose(rng, 20) + part + prose(rng, 20))) for i, part in enumerate([passage, passage, *parts])]
-    got = repeated_passages(frame(spark, texts)).collect()
+    got = repeated_passages(frame(spark, texts).coalesce(1)).collect()
     assert [{r.doc_id, r.source_doc_id} for r in got] == [{0, 1}]
     assert (got[0].start_word, got[0].source_start_word, got[0].n_words, got[0].likeness) == (20, 20, 60, 1)
 
