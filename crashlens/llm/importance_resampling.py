@@ -183,10 +183,12 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = 5, least_wo
     h = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((h + 0.5) / 4294967296.0)))
     eligible = (F.col("n_words") >= least_words) & F.col("doc_id").isNotNull()
-    scored = (weigh_documents(documents, target).withColumn("score", F.col("weight") + noise).withColumn("_eligible", eligible)
+    folder = run_dir(documents.sparkSession, "importance-resampling")
+    weighed = materialize(weigh_documents(documents, target), f"{folder}/weights")  # sorting reads its rows twice
+    scored = (weighed.withColumn("score", F.col("weight") + noise).withColumn("_eligible", eligible)
               .repartitionByRange(F.desc("_eligible"), F.desc("score"), F.asc("doc_id")).withColumn("_slice", F.spark_partition_id()))
     # Slices follow each other in rank, so a row's rank is its place in its slice after all rows of the slices before.
-    scored = materialize(scored, run_dir(documents.sparkSession, "scored-documents"))
+    scored = materialize(scored, f"{folder}/slices")
     sizes = scored.groupBy("_slice").agg(F.count_if("_eligible").alias("_n"))
     drawn = (sizes.agg(F.sum("_n")).first()[0] or 0) * percent // 100
     before = F.sum("_n").over(Window.orderBy("_slice")) - F.col("_n")  # one row a slice

@@ -1,8 +1,10 @@
 """Documents whose word shingles overlap: an exact Jaccard self-join.
 
 1. Every set of shingles is cut into more parts, by hash range, than two
-   similar sets can differ in; so two similar sets have a part in common.
-   Sets that share a part form candidate groups.
+   similar sets can differ in; so two similar sets have parts in common.  They
+   have more than one, so each set leaves out a few: those that most sets
+   have.  Unrelated texts that share a common line don't meet then, and
+   similar ones still do.  Sets that share a part form candidate groups.
 2. Within each candidate group, signature trees find the similar pairs and
    compare them in full.  Large groups are cut into blocks, and each pair of
    blocks is its own task.
@@ -14,6 +16,7 @@ Equal sets are one class throughout, so any number of copies costs one row.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,6 +30,13 @@ from crashlens.llm.words import Words, distinct, mix, runs, shingles, split_word
 from crashlens.sinks.storage import materialize, run_dir
 from crashlens.sources.tables import read_table
 
+#: Parts that are known to be common, at most.  It bounds what every task is sent; the result is the same with any number.
+COMMON_PARTS = 50_000
+#: A part is common if so many sets have it.
+COMMON_SETS = 3
+#: Parts that a task counts at once.
+COUNTED_PARTS = 4_000_000
+
 #: Shingles that a task compares at once, at most (a longer text stands alone).
 BLOCK_SHINGLES = 1_500_000
 
@@ -53,22 +63,43 @@ def size_class(size: int, percent: int) -> tuple[int, int, int]:
     return number, largest, largest * 100 // percent + 1
 
 
-def part_keys(members: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each part of the set, as cut for its own size class and for the next."""
+@dataclass
+class CommonParts:
+    """Keys of the commonest parts in order, and how common each is: 0 is the commonest."""
+
+    keys: np.ndarray
+    rank: np.ndarray
+
+    def drop(self, keys: np.ndarray, most: int) -> np.ndarray:
+        """keys without the commonest ones, of which at most so many go."""
+        if most <= 0 or not len(self.keys):
+            return keys
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = np.flatnonzero(self.keys[at] == keys)
+        return np.delete(keys, known[np.argsort(self.rank[at[known]])[:most]])
+
+
+NONE_COMMON = CommonParts(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
+def part_keys(members: np.ndarray, percent: int, common: CommonParts = NONE_COMMON) -> np.ndarray:
+    """A key for each part of the set, as cut for its own size class and for the next, without parts to spare."""
     number, *largest = size_class(len(members), percent)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members ^ np.uint64(0xA5A5A5A5)))])
     keys = []
     for group, most in zip((number, number + 1), largest):
         differ = 2 * most * (100 - percent) // (100 + percent)  # members that two similar sets don't share, at most
-        parts = differ + 1 + differ // 4
+        spare = differ // 4
+        parts = differ + 1 + spare
         edges = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
         at = np.concatenate([[0], np.searchsorted(members, edges), [len(members)]])
         tag = mix(np.arange(parts, dtype=np.uint64) + np.uint64(group << 32))
         own = mix(total[at[1:]] - total[at[:-1]] + tag)
         filled = at[1:] > at[:-1]
-        # Similar sets have parts - differ parts in common.  With fewer empty ones, one of these has members, and
-        # empty parts, which unrelated sets share too, needn't count.
-        keys.append(own[filled] if np.count_nonzero(~filled) < parts - differ else own)
+        # Similar sets have spare + 1 parts in common.  If all sets leave out `spare` of theirs by one order, these still
+        # meet in a part.  Empty parts, which unrelated sets share too, go first, and then the commonest.
+        empty = np.count_nonzero(~filled)
+        keys.append(common.drop(own[filled], spare - empty) if empty <= spare else own)
     return np.concatenate(keys)
 
 
@@ -85,14 +116,42 @@ def set_classes(documents: DataFrame, k: int) -> DataFrame:
         rows, "doc_id long, n_shingles long, class long")
 
 
+def common_parts(documents: DataFrame, k: int, percent: int) -> CommonParts:
+    """The parts that most sets have, as far as they repeat within a task."""
+    def repeated(keys: list[np.ndarray]) -> pa.RecordBatch:
+        key = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]))
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
+        n = np.diff(np.append(first, len(key)))
+        return pa.RecordBatch.from_arrays([pa.array(key[first[n > 1]].view(np.int64)), pa.array(n[n > 1])], ["key", "n"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in runs(batches):
+            for s in {class_of(s): s for s in shingle_sets(batch["text"], k) if len(s)}.values():
+                held.append(part_keys(s, percent))
+                size += len(held[-1])
+            if size > COUNTED_PARTS:
+                yield repeated(held)
+                held, size = [], 0
+        yield repeated(held)
+
+    found = (documents.select("text").mapInArrow(rows, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= COMMON_SETS).orderBy(F.desc("n"), "key").limit(COMMON_PARTS).toArrow())
+    keys = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return CommonParts(keys[order], order)
+
+
 def shared_parts(documents: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links a, b between classes that have a part in common: each to the least class with that part."""
+    """Links a, b that connect all classes with a part in common."""
+    common = documents.sparkSession.sparkContext.broadcast(common_parts(documents, k, percent))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches):
             found = {class_of(s): s for s in shingle_sets(batch["text"], k) if len(s)}
             if not found:
                 continue
-            keys = [part_keys(s, percent) for s in found.values()]
+            keys = [part_keys(s, percent, common.value) for s in found.values()]
             owner = np.repeat(np.fromiter(found, np.int64, len(found)), [len(x) for x in keys])
             key = np.concatenate(keys)
             # Classes that meet here already are linked here: only the least one goes on under the shared key.
@@ -107,8 +166,12 @@ def shared_parts(documents: DataFrame, k: int, percent: int) -> DataFrame:
                 pa.array(np.concatenate([owner[new], pairs[0], pairs[1]]))], ["key", "class"])
 
     parts = documents.select("text").mapInArrow(rows, "key long, class long")
-    return (parts.select(F.col("class").alias("a"), F.min("class").over(Window.partitionBy("key")).alias("b"))
-            .where("a <> b").distinct())
+    links = (parts.select(F.col("class").alias("a"), F.min("class").over(Window.partitionBy("key")).alias("b"))
+             .where("a <> b").distinct())
+    # A class has no more links than parts.  It keeps that to the least class, and the others' classes link to that one.
+    links = links.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    return links.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                        F.col("least").alias("b")).distinct()
 
 
 def links_within(candidates: DataFrame, k: int, percent: int) -> DataFrame:

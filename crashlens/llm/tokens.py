@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from crashlens.llm.words import runs, text_bytes
 
-# Pieces that a worker process remembers; beyond it, it starts anew.
-REMEMBERED = 1_000_000
+# Pieces that a worker process remembers; beyond it, it starts anew.  They stay between tasks, beside whatever runs next.
+REMEMBERED = 200_000
 
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True

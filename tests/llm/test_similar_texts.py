@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
 from crashlens.llm.fingerprints import as_text, containment, likeness, merged, with_fingerprint
-from crashlens.llm.ngram_join import near_duplicate_groups
+from crashlens.llm.ngram_join import near_duplicate_groups, shared_parts
 from crashlens.llm.repeated_passages import chains, repeated_passages
 from crashlens.llm.words import hash_words
 
@@ -57,6 +57,32 @@ def test_groups_equal_brute_force(spark, k, percent):
     assert sorted(map(tuple, got.collect())) == brute_groups(texts, k, percent)
 
 
+def test_unrelated_texts_with_a_common_line_do_not_meet(spark):
+    rng = random.Random(11)
+    line = " ".join(prose(rng, 12))
+    texts = [(i, " ".join([*prose(rng, rng.randrange(40, 90)), line, *prose(rng, rng.randrange(40, 90))])) for i in range(600)]
+    texts += [(600 + i, texts[i][1] + " end") for i in range(5)]
+    met = connected_components(shared_parts(frame(spark, texts).coalesce(2), 5, 80)).groupBy("component").count()
+    assert met.agg(F.max("count")).first()[0] < 10
+    groups = near_duplicate_groups(frame(spark, texts).coalesce(2)).where("doc_id <> component_id").collect()
+    assert sorted((r.doc_id, r.component_id) for r in groups) == [(600 + i, i) for i in range(5)]
+
+
+def test_components_of_hubs_and_chains(spark):
+    rng = random.Random(12)
+    links = [(rng.randrange(3000), rng.choice([1, 2, 3000 + rng.randrange(900)])) for _ in range(3000)]
+    links += [(5000 + i, 5001 + i) for i in range(64)] + [(7, 7), (6000, 6001), (6001, 6000), (6000, 6001)]
+    group = {x: x for link in links for x in link if link[0] != link[1]}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if a != b and group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    assert {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()} == group
+
+
 def test_no_documents(spark):
     none = frame(spark, [])
     assert near_duplicate_groups(none).count() == 0
