@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.temporal import ntz_literal
+from crashlens.functions.text import trim_text
 from crashlens.operators import revisions as rev
+from crashlens.operators.aggregates import totals_by_intersection
 from crashlens.operators.sessions import sessionize
+from crashlens.plans.clean import clean_rows
 from crashlens.plans.revisions import STATE_COLUMNS, base_collisions
 from crashlens.sinks.storage import materialize, run_dir
 from crashlens.sources.tables import table_path
@@ -50,6 +53,22 @@ def stream_dedup_crash_feed(spark: SparkSession, data_dir: str, base: str | None
     )
 
 
+def stream_crashes_with_site_history(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Each live crash with the collisions and casualties that the export has for its intersection.
+
+    The feed keeps its table of first deliveries current, and the history is
+    joined when that is read.  So a corrected first delivery brings its own
+    site's history, whatever batches the feed came in.
+    """
+    base = base or run_dir(spark, "live_history")
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base)
+    history = totals_by_intersection(clean_rows(spark, data_dir)).select(
+        *(F.col(c).alias(f"_{c}") for c in IX), F.col("collisions").alias("past_collisions"), F.col("casualties").alias("past_casualties"))
+    live = pl.first_table(spark, base).select("collision_id", "crash_time", *IX, "injured", "killed")
+    same = [trim_text(c) == F.col(f"_{c}") for c in IX]  # a missing name reads as '', which no site has
+    return live.join(history, same, "left").drop(*(f"_{c}" for c in IX)).na.fill(0, ["past_collisions", "past_casualties"])
+
+
 def _intersection_totals(first: DataFrame) -> DataFrame:
     return first.groupBy(*IX).agg(
         F.count(F.lit(1)).alias("collisions"),

@@ -130,6 +130,19 @@ def collision_snapshot_as_of(spark: SparkSession, data_dir: str,
     return rev.apply_revisions(base_collisions(spark, data_dir), known).select(*STATE_COLUMNS)
 
 
+def collision_changes_between_snapshots(spark: SparkSession, data_dir: str, since: dt.datetime = DEFAULT_AS_OF,
+                                        until: dt.datetime = dt.datetime(2013, 2, 15)) -> DataFrame:
+    """Collisions that the corrections received between two moments added, removed or changed, and in which fields."""
+    fields = [c for c in STATE_COLUMNS if c not in ("collision_id", "last_revision_id")]
+    old, new = (collision_snapshot_as_of(spark, data_dir, at).select("collision_id", F.struct(*fields).alias(name))
+                for at, name in ((since, "old"), (until, "new")))
+    differ = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in fields)))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    change = F.when(both, "changed").when(F.col("old").isNull(), "added").otherwise("removed")
+    return (old.join(new, "collision_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("collision_id", change.alias("change"), F.when(both, differ).alias("fields")))
+
+
 def collision_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of each collision with the span it was in force."""
     revs = rev.distinct_revisions(read_revisions(spark, data_dir))

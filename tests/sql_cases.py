@@ -1,6 +1,8 @@
 """Pairs of (job, SQL statement of the same result) checked against each other."""
 
-from crashlens.plans import breakdowns, clean, duplicates, exports, steps, olap, profiles, reports, revisions, timeline, vehicles
+from crashlens.plans import (
+    breakdowns, clean, duplicates, exports, matching, olap, profiles, reports, revisions, safety, steps, timeline, vehicles,
+)
 
 CASES = {
     "clean_collisions": (clean.clean_collisions, clean.CLEAN_COLLISIONS_SQL),
@@ -63,3 +65,7 @@ for _name in ["drop_header_rows", "parse_collisions", "filter_complete", "projec
 
 for _name in ["factor_trend_by_month", "borough_fatality_rate_by_hour"]:
     CASES[_name] = (getattr(timeline, _name), getattr(timeline, _name.upper() + "_SQL"))
+
+CASES["locate_incomplete_collisions"] = (matching.locate_incomplete_collisions, matching.LOCATE_INCOMPLETE_COLLISIONS_SQL)
+for _name in ["intersection_safety_screening", "road_user_casualties", "vehicle_category_severity_by_hour"]:
+    CASES[_name] = (getattr(safety, _name), getattr(safety, _name.upper() + "_SQL"))
