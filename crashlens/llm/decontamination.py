@@ -2,9 +2,13 @@
 
 An item with k edits still shares most of its character q-grams with the
 document, and those on nearly the same diagonal (place in the document minus
-place in the item).  Tasks count shared q-grams in overlapping bands of
-diagonals, keep the bands that reach what k edits leave over, and align the
-item there.
+place in the item).  So it may leave out almost as many q-grams as it needs,
+those that most items have, and is still met by one of the others: items that
+begin alike don't all meet each text that begins so.  Where one is met, tasks
+count the shared q-grams in overlapping bands of diagonals, keep the bands that
+reach what k edits leave over, and align the item within the band.
+
+Items too short for q-grams are found where their words stand as they are.
 """
 
 from __future__ import annotations
@@ -27,11 +31,14 @@ BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 22
 
 
-def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Texts in lower case without white space and ASCII punctuation, as bytes, and where each begins."""
+def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts in lower case without white space and ASCII punctuation, as bytes; where each begins; whether a word begins."""
     raw, at = text_bytes(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
     keep = ALPHANUMERIC[raw]
-    return raw[keep], np.concatenate([[0], np.cumsum(keep)])[at]
+    first = np.concatenate([[0], np.cumsum(keep)])[at]
+    begins = np.append(np.concatenate([[True], ~keep[:-1]])[keep] if len(raw) else np.zeros(0, bool), True)
+    begins[first] = True
+    return raw[keep], first, begins
 
 
 def grams(raw: np.ndarray) -> np.ndarray:
@@ -45,44 +52,66 @@ def grams(raw: np.ndarray) -> np.ndarray:
     return mix(head * np.uint64(0x9E3779B97F4A7C15) + tail)
 
 
-def edit_distance(item: np.ndarray, text: np.ndarray, most: int) -> int:
+def short_keys(raw: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """The n bytes from each of these places on, n < Q, as one number each; only equal bytes give equal hashes, but for chance."""
+    raw = np.append(raw, np.zeros(Q, np.uint8))
+    total = np.zeros(len(at), np.uint64)
+    for j in range(n):
+        total = mix(total + raw[at + j] + np.uint64(n))
+    return total
+
+
+def edit_distance(item: np.ndarray, text: np.ndarray, lowest: int, width: int, most: int) -> int:
     """Fewest edits that turn the item into some stretch of text; more than most if there is none.
 
-    text is the band's stretch: both of its ends are free.
+    Only `width` diagonals from `lowest` on are looked at, where the item's
+    letter i stands at place i + diagonal of text.  Beyond the text's ends
+    there is nothing to agree with.
     """
-    width = len(text) + 1
-    last = np.zeros(width, dtype=np.int32)
-    step = np.arange(width, dtype=np.int32)
-    for i, c in enumerate(item.tolist(), 1):
-        now = np.empty(width, dtype=np.int32)
-        now[0] = i
-        np.minimum(last[1:] + 1, last[:-1] + (text != c), out=now[1:])
-        last = np.minimum.accumulate(now - step) + step  # insertions
+    beside = np.zeros(len(item) + width, dtype=np.uint8)
+    a, b = max(lowest, 0), min(lowest + len(beside), len(text))
+    if a < b:
+        beside[a - lowest:b - lowest] = text[a:b]
+    last, step = np.zeros(width, dtype=np.int32), np.arange(width, dtype=np.int32)
+    for i, c in enumerate(item.tolist()):
+        now = last + (beside[i:i + width] != c)
+        np.minimum(now[:-1], last[1:] + 1, out=now[:-1])  # the item's letter is missing in the text
+        last = np.minimum.accumulate(now - step) + step  # the text has letters more
         if last.min() > most:
             return most + 1
     return int(last.min())
 
 
 class ItemIndex:
-    """The q-grams of some benchmark items."""
+    """The q-grams by which some benchmark items are met."""
 
     def __init__(self, ids: list[int], texts: list[str], edit_share: float):
-        raw, at = letters(pa.array(texts, pa.large_string()))
+        raw, at, _ = letters(pa.array(texts, pa.large_string()))
         self.ids = ids
         self.items = [raw[a:b] for a, b in zip(at[:-1], at[1:])]
-        self.edits = np.array([int(edit_share * len(x)) for x in self.items])
-        places = np.array([max(0, len(x) - Q + 1) for x in self.items])
+        size = np.array([len(x) for x in self.items], dtype=np.int64)
+        places = np.maximum(0, size - Q + 1)
         # Each edit spoils at most Q of the item's q-grams; where that leaves none over, fewer edits are looked for.
-        self.edits = np.minimum(self.edits, np.maximum(places - 1, 0) // Q)
+        self.edits = np.minimum((edit_share * size).astype(np.int64), np.maximum(places - 1, 0) // Q)
         self.needed = places - Q * self.edits
-        keys = [grams(x) for x in self.items]
-        key = np.concatenate(keys or [np.zeros(0, np.uint64)])
+        self.keys = [grams(x) for x in self.items]
+        known, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.keys]), return_counts=True)
+        # Of places q-grams a match has `needed`, so it has one of any places - needed + 1: the rarest are looked up.
+        rarest = [np.argsort(times[np.searchsorted(known, k)], kind="stable")[:n]
+                  for k, n in zip(self.keys, (places - self.needed + 1).tolist())]
+        place = np.concatenate([np.zeros(0, np.int64), *rarest])
+        key = np.concatenate([np.zeros(0, np.uint64), *(k[r] for k, r in zip(self.keys, rarest))])
         order = np.argsort(key, kind="stable")
-        self.key = key[order]
-        self.item = np.repeat(np.arange(len(keys)), places)[order]
-        self.place = np.concatenate([np.arange(n) for n in places] or [np.zeros(0, int)])[order]
+        self.key, self.place = key[order], place[order]
+        self.item = np.repeat(np.arange(len(self.keys)), [len(r) for r in rarest])[order]
         self.seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.seen[self._slot(self.key)] = True
+        self.short = {}
+        for n in np.unique(size[(size > 0) & (size < Q)]).tolist():
+            own = np.flatnonzero(size == n)
+            key = short_keys(raw, at[own], n)
+            order = np.argsort(key, kind="stable")
+            self.short[n] = key[order], own[order]
 
     @staticmethod
     def _slot(key: np.ndarray) -> np.ndarray:
@@ -90,7 +119,8 @@ class ItemIndex:
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """Row, item and edits of every item that a text contains."""
-        raw, first = letters(texts)
+        raw, first, begins = letters(texts)
+        yield from self._find_short(raw, first, begins)
         key = grams(raw)
         at = np.flatnonzero(self.seen[self._slot(key)])
         low = np.searchsorted(self.key, key[at], side="left")
@@ -101,25 +131,34 @@ class ItemIndex:
         at, row, item = np.repeat(at, times), np.repeat(row, times), self.item[hit]
         if not len(at):
             return
-        diagonal = at - self.place[hit]
-        # Bands of 2k + 1 diagonals, each beginning k + 1 after the last: the item's whole path lies within one.
-        band = self.edits[item] + 1
-        lower = np.floor_divide(diagonal, band)
-        bands = np.concatenate([np.stack([row, item, lower]), np.stack([row, item, lower - 1])], axis=1)
-        seen = np.unique(np.concatenate([bands, np.tile(self.place[hit], 2)[None]]), axis=1)[:3]  # each q-gram of the item once
-        bands, shared = np.unique(seen, axis=1, return_counts=True)
+        # Bands of 2k + 2 diagonals, each beginning k + 1 after the last: the item's whole path lies within one.
+        lower = np.floor_divide(at - self.place[hit], self.edits[item] + 1)
+        bands = np.unique(np.concatenate([np.stack([row, item, lower]), np.stack([row, item, lower - 1])], axis=1), axis=1)
         best: dict[tuple[int, int], int] = {}
-        for r, i, b in bands[:, shared >= self.needed[bands[1]]].T.tolist():
-            k = int(self.edits[i])
+        for r, i, b in bands.T.tolist():
             if best.get((r, i)) == 0:
                 continue
-            begin = b * (k + 1) - k
-            text = raw[max(begin, first[r]):min(begin + len(self.items[i]) + 4 * k + 2, first[r + 1])]
-            edits = edit_distance(self.items[i], text, k)
+            k, own = int(self.edits[i]), self.items[i]
+            lowest, width, text = b * (k + 1) - int(first[r]), 2 * k + 2, raw[first[r]:first[r + 1]]
+            near = key[max(b * (k + 1), first[r]):max(min(b * (k + 1) + width + len(own) - Q, first[r + 1] - Q + 1), 0)]
+            if np.count_nonzero(np.isin(self.keys[i], near)) < self.needed[i]:
+                continue
+            edits = edit_distance(own, text, lowest, width, k)
             if edits <= k:
                 best[r, i] = min(edits, best.get((r, i), edits))
         yield from ((r, i, e) for (r, i), e in best.items())
 
+    def _find_short(self, raw: np.ndarray, first: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        words = np.flatnonzero(begins[:-1])
+        row = np.searchsorted(first, words, side="right") - 1
+        for n, (keys, items) in self.short.items():
+            whole = words + n <= first[row + 1]
+            whole[whole] = begins[words[whole] + n]  # a word ends there too
+            found = short_keys(raw, words[whole], n)
+            low, high = np.searchsorted(keys, found, side="left"), np.searchsorted(keys, found, side="right")
+            pairs = {(r, int(i)) for r, a, b in zip(row[whole][low < high].tolist(), low[low < high], high[low < high]) for i in items[a:b]}
+            yield from ((r, i, 0) for r, i in sorted(pairs))
+
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
     """doc_id, item_id and edits, for every benchmark item that a document contains.
@@ -127,8 +166,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, edit_share: float =
     documents needs doc_id and text, benchmark needs item_id and text; other
     columns are ignored.  White space, ASCII punctuation and case don't
     matter.  Up to edit_share of an item's bytes may be edited.  Items of
-    fewer than Q such bytes name no passage and are left out, as are null and
-    empty texts.  The benchmark is a query set: it is taken in blocks of
+    fewer than Q such bytes count where the same letters stand as whole words.
+    Items without any, null and empty ones are in no document.  The benchmark is a query set: it is taken in blocks of
     bounded size, and each block goes over all documents.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()

@@ -3,7 +3,10 @@
 import random
 import re
 
-from crashlens.llm.decontamination import contaminated
+import numpy as np
+import pyarrow as pa
+
+from crashlens.llm.decontamination import ItemIndex, contaminated, edit_distance
 from crashlens.llm.license_scan import scan_licenses
 from crashlens.llm.personal_data import replace_personal_data
 from crashlens.llm.quality import good_documents, judge_quality
@@ -93,3 +96,39 @@ def test_surrogates_stay_distinct(spark):
     names = [f"Mr X{a}{b}{c}" for a in letters for b in letters for c in letters[:9]]
     got = replace_personal_data(frame(spark, list(enumerate(names))), "key").collect()
     assert len({r.text for r in got}) == len(names)
+
+
+def full_table_distance(item, text):
+    last = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        now = [i]
+        for j, d in enumerate(text, 1):
+            now.append(min(last[j] + 1, now[-1] + 1, last[j - 1] + (c != d)))
+        last = now
+    return min(last)
+
+
+def test_banded_alignment_equals_the_full_table():
+    rng = random.Random(3)
+    for _ in range(300):
+        item = [rng.choice(b"ab12") for _ in range(rng.randrange(5, 40))]
+        text = [x for x in item for x in ([] if rng.random() < 0.07 else [x, 120] if rng.random() < 0.07 else [x])]
+        before = rng.randrange(4)
+        text = [rng.choice(b"ab12") for _ in range(before)] + text[rng.randrange(3):]
+        got = edit_distance(np.array(item, np.uint8), np.array(text, np.uint8), -len(item), len(text) + len(item) + 1, 99)
+        assert got == full_table_distance(item, text)
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "What is 2+2?"), (2, "Rome"), (3, "?!"), (4, None), (5, "Été")], "item_id long, text string")
+    texts = [(1, "So: what is 2 + 2? Five."), (2, "What is 22"), (3, "Romeo and chrome"), (4, "in rome"), (5, "ROME"), (6, None), (7, "l'été."), (8, "")]
+    got = sorted((r.doc_id, r.item_id) for r in contaminated(frame(spark, texts), benchmark).collect())
+    assert got == [(1, 1), (2, 1), (4, 2), (5, 2), (7, 5)]
+
+
+def test_items_that_begin_alike_meet_no_text_that_only_begins_so():
+    opening = "Read the following passage with care and then choose the best answer. "
+    rng = random.Random(4)
+    items = [opening + "".join(rng.choice("abcdefgh ") for _ in range(150)) for _ in range(3000)]
+    index = ItemIndex(list(range(3000)), items, 0.05)
+    assert list(index.find(pa.array([opening * 150, items[7], "x" + items[9][:100] + "y" + items[9][101:]]))) == [(1, 7, 0), (2, 9, 1)]
