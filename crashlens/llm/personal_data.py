@@ -9,6 +9,8 @@ meet each other or real data are drawn anew until all are distinct.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,13 +129,18 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
-    """documents with surrogates in text, and a column n_replaced.
+def replace_personal_data(documents: DataFrame, key: str | None = None, count: str = "n_replaced") -> DataFrame:
+    """documents with surrogates in text, and a column, named by count, with the number of replacements.
 
-    documents needs a text column; its other columns are kept as they are.
+    documents needs a text column; its other columns are kept as they are, but
+    for one that has count's name already, which is replaced.
     Texts without personal data, empty and null ones stay as they are and
-    have n_replaced 0.  key is the secret that surrogates depend on.
+    count 0.  key is the secret that surrogates depend on: whoever knows it can
+    tell which values they stand for.  Without one, a new one is drawn and
+    forgotten, so that a second run gives other surrogates.
     """
+    key = key or secrets.token_hex(32)
+    documents = documents.drop(count)
     folder = run_dir(documents.sparkSession, "personal-data")
     found = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(PATTERN), F.lit(False))
     names = documents.columns
@@ -150,10 +157,10 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     pieces = F.zip_with("between", "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     replaced = private.join(new, "number").select(
         *(F.array_join(pieces, "").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in names),
-        F.size("new").alias("n_replaced"))
-    return documents.where(~found).withColumn("n_replaced", F.lit(0)).union(replaced)
+        F.size("new").alias(count))
+    return documents.where(~found).withColumn(count, F.lit(0)).union(replaced)
 
 
-def private_documents(spark: SparkSession, data_dir: str, key: str = "crashlens") -> DataFrame:
+def private_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """All documents with personal data and secrets replaced."""
     return replace_personal_data(read_table(spark, data_dir, "documents"), key).select("doc_id", "text", "n_replaced")

@@ -151,7 +151,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame, host: str = "source",
     documents needs doc_id, text and the columns named by host and path; all
     its columns are kept.  labels needs doc_id, quality and toxic.  Null and
     empty texts have no words, and null hosts and paths are sites of their own.
+    Columns of documents named like the three new ones are replaced.
     """
+    documents = documents.drop("evidence", "site_shift", "probability")
     spark = documents.sparkSession
     weights = fit_on_labels(documents, labels)
     own = with_evidence(documents.select(F.col(host).alias("host"), F.col(path).alias("path"), "text"), weights).drop("text")
@@ -166,8 +168,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame, host: str = "source",
 
 def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of documents that are more likely good than threshold, with their columns."""
-    names = documents.columns
-    return judge_quality(documents, labels).where(F.col("probability") >= threshold).select(names)
+    aside = {name: f"_own_{name}" for name in ("evidence", "site_shift", "probability") if name in documents.columns}
+    good = judge_quality(documents.withColumnsRenamed(aside), labels).where(F.col("probability") >= threshold)
+    return good.select(*(F.col(aside.get(name, name)).alias(name) for name in documents.columns))
 
 
 def accepted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
