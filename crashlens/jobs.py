@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import (
-    breakdowns, clean, duplicates, exports, hotspots, live, models, olap, profiles, reports, revisions,
-    sketches, steps, street_graph, timeline, vehicles,
+    breakdowns, clean, duplicates, exports, hotspots, live, matching, models, olap, profiles, reports, revisions,
+    safety, sketches, steps, street_graph, timeline, vehicles, warehouse,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [clean, reports, breakdowns, vehicles, timeline, olap, profiles, revisions, duplicates,
-            exports, sketches, hotspots, street_graph, models, live, steps]
+            exports, sketches, hotspots, street_graph, models, live, steps, matching, safety, warehouse]
 
 
 def _public_jobs() -> dict[str, Job]:

@@ -21,7 +21,7 @@ from crashlens.sources.tables import read_collision_rows
 
 # A decimal number with optional spaces around it, as found inside a location.
 _NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-LOCATION_NUMBERS = rf"^\( *({_NUM}) *, *({_NUM}) *\)$"
+LOCATION_NUMBERS = rf"^\( *({_NUM}) *, *({_NUM}) *\)\z"
 
 
 def _unreadable(column: str, value) -> F.Column:
