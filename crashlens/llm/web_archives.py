@@ -6,6 +6,11 @@ page that quotes that line.  So each task only proposes records, each with the
 place where its successor must begin.  Following these places from the start
 of the file, the true records are those that are reached.  Tasks follow them
 within their split; pointer jumping over the splits' few exits does the rest.
+
+Spark may cut the same file into other splits at a later scan, for instance
+after executors were lost.  So everything about splits comes from one scan.
+Records that span several texts are put together in a second one, which knows
+texts by their digests alone.
 """
 
 from __future__ import annotations
@@ -114,7 +119,8 @@ def _check(page_ids: list, intact: list) -> None:
 def _texts(spark: SparkSession, path: str) -> DataFrame:
     """What stands between opening lines, in the file's order within each split."""
     return spark.read.option("lineSep", MAGIC).text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
+        "value", F.sha2("value", 256).alias("digest"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"))
 
 
 def _proposals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +131,11 @@ def _proposals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leads = {}
         for row in reversed(found):  # where the chain from this record leaves the split
             row["leaves"] = leads[row["at"]] = leads.get(row["next"], row["next"])
-        return pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=PROPOSAL_NAMES).convert_dtypes(), PROPOSAL_KINDS,
+        return pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=TEXT_KINDS.names).convert_dtypes(), TEXT_KINDS,
                                           preserve_index=False)
 
     for batch in batches:
-        for text, file, split in zip(*(batch[c].to_pylist() for c in ("value", "file", "split"))):
+        for text, digest, file, split in zip(*(batch[c].to_pylist() for c in ("value", "digest", "file", "split"))):
             if (file, split) != own:
                 if found:
                     yield done()
@@ -137,7 +143,7 @@ def _proposals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.encode()
             length, fields = parse_record(text)
             found.append({"file": file, "split": split, "at": at, "next": at + length + len(MAGIC) if length >= 0 else None,
-                          "whole": fields is not None, **(fields or {})})
+                          "whole": fields is not None, "digest": digest, "size": len(text) + len(MAGIC), **(fields or {})})
             at += len(text) + len(MAGIC)
     if found:
         yield done()
@@ -145,8 +151,8 @@ def _proposals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 _KINDS = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
 PROPOSALS = f"file string, split long, at long, next long, leaves long, whole boolean, intact boolean, {FIELDS}"
-PROPOSAL_NAMES = [x.split()[0] for x in PROPOSALS.split(", ")]
-PROPOSAL_KINDS = pa.schema([(x.split()[0], _KINDS[x.split()[1]]) for x in PROPOSALS.split(", ")])
+TEXTS = f"{PROPOSALS}, digest string, size long"
+TEXT_KINDS = pa.schema([(x.split()[0], _KINDS[x.split()[1]]) for x in TEXTS.split(", ")])
 
 
 def _entries(proposals: DataFrame, folder: str) -> DataFrame:
@@ -195,33 +201,32 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Raises if a response's payload doesn't match its digest.
     """
     folder = run_dir(spark, "archive-index")
-    texts = _texts(spark, path)
+    texts = materialize(_texts(spark, path).mapInArrow(_proposals, TEXTS), f"{folder}/texts")
     # Texts follow one another without gaps, so a split's first begins where those of earlier splits end.
-    sizes = texts.groupBy("file", "split").agg(F.sum(F.octet_length("value") + len(MAGIC)).alias("size"))
+    sizes = texts.groupBy("file", "split").agg(F.sum("size").alias("size"))
     before = materialize(sizes.select("file", "split", (
         F.sum("size").over(Window.partitionBy("file").orderBy("split")) - F.col("size")).alias("before")), f"{folder}/splits")
-    moved = {c: F.col(c) + F.col("before") for c in ("at", "next", "leaves")}
-    proposals = materialize(texts.mapInArrow(_proposals, PROPOSALS).join(before, ["file", "split"]).withColumns(moved)
-                            .drop("before").where("next is not null"), f"{folder}/proposals")
+    placed = texts.join(before, ["file", "split"]).withColumns({c: F.col(c) + F.col("before") for c in ("at", "next", "leaves")})
+    proposals = placed.where("next is not null").drop("before", "digest", "size")
     records = materialize(proposals.join(_entries(proposals, folder), ["file", "split"])
                           .groupBy("file", "split").applyInPandas(_walk, PROPOSALS), f"{folder}/records")
     names = [x.split()[0] for x in FIELDS.split(", ")]
-    return records.where("whole").select(names).union(_joined(texts, before, records.where("not whole")).select(names))
+    whole, parted = records.where("whole").select(names), records.where("not whole")
+    if parted.isEmpty():
+        return whole
+    pieces = materialize(_pieces(placed, parted), f"{folder}/pieces")
+    return whole.union(_joined(_texts(spark, path), pieces).select(names))
 
 
-def _joined(texts: DataFrame, before: DataFrame, records: DataFrame, stretch: int = 1 << 20) -> DataFrame:
-    """Records whose payload has opening lines in it, put together from their texts."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, at = None, 0
-        for batch in batches:
-            found = []
-            for text, file, split in zip(*(batch[c].to_pylist() for c in ("value", "file", "split"))):
-                if (file, split) != own:
-                    own, at = (file, split), 0
-                found.append(at)
-                at += len(text.encode()) + len(MAGIC)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], ["value", "file", "split", "place"])
+def _pieces(texts: DataFrame, records: DataFrame, stretch: int = 1 << 20) -> DataFrame:
+    """file, at, place, digest: the texts, by place and digest, that make up each record."""
+    spans = records.select("file", "at", "next", F.explode(F.expr(f"sequence(at div {stretch}, next div {stretch})")).alias("stretch"))
+    places = texts.select("file", F.col("at").alias("place"), "digest", F.expr(f"at div {stretch}").alias("stretch"))
+    return places.join(spans, ["file", "stretch"]).where("place >= at and place < next").select("file", "at", "place", "digest")
 
+
+def _joined(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Records whose payload has opening lines in it, put together from their texts."""
     def parse(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in rows:
             found = [parse_record(MAGIC.join(x["value"] for x in sorted(parts, key=lambda x: x["place"])).encode())[1]
@@ -230,11 +235,9 @@ def _joined(texts: DataFrame, before: DataFrame, records: DataFrame, stretch: in
             _check([x["page_id"] for x in found], [x["intact"] for x in found])
             yield pd.DataFrame(found, columns=[x.split()[0] for x in FIELDS.split(", ")]).astype({"refers_to": "Int64", "page_id": "Int64"})
 
-    spans = records.select("file", "at", "next", F.explode(F.expr(f"sequence(at div {stretch}, next div {stretch})")).alias("stretch"))
-    placed = (texts.mapInArrow(places, "value string, file string, split long, place long").join(before, ["file", "split"])
-              .withColumn("place", F.col("place") + F.col("before")).withColumn("stretch", F.expr(f"place div {stretch}")))
-    parts = (placed.join(spans, ["file", "stretch"]).where("place >= at and place < next")
-             .groupBy("file", "at").agg(F.collect_list(F.struct("place", "value")).alias("parts")))
+    values = (texts.join(pieces.select("digest").distinct(), "digest", "left_semi")
+              .groupBy("digest").agg(F.min("value").alias("value")))
+    parts = pieces.join(values, "digest").groupBy("file", "at").agg(F.collect_list(F.struct("place", "value")).alias("parts"))
     return parts.select("parts").mapInPandas(parse, FIELDS)
 
 

@@ -85,7 +85,9 @@ def test_web_archives(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # so that records cross splits
     try:
         write_archives(rows.coalesce(2), str(tmp_path / "warc"))
-        got = Counter(map(tuple, read_archives(spark, str(tmp_path / "warc")).collect()))
+        read = read_archives(spark, str(tmp_path / "warc"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")  # later scans cut the files elsewhere
+        got = Counter(map(tuple, read.collect()))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     first = {}
