@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.components import connected_components
 from crashlens.llm.fingerprints import as_text, containment, likeness, merged, with_fingerprint
 from crashlens.llm.ngram_join import near_duplicate_groups, shared_parts
-from crashlens.llm.repeated_passages import chains, repeated_passages
+from crashlens.llm.repeated_passages import GAP_COST, MAX_GAP, SEED_WORDS, chains, repeated_passages
 from crashlens.llm.words import hash_words
 
 SCHEMA = "doc_id long, text string, class string, seed int"  # two columns named like the jobs' own
@@ -137,6 +137,24 @@ def test_texts_with_parts_of_a_passage_do_not_hide_it(spark):
     assert (got[0].start_word, got[0].source_start_word, got[0].n_words, got[0].likeness) == (20, 20, 60, 1)
 
 
+def test_edited_passages_are_found_beside_parts_of_them(spark):
+    rng, texts = random.Random(21), []
+    for _ in range(40):
+        passage = prose(rng, 80)
+        for _ in range(2):
+            copy = list(passage)
+            for _ in range(2):
+                copy[rng.randrange(80)] = "edit%d" % rng.randrange(99)
+            texts.append(copy)
+        for _ in range(15):
+            begin = rng.randrange(56)
+            texts.append(passage[begin:begin + 24])
+    rows = frame(spark, [(i, " ".join(prose(rng, 20) + t + prose(rng, 20))) for i, t in enumerate(texts)])
+    met = {frozenset((r.doc_id, r.source_doc_id)) for r in repeated_passages(rows.repartition(5)).collect()}
+    assert all(max(pair) - min(pair) == 1 and min(pair) % 17 == 0 for pair in met)
+    assert len(met) >= 36
+
+
 def test_lines_said_over_and_over(spark):
     rng = random.Random(9)
     texts = [(0, prose(rng, 20) + "x y z".split() * 20 + prose(rng, 20)), (1, prose(rng, 7) + "y z x".split() * 30 + prose(rng, 30)),
@@ -155,5 +173,24 @@ def test_a_long_chain_hides_no_later_one():
     assert chains(long + later) == [long, later]
 
 
+def best_chain(matches):
+    """The greatest score of a chain, each match held against all before it."""
+    score = {}
+    for x, y in sorted(set(matches)):
+        score[x, y] = SEED_WORDS + max([0.0, *(
+            s - GAP_COST * (x - u + y - v) for (u, v), s in score.items()
+            if 0 < x - u <= MAX_GAP + SEED_WORDS and 0 < y - v <= MAX_GAP + SEED_WORDS)])
+    return max(score.values())
+
+
+def test_best_chain_equals_brute_force():
+    rng = random.Random(22)
+    for _ in range(200):
+        width = rng.choice([10, 60, 300])
+        matches = [(rng.randrange(width), rng.randrange(width)) for _ in range(rng.randrange(2, 90))]
+        best = max((len(c) * SEED_WORDS - GAP_COST * (c[-1][0] - c[0][0] + c[-1][1] - c[0][1]) for c in chains(matches)), default=SEED_WORDS)
+        assert abs(best - best_chain(matches)) < 1e-6
+
+
 def test_words_hash_the_same_everywhere():
     assert hash_words(["a", "b", "a"])[0] == hash_words(["a"])[0] != hash_words(["b"])[0]
