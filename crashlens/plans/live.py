@@ -69,11 +69,16 @@ def stream_crashes_with_site_history(spark: SparkSession, data_dir: str, base: s
     return live.join(history, same, "left").drop(*(f"_{c}" for c in IX)).na.fill(0, ["past_collisions", "past_casualties"])
 
 
+def _total(value: F.Column) -> F.Column:
+    """Sum over first deliveries, less those that an earlier one has replaced."""
+    return F.sum(value.cast("long") * F.col("sign"))
+
+
 def _intersection_totals(first: DataFrame) -> DataFrame:
     return first.groupBy(*IX).agg(
-        F.count(F.lit(1)).alias("collisions"),
-        F.sum(F.col("injured").cast("long")).alias("injured"),
-        F.sum(F.col("killed").cast("long")).alias("killed"),
+        F.sum("sign").alias("collisions"),
+        _total(F.col("injured")).alias("injured"),
+        _total(F.col("killed")).alias("killed"),
     )
 
 
@@ -81,14 +86,14 @@ def stream_intersection_running_totals(spark: SparkSession, data_dir: str, base:
     """Collisions, injured and killed per intersection, kept current."""
     base = base or run_dir(spark, "live_totals")
     pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"intersection_totals": _intersection_totals})
-    return pl.read_rollup(spark, base, "intersection_totals", IX)
+    return pl.read_rollup(spark, base, "intersection_totals", IX).where("collisions > 0")
 
 
 def _hourly(first: DataFrame) -> DataFrame:
     return first.groupBy(F.window("crash_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("collisions"),
-        F.sum(F.col("injured").cast("long")).alias("injured"),
-        F.sum(F.col("killed").cast("long")).alias("killed"),
+        F.sum("sign").alias("collisions"),
+        _total(F.col("injured")).alias("injured"),
+        _total(F.col("killed")).alias("killed"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
              "collisions", "injured", "killed")
 
@@ -97,7 +102,7 @@ def stream_hourly_totals_complete(spark: SparkSession, data_dir: str, base: str
     """Hourly event-time totals with no lateness limit: late crashes still count."""
     base = base or run_dir(spark, "live_hourly")
     pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"hourly": _hourly})
-    return pl.read_rollup(spark, base, "hourly", ["window_start"])
+    return pl.read_rollup(spark, base, "hourly", ["window_start"]).where("collisions > 0")
 
 
 def stream_hourly_window_watermark(spark: SparkSession, data_dir: str, base: str | None = None,
@@ -109,7 +114,7 @@ def stream_hourly_window_watermark(spark: SparkSession, data_dir: str, base: str
     # The watermark needs an instant: crash_time is read as UTC wall-clock,
     # so whole-hour windows on the instant are whole hours of crash_time in
     # any session time zone, and the bounds are turned back the same way.
-    first = pl.first_stream(spark, base).withColumn(
+    first = pl.first_stream(spark, base).where("kind = 'first'").withColumn(
         "event_at", F.timestamp_seconds(F.unix_timestamp("crash_time"))
     ).withWatermark("event_at", lateness)
     epoch = ntz_literal(dt.datetime(1970, 1, 1))
@@ -149,8 +154,8 @@ def stream_late_arrival_report(spark: SparkSession, data_dir: str, base: str | N
 
 def _borough_daily(first: DataFrame) -> DataFrame:
     return first.groupBy("borough", F.to_date("crash_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("collisions"),
-        F.sum(F.col("injured").cast("long") + F.col("killed").cast("long")).alias("casualties"),
+        F.sum("sign").alias("collisions"),
+        _total(F.col("injured") + F.col("killed")).alias("casualties"),
     )
 
 
@@ -158,7 +163,7 @@ def stream_borough_daily_totals(spark: SparkSession, data_dir: str, base: str |
     """Daily event-time collisions and casualties per borough."""
     base = base or run_dir(spark, "live_borough_daily")
     pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"borough_daily": _borough_daily})
-    return pl.read_rollup(spark, base, "borough_daily", ["borough", "day"])
+    return pl.read_rollup(spark, base, "borough_daily", ["borough", "day"]).where("collisions > 0")
 
 
 def _intersection_mentions(first: DataFrame) -> DataFrame:
@@ -169,12 +174,12 @@ def _intersection_mentions(first: DataFrame) -> DataFrame:
     entries = F.array(F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("factor")))
     factor_entries = F.transform(F.coalesce(F.col("factors"), F.array().cast("array<string>")),
                                  lambda f: F.struct(F.lit(False).alias("is_total"), f.alias("factor")))
-    exploded = named.select(*IX, "injured", "killed",
+    exploded = named.select(*IX, "injured", "killed", "sign",
                             F.explode(F.concat(entries, factor_entries)).alias("e"))
     return exploded.groupBy(*IX, F.col("e.is_total").alias("is_total"), F.col("e.factor").alias("factor")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("e.is_total"), F.col("injured").cast("long") + F.col("killed").cast("long"))
-              .otherwise(F.lit(0))).alias("casualties"),
+        F.sum("sign").alias("n"),
+        _total(F.when(F.col("e.is_total"), F.col("injured").cast("long") + F.col("killed").cast("long"))
+               .otherwise(F.lit(0))).alias("casualties"),
     )
 
 
@@ -187,7 +192,7 @@ def stream_top_intersections_by_casualties(spark: SparkSession, data_dir: str, b
     """
     base = base or run_dir(spark, "live_top")
     pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"mentions": _intersection_mentions})
-    state = pl.read_rollup(spark, base, "mentions", [*IX, "is_total", "factor"])
+    state = pl.read_rollup(spark, base, "mentions", [*IX, "is_total", "factor"]).where("n > 0")
     totals = state.where(F.col("is_total")).select(*IX, "casualties")
     w = Window.partitionBy(*IX).orderBy(F.desc("n"), F.asc("factor"))
     top = state.where(~F.col("is_total")).withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)

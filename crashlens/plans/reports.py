@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions.temporal import date_part, hour_of, weekday_name
 from crashlens.operators.aggregates import totals_by_vehicle_type, with_gap
 from crashlens.operators.calendar import DEFAULT_END, DEFAULT_START, join_default_calendar, with_calendar_weekday
-from crashlens.operators.ranking import dimension_summary, factor_list, top_n
+from crashlens.operators.ranking import dimension_summary, factor_list, rank_within, top_n
 from crashlens.plans.clean import CLEAN_COLLISIONS_SQL, TIMED_SQL, clean_rows
 from crashlens.schema import FACTOR_LIST_TYPE, INTERSECTION, WEEKDAY_HOUR
 from crashlens.sinks.storage import materialize, run_dir
@@ -105,6 +106,28 @@ def top_weekday_hours_by_gap(spark: SparkSession, data_dir: str, start: dt.date
     return _weekday_hour_report(spark, data_dir, "gap", start, end)
 
 
+def weekday_hour_reports_by_month(spark: SparkSession, data_dir: str, start: dt.date = dt.date.min,
+        end: dt.date = dt.date.max) -> DataFrame:
+    """The four weekday-and-hour reports for each month from start to end, so that months can be compared.
+
+    Dates count if they are written like the calendar's, with leading zeros.
+    They are read as days instead of being joined to a calendar, which may
+    span thousands of years.  One summary serves all four reports.
+    """
+    rows = clean_rows(spark, data_dir)
+    text = F.concat_ws("-", *(date_part("date", i) for i in (2, 0, 1)))
+    rows = rows.withColumns({"_day": F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date")), "hour": hour_of("time")})
+    rows = rows.where(F.col("_day").between(F.lit(start.isoformat()).cast("date"), F.lit(end.isoformat()).cast("date")) & F.col("hour").isNotNull()).withColumns(
+        {"month": F.trunc("_day", "month"), "weekday": weekday_name(F.col("_day"))})
+    summary = dimension_summary(rows, ["month", *WEEKDAY_HOUR], TOP_FACTORS)
+    reports = F.explode(F.array(*(F.struct(
+        F.lit(f"top_weekday_hours_by_{m}").alias("report"), F.lit(REPORT_SIZE[m]).alias("size"), F.col(m).alias("metric")) for m in METRICS)))
+    each = summary.select("month", *WEEKDAY_HOUR, "top_factors", reports.alias("r")).select("*", "r.*")
+    ranked = rank_within(each, ["month", "report"], [F.desc("metric"), *map(F.asc, WEEKDAY_HOUR)], max(REPORT_SIZE.values()))
+    return ranked.where("rank <= size").select(
+        "month", "report", F.col("rank").cast("long").alias("rank"), *WEEKDAY_HOUR, "metric", "top_factors")
+
+
 def top_vehicle_types_by_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 vehicle types involved in most injured + killed, both slots counted."""
     return _vehicle_report(spark, data_dir, "casualties")

@@ -6,7 +6,9 @@ Layers, each a streaming query with its own checkpoint:
   file sinks (exactly-once through the sinks' commit logs);
 * first deliveries: valid crashes -> one "first" row per collision (the
   least feed_offset) plus "more" rows counting redeliveries, from a keyed
-  state per collision (applyInPandasWithState); append-only, file sink;
+  state per collision (applyInPandasWithState); append-only, file sink.  If
+  an earlier delivery turns up later, it follows with a row that withdraws
+  the one it replaces, so sums over the rows stay right;
 * rollups: streaming aggregations over first deliveries in update mode,
   written by foreachBatch into an upsert log (one folder per batch id, so a
   replayed batch overwrites its own output); a rollup reads as the latest
@@ -19,6 +21,7 @@ checkpoint without loss or duplication.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -82,12 +85,13 @@ def crashes_stream(spark: SparkSession, base: str) -> DataFrame:
 def run_first_deliveries(spark: SparkSession, base: str) -> None:
     """One 'first' row per collision and 'more' rows for its redeliveries.
 
-    The state per collision_id is its least offset so far.  If a later batch
-    brings a lesser one, that delivery follows as an 'earlier' row, so the
-    order in which files arrive doesn't matter.  Times pass through Python as
-    text, which holds any date.
+    The state per collision_id is the delivery with the least offset so far.
+    If a later batch brings a lesser one, that follows as an 'earlier' row and
+    the old one as 'withdrawn', so the order in which files arrive doesn't
+    matter.  Times pass through Python as text, which holds any date.
     """
     out_cols = [c.split(" ")[0] for c in FIRST_SCHEMA.split(", ")]
+    crash_cols = [c for c in out_cols if c not in ("kind", "extra")]
     times = ["received_at", "crash_time"]
 
     def first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -98,24 +102,31 @@ def run_first_deliveries(spark: SparkSession, base: str) -> None:
             if least is None or best["feed_offset"].iloc[0] < least["feed_offset"].iloc[0]:
                 least = best.copy()
         offset = int(least["feed_offset"].iloc[0])
-        known = state.get[0] if state.exists else None
+        known, row = state.get if state.exists else (None, None)
         least["kind"] = "first" if known is None else "earlier" if offset < known else "more"
         least["extra"] = seen - (known is None)
         if known is None or offset < known:
-            state.update((offset,))
+            state.update((offset, json.dumps({c: least[c].iloc[0] for c in crash_cols}, default=lambda value: value.tolist())))
         yield least[out_cols]
+        if known is not None and offset < known:
+            yield pd.DataFrame([json.loads(row) | {"kind": "withdrawn", "extra": 0}])[out_cols]
 
     crashes = crashes_stream(spark, base).withColumns({c: F.col(c).cast("string") for c in times})
     firsts = crashes.groupBy("collision_id").applyInPandasWithState(
-        first_delivery, FIRST_SCHEMA.replace("timestamp_ntz", "string"), "first_offset long", "append", GroupStateTimeout.NoTimeout
+        first_delivery, FIRST_SCHEMA.replace("timestamp_ntz", "string"), "first_offset long, row string", "append", GroupStateTimeout.NoTimeout
     ).withColumns({c: F.col(c).cast("timestamp_ntz") for c in times})
     run_query(firsts.writeStream.format("parquet").option("path", f"{base}/first"), f"{base}/_checkpoints/first")
 
 
 def first_stream(spark: SparkSession, base: str) -> DataFrame:
-    """First deliveries (one per collision) as a stream."""
+    """First deliveries as a stream, with their kind and a sign.
+
+    Withdrawn ones come again with sign -1, so a total is the sum of signs,
+    or of values times signs, and has each collision's first delivery once.
+    """
     s = spark.readStream.schema(FIRST_SCHEMA).parquet(f"{base}/first")
-    return s.where(F.col("kind") == "first").select(*CRASH_COLUMNS)
+    sign = F.when(F.col("kind") == "withdrawn", -1).otherwise(1)
+    return s.where(F.col("kind") != "more").select(*CRASH_COLUMNS, "kind", sign.cast("long").alias("sign"))
 
 
 def first_table(spark: SparkSession, base: str) -> DataFrame:
@@ -123,7 +134,7 @@ def first_table(spark: SparkSession, base: str) -> DataFrame:
     number of redeliveries."""
     s = spark.read.schema(FIRST_SCHEMA).parquet(f"{base}/first")
     columns = [c for c in CRASH_COLUMNS if c != "collision_id"]
-    first = F.min(F.when(F.col("kind") != "more", F.struct(*columns)))  # feed_offset comes first
+    first = F.min(F.when(F.col("kind").isin("first", "earlier"), F.struct(*columns)))  # feed_offset comes first
     return (s.groupBy("collision_id").agg(first.alias("first"), F.sum("extra").alias("redeliveries"))
             .select("collision_id", "first.*", "redeliveries"))
 

@@ -297,3 +297,20 @@ def test_a_feed_of_several_files_in_any_order(spark):
     rows = {r.collision_id: (r.feed_offset, r.injured, r.redeliveries, r.crash_time.year) for r in got.collect()}
     assert rows == {1: (1, 3, 2, 2013), 2: (11, 0, 1, 2999)}
     assert live.stream_ingest_crash_feed(spark, folder).count() == 5
+
+
+def test_totals_take_up_an_earlier_delivery_that_arrives_later(spark):
+    """Both deliveries of a crash are made up; the earlier one names another street, hour and factor."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    table = f"{folder}/crash_feed.parquet"
+    parts = [[(10, _payload(injured=1)), (11, _payload(collision_id=2, injured=1))],
+             [(4, _payload(injured=5, on_street="OTHER", crash_time="2013-02-03T07:10:00", factors=["Glare"]))]]
+    jobs = [live.stream_intersection_running_totals, live.stream_hourly_totals_complete, live.stream_borough_daily_totals,
+            live.stream_top_intersections_by_casualties]
+    bases = [tempfile.mkdtemp(prefix="live-") for _ in jobs]
+    for part in parts:
+        _messages(spark, part).coalesce(1).write.mode("append").parquet(table)
+        later = [job(spark, folder, base) for job, base in zip(jobs, bases)]
+    for job, got in zip(jobs, later):
+        assert sorted(map(str, got.collect())) == sorted(map(str, job(spark, folder).collect()))
+    assert sorted(r.injured for r in later[0].collect()) == [1, 5]
