@@ -24,7 +24,7 @@ CRASH_COLUMNS = ["feed_offset", "received_at", "collision_id", "crash_time", "bo
 REJECT_COLUMNS = ["feed_offset", "received_at", "source_unit", "payload", "reason"]
 
 END_OF_PAYLOAD = "end of payload"
-_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _field(v: Column, name: str, type_: str) -> Column:
@@ -39,7 +39,7 @@ def crash_time_of(text: Column) -> Column:
     """'yyyy-MM-ddTHH:mm:ss' or with a space for T, as TIMESTAMP_NTZ; NULL
     unless it names a real time.  Built from its parts, so the session time
     zone plays no part."""
-    part = [F.regexp_extract(text, _TIME_TEXT, i).try_cast("int") for i in range(1, 7)]
+    part = [F.substring(text, at, n).try_cast("int") for at, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     ts = F.try_make_timestamp_ntz(years=part[0], months=part[1], days=part[2],
                                   hours=part[3], mins=part[4], secs=part[5])
     return F.when(text.rlike(_TIME_TEXT), ts)
@@ -50,9 +50,13 @@ def validated(feed: DataFrame) -> DataFrame:
     (reason), NULL when the message is valid."""
     # The parser ignores what follows a value.  Within a list that ends with
     # a known text, the payload is the only other element or isn't JSON.
+    # Checks and fields refer to the value many times.  As an exploded column
+    # it's worked out once a row, not again wherever it is named.
     listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END_OF_PAYLOAD}"]')))
-    alone = F.coalesce(F.try_variant_get(listed, "$[1]", "string") == END_OF_PAYLOAD, F.lit(False))
-    v = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    feed = feed.withColumn("_listed", F.explode(F.array(listed)))
+    alone = F.coalesce(F.try_variant_get("_listed", "$[1]", "string") == END_OF_PAYLOAD, F.lit(False))
+    feed = feed.withColumn("_value", F.explode(F.array(F.when(alone, F.try_variant_get("_listed", "$[0]", "variant")))))
+    v = F.col("_value")
     obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     # An absent field makes its check NULL, which must count as failed.
     cid_ok = F.coalesce(_json_type(v, "collision_id") == "BIGINT", F.lit(False))

@@ -5,10 +5,11 @@ Layers, each a streaming query with its own checkpoint:
 * ingest: feed messages -> typed valid crashes and rejects, two Parquet
   file sinks (exactly-once through the sinks' commit logs);
 * first deliveries: valid crashes -> one "first" row per collision (the
-  least feed_offset) plus "more" rows counting redeliveries, from a keyed
-  state per collision (applyInPandasWithState); append-only, file sink.  If
-  an earlier delivery turns up later, it follows with a row that withdraws
-  the one it replaces, so sums over the rows stay right;
+  least feed_offset) plus "more" rows counting redeliveries; each batch is
+  folded by one aggregate, held against the rows before it, and written to
+  a folder per batch id.  If an earlier delivery turns up later, it follows
+  with a row that withdraws the one it replaces, so sums over the rows stay
+  right;
 * rollups: streaming aggregations over first deliveries in update mode,
   written by foreachBatch into an upsert log (one folder per batch id, so a
   replayed batch overwrites its own output); a rollup reads as the latest
@@ -21,14 +22,11 @@ checkpoint without loss or duplication.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crashlens.streaming.feed import CRASH_COLUMNS, FEED_SCHEMA, rejected, valid_crashes, validated
 
@@ -85,37 +83,34 @@ def crashes_stream(spark: SparkSession, base: str) -> DataFrame:
 def run_first_deliveries(spark: SparkSession, base: str) -> None:
     """One 'first' row per collision and 'more' rows for its redeliveries.
 
-    The state per collision_id is the delivery with the least offset so far.
-    If a later batch brings a lesser one, that follows as an 'earlier' row and
-    the old one as 'withdrawn', so the order in which files arrive doesn't
-    matter.  Times pass through Python as text, which holds any date.
+    A batch is folded to its least feed_offset per collision and held against
+    the rows written before it.  If it brings a lesser one than they have, that
+    follows as an 'earlier' row and the old one as 'withdrawn', so the order in
+    which files arrive doesn't matter.  A batch writes a folder of its own,
+    which a replay overwrites before any rollup reads on.
     """
-    out_cols = [c.split(" ")[0] for c in FIRST_SCHEMA.split(", ")]
-    crash_cols = [c for c in out_cols if c not in ("kind", "extra")]
-    times = ["received_at", "crash_time"]
-
-    def first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        least, seen = None, 0
-        for rows in batches:  # of a collision delivered very often, only one row is held
-            seen += len(rows)
-            best = rows.loc[[rows["feed_offset"].idxmin()]]
-            if least is None or best["feed_offset"].iloc[0] < least["feed_offset"].iloc[0]:
-                least = best.copy()
-        offset = int(least["feed_offset"].iloc[0])
-        known, row = state.get if state.exists else (None, None)
-        least["kind"] = "first" if known is None else "earlier" if offset < known else "more"
-        least["extra"] = seen - (known is None)
-        if known is None or offset < known:
-            state.update((offset, json.dumps({c: least[c].iloc[0] for c in crash_cols}, default=lambda value: value.tolist())))
-        yield least[out_cols]
-        if known is not None and offset < known:
-            yield pd.DataFrame([json.loads(row) | {"kind": "withdrawn", "extra": 0}])[out_cols]
-
-    crashes = crashes_stream(spark, base).withColumns({c: F.col(c).cast("string") for c in times})
-    firsts = crashes.groupBy("collision_id").applyInPandasWithState(
-        first_delivery, FIRST_SCHEMA.replace("timestamp_ntz", "string"), "first_offset long, row string", "append", GroupStateTimeout.NoTimeout
-    ).withColumns({c: F.col(c).cast("timestamp_ntz") for c in times})
-    run_query(firsts.writeStream.format("parquet").option("path", f"{base}/first"), f"{base}/_checkpoints/first")
+    path = f"{base}/first"
+    none = spark.range(0).select(F.from_json(F.lit("{}"), FIRST_SCHEMA).alias("row")).select("row.*")
+    none.write.mode("ignore").parquet(f"{path}/batch=-1")  # so that there is a table to read
+    row = F.struct(*(c.split(" ")[0] for c in CRASH_SCHEMA.split(", ")))  # feed_offset comes first
+
+    def change(rows: str, kind: F.Column, extra: F.Column) -> F.Column:
+        return F.struct(f"{rows}.*", kind.alias("kind"), extra.cast("long").alias("extra"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = spark.read.schema(f"{FIRST_SCHEMA}, batch int").parquet(path).where(
+            (F.col("batch") < batch_id) & F.col("kind").isin("first", "earlier"))
+        again = known.join(batch.select("collision_id").distinct(), "collision_id", "left_semi")
+        rows = batch.select("collision_id", row.alias("new")).unionByName(
+            again.select("collision_id", row.alias("old")), allowMissingColumns=True)
+        least = rows.groupBy("collision_id").agg(F.min("new").alias("new"), F.min("old").alias("old"), F.count("new").alias("n"))
+        is_first, is_less = F.col("old").isNull(), F.col("new.feed_offset") < F.col("old.feed_offset")
+        kind = F.when(is_first, "first").when(is_less, "earlier").otherwise("more")
+        came = change("new", kind, F.col("n") - is_first.cast("long"))
+        changes = F.when(is_less, F.array(came, change("old", F.lit("withdrawn"), F.lit(0)))).otherwise(F.array(came))
+        least.select(F.inline(changes)).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    run_query(crashes_stream(spark, base).writeStream.foreachBatch(write), f"{base}/_checkpoints/first")
 
 
 def first_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import revisions as rev
 from crashlens.plans import live, revisions
 from crashlens.streaming import pipeline as pl
-from crashlens.streaming.feed import validated
+from crashlens.streaming.feed import END_OF_PAYLOAD, valid_crashes, validated
 
 TIME_RE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})$")
 
@@ -314,3 +314,14 @@ def test_totals_take_up_an_earlier_delivery_that_arrives_later(spark):
     for job, got in zip(jobs, later):
         assert sorted(map(str, got.collect())) == sorted(map(str, job(spark, folder).collect()))
     assert sorted(r.injured for r in later[0].collect()) == [1, 5]
+
+
+def test_each_message_is_parsed_once(spark, sf_small):
+    crashes = valid_crashes(validated(spark.read.parquet(f"{sf_small}/crash_feed.parquet")))
+    assert crashes._jdf.queryExecution().optimizedPlan().toString().count(f'"{END_OF_PAYLOAD}"]') == 1
+
+
+def test_first_deliveries_need_no_python_in_tasks(spark, sf_small, expected, monkeypatch):
+    """A Python call for each collision takes most of the time of a large feed."""
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
+    assert live.stream_dedup_crash_feed(spark, sf_small).count() == len(_first_deliveries(expected[0])[0])
