@@ -52,12 +52,17 @@ def dedupe_collisions(spark: SparkSession, data_dir: str, out_dir: str | None =
 def conflicting_keys(raw: DataFrame) -> DataFrame:
     """Keys exported more than once with different (trimmed) content.
 
-    Rows are first reduced to their distinct trimmed versions per key, then
-    per key the versions are counted and a column differs exactly when its
-    least and greatest trimmed value differ.
+    Hashes of the rows tell which keys have more than one version, so only the
+    rows of those are compared.  They are reduced to their distinct trimmed
+    versions per key, then per key the versions are counted and a column
+    differs exactly when its least and greatest trimmed value differ.
     """
     rows = drop_header_rows(raw).select(
         read_bigint("unique_key").alias("collision_id"),
+    hashes = [F.xxhash64(*EXPORT_COLUMNS), F.xxhash64(F.lit(1), *EXPORT_COLUMNS)]
+    hashed = rows.select("collision_id", *(h.alias(f"_h{i}") for i, h in enumerate(hashes)))
+    unlike = (F.min("_h0") != F.max("_h0")) | (F.min("_h1") != F.max("_h1"))
+    rows = rows.join(hashed.groupBy("collision_id").agg(unlike.alias("unlike")).where("unlike"), "collision_id", "left_semi")
         *[trim_text(c).alias(c) for c in EXPORT_COLUMNS],
     ).where(F.col("collision_id").isNotNull())
     versions = rows.groupBy("collision_id", *EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
