@@ -15,32 +15,30 @@ from pyspark.sql import functions as F
 from crashlens.functions.temporal import ntz_literal
 from crashlens.functions.text import read_bigint, trim_text
 from crashlens.operators import revisions as rev
-from crashlens.operators.cleaning import ANALYSED_COLUMNS, drop_header_rows, parsed_columns, raw_complete_condition
+from crashlens.operators.cleaning import drop_header_rows, parsed_columns, raw_complete_condition
 from crashlens.plans.clean import NOT_HEADER_SQL, PARSED_SELECT_SQL, trim_sql
 from crashlens.plans.reports import intersection_summary, rank_report, report_sql, summary_sql
-from crashlens.schema import EXPORT_COLUMNS, INTERSECTION
+from crashlens.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, INTERSECTION
 from crashlens.sinks.storage import materialize, run_dir, write_table
 from crashlens.sources.tables import read_collision_rows, read_collision_rows_in_order, read_revisions
 
 DEFAULT_AS_OF = dt.datetime(2013, 1, 15, 0, 0, 0)
 
 
-def dedupe(raw_in_order: DataFrame) -> DataFrame:
+def dedupe(raw_in_order: DataFrame, columns: list[str] = CLEAN_COLUMNS) -> DataFrame:
     """One clean row per collision key: the last exported version.
 
     max_by over the table position is a partial aggregate, so re-exported
-    copies of a key are collapsed inside each task before the shuffle.  Only
-    the analysed columns are read.  A header row goes with the rows without a
-    key, since its label isn't a number.
+    copies of a key are collapsed inside each task before the shuffle.  Rows
+    are cleaned before it too: an incomplete one goes on without its text, and
+    only the wanted columns are carried.  A header row goes with the rows
+    without a key, since its label isn't a number.
     """
-    rows = raw_in_order.select(read_bigint("unique_key").alias("collision_id"), *ANALYSED_COLUMNS, "_pos")
-    rows = rows.where(F.col("collision_id").isNotNull())
-    latest = rows.groupBy("collision_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max_by(F.struct(*ANALYSED_COLUMNS), F.col("_pos")).alias("row"),
-    )
-    kept = latest.select("collision_id", "copies", "row.*").where(raw_complete_condition())
-    return kept.select("collision_id", "copies", *parsed_columns())
+    row = F.when(raw_complete_condition(), F.struct(*(c for c, name in zip(parsed_columns(), CLEAN_COLUMNS) if name in columns)))
+    rows = raw_in_order.select(read_bigint("unique_key").alias("collision_id"), row.alias("row"), "_pos")
+    latest = rows.where(F.col("collision_id").isNotNull()).groupBy("collision_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.max_by("row", "_pos").alias("row"))
+    return latest.where(F.col("row").isNotNull()).select("collision_id", "copies", "row.*")
 
 
 def dedupe_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,8 +83,9 @@ STATE_COLUMNS = ["collision_id", *rev.STATE_FIELDS, "last_revision_id"]
 VERSIONS_SCHEMA = "version long, folder string"
 
 
-def base_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe(read_collision_rows_in_order(spark, data_dir))
+def base_collisions(spark: SparkSession, data_dir: str, columns: list[str] = CLEAN_COLUMNS) -> DataFrame:
+    """The deduplicated collisions with their key and these of the clean columns."""
+    return dedupe(read_collision_rows_in_order(spark, data_dir), columns)
 
 
 def last_state(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None]:
