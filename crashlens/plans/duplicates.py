@@ -9,6 +9,7 @@ from crashlens.functions.temporal import crash_day, crash_minute
 from crashlens.functions.text import normalize_name
 from crashlens.plans.revisions import DEDUPE_COLLISIONS_SQL, base_collisions
 from crashlens.plans.timeline import day_sql
+from crashlens.schema import INTERSECTION
 
 BLOCK = ["b_borough", "b_street_a", "b_street_b", "b_vehicle_a", "b_vehicle_b", "b_injured", "b_killed"]
 
@@ -58,7 +59,8 @@ def near_duplicates(rows: DataFrame, window_minutes: int = 5) -> DataFrame:
 
 def near_duplicate_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of differently keyed collisions that are probably one crash."""
-    return near_duplicates(with_crash_at(base_collisions(spark, data_dir)))
+    return near_duplicates(with_crash_at(base_collisions(
+        spark, data_dir, ["date", "time", *INTERSECTION, "vehicle_1", "vehicle_2", "injured", "killed"])))
 
 
 # ------------------------------------------ the same results stated in SQL (see tests)
