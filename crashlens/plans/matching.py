@@ -113,7 +113,7 @@ def reconcile_feed_with_export(spark: SparkSession, data_dir: str) -> DataFrame:
     casualties = (F.col("injured").cast("long") + F.col("killed")).alias("casualties")
     live = stream_dedup_crash_feed(spark, data_dir).select(
         F.col("collision_id").alias("id"), "crash_time", *map(trimmed, INTERSECTION), wall_seconds("crash_time").alias("at"), casualties)
-    records = with_crash_at(base_collisions(spark, data_dir)).select(
+    records = with_crash_at(base_collisions(spark, data_dir, ["date", "time", *INTERSECTION, "injured", "killed"])).select(
         F.col("collision_id").alias("id"), *INTERSECTION, wall_seconds("crash_at").alias("at"), casualties)
     return nearest_in_time(live, records).select(
         F.col("id").alias("collision_id"), "crash_time", F.col("official.id").alias("official_id"),
