@@ -110,6 +110,25 @@ def fold_events(events: DataFrame) -> DataFrame:
     return merge_states(event_registers(events))
 
 
+def over_base(base: DataFrame, state: DataFrame) -> DataFrame:
+    """A state together with the rows of a table, one per collision, as the earliest event of each.
+
+    Any register of the state outranks the table's row, so the rows are joined
+    as they are and become registers only then: what is shuffled stays narrow,
+    and a table already dealt by collision isn't shuffled again.
+    """
+    rows = base.select(F.col("collision_id").cast("bigint").alias("_base_id"), *[F.col(f).cast(FIELD_TYPES[f]).alias(f) for f in STATE_FIELDS])
+    order = _order(0, F.lit(None), F.lit(None))
+    first = F.struct(order.alias("ord"), F.lit("UPSERT").alias("action"), F.lit(None).cast("bigint").alias("revision_id"))
+    return rows.join(state, F.col("_base_id") == F.col("collision_id"), "full").select(
+        F.coalesce("collision_id", "_base_id").alias("collision_id"),
+        F.coalesce("last_event", first).alias("last_event"),
+        "last_delete",
+        *[F.coalesce(f"_{f}", F.when(F.col(f).isNotNull(), F.struct(order.alias("ord"), F.col(f).alias("v")))).alias(f"_{f}")
+          for f in STATE_FIELDS],
+    )
+
+
 def current_view(state: DataFrame) -> DataFrame:
     """One row per collision that exists: fields set after its last delete."""
     alive = F.col("last_event.action") != "DELETE"
@@ -124,5 +143,4 @@ def current_view(state: DataFrame) -> DataFrame:
 
 def apply_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:
     """Current state of every collision after merging the revision feed into base."""
-    events = base_events(base).unionByName(revision_events(distinct_revisions(revisions)))
-    return current_view(fold_events(events))
+    return current_view(over_base(base, fold_events(revision_events(distinct_revisions(revisions)))))

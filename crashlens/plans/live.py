@@ -246,9 +246,9 @@ def stream_apply_revisions(spark: SparkSession, data_dir: str, base: str | None
     base = base or run_dir(spark, "live_revisions")
     state_dir = f"{base}/state"
     try:
-        spark.read.parquet(f"{state_dir}/base")
+        spark.read.parquet(f"{state_dir}/collisions")
     except AnalysisException:
-        materialize(rev.fold_events(rev.base_events(base_collisions(spark, data_dir))), f"{state_dir}/base")
+        materialize(base_collisions(spark, data_dir, list(rev.STATE_FIELDS)).drop("copies"), f"{state_dir}/collisions")
     path = table_path(data_dir, "collision_revisions")
     revisions = pl.table_stream(spark, path, spark.read.parquet(path).schema)
 
@@ -271,13 +271,14 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The folded collision state: the latest compaction (or the base) plus
     every committed delta written after it."""
     compacted = _try_read(spark, f"{state_dir}/compacted")
-    upto = -1
-    if compacted is not None:
-        upto = compacted.agg(F.max("upto")).first()[0]
-        states = [compacted.where(F.col("upto") == upto).drop("upto")]
-    else:
-        states = [spark.read.parquet(f"{state_dir}/base")]
     deltas = _try_read(spark, f"{state_dir}/deltas")
+    if compacted is None:
+        base = spark.read.parquet(f"{state_dir}/collisions")
+        if deltas is None:
+            return rev.event_registers(rev.base_events(base))
+        return rev.over_base(base, rev.merge_states(deltas.drop("batch")))
+    upto = compacted.agg(F.max("upto")).first()[0]
+    states = [compacted.where(F.col("upto") == upto).drop("upto")]
     if deltas is not None:
         states.append(deltas.where(F.col("batch") > upto).drop("batch"))
     return rev.merge_states(*states)

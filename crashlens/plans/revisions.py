@@ -57,12 +57,12 @@ def conflicting_keys(raw: DataFrame) -> DataFrame:
     """
     rows = drop_header_rows(raw).select(
         read_bigint("unique_key").alias("collision_id"),
+        *[trim_text(c).alias(c) for c in EXPORT_COLUMNS],
+    ).where(F.col("collision_id").isNotNull())
     hashes = [F.xxhash64(*EXPORT_COLUMNS), F.xxhash64(F.lit(1), *EXPORT_COLUMNS)]
     hashed = rows.select("collision_id", *(h.alias(f"_h{i}") for i, h in enumerate(hashes)))
     unlike = (F.min("_h0") != F.max("_h0")) | (F.min("_h1") != F.max("_h1"))
     rows = rows.join(hashed.groupBy("collision_id").agg(unlike.alias("unlike")).where("unlike"), "collision_id", "left_semi")
-        *[trim_text(c).alias(c) for c in EXPORT_COLUMNS],
-    ).where(F.col("collision_id").isNotNull())
     versions = rows.groupBy("collision_id", *EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy("collision_id").agg(
         F.sum("n").alias("rows"),
@@ -120,10 +120,12 @@ def apply_collision_revisions(spark: SparkSession, data_dir: str, state_dir: str
     """
     state_dir = state_dir or run_dir(spark, "collision_state")
     version, state = last_state(spark, state_dir)
-    if state is None:
-        state = rev.event_registers(rev.base_events(base_collisions(spark, data_dir)))
     new = rev.event_registers(rev.revision_events(rev.distinct_revisions(read_revisions(spark, data_dir))))
-    merged = commit_state(rev.merge_states(state, new), state_dir, version + 1)
+    if state is None:
+        merged = rev.over_base(base_collisions(spark, data_dir, list(rev.STATE_FIELDS)), rev.merge_states(new))
+    else:
+        merged = rev.merge_states(state, new)
+    merged = commit_state(merged, state_dir, version + 1)
     return rev.current_view(merged).select(*STATE_COLUMNS)
 
 
@@ -131,7 +133,7 @@ def collision_snapshot_as_of(spark: SparkSession, data_dir: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Collisions as known at as_of: only revisions received by then count."""
     known = read_revisions(spark, data_dir).where(F.col("received_at") <= ntz_literal(as_of))
-    return rev.apply_revisions(base_collisions(spark, data_dir), known).select(*STATE_COLUMNS)
+    return rev.apply_revisions(base_collisions(spark, data_dir, list(rev.STATE_FIELDS)), known).select(*STATE_COLUMNS)
 
 
 def collision_changes_between_snapshots(spark: SparkSession, data_dir: str, since: dt.datetime = DEFAULT_AS_OF,
@@ -245,7 +247,7 @@ def corrected_clean_rows(current: DataFrame) -> DataFrame:
 
 def top_intersections_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship intersection ranking over the corrected collisions."""
-    current = rev.apply_revisions(base_collisions(spark, data_dir), read_revisions(spark, data_dir))
+    current = rev.apply_revisions(base_collisions(spark, data_dir, list(rev.STATE_FIELDS)), read_revisions(spark, data_dir))
     summary = intersection_summary(corrected_clean_rows(current))
     return rank_report(summary, INTERSECTION, "casualties")
 

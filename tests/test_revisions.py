@@ -49,3 +49,19 @@ def test_later_runs_keep_the_revisions_of_earlier_ones(spark, sf_small, tmp_path
     revisions.apply_collision_revisions(spark, f"{tmp_path}/one", table)
     assert _rows(revisions.apply_collision_revisions(spark, f"{tmp_path}/two", table)) == whole
     assert _rows(revisions.apply_collision_revisions(spark, f"{tmp_path}/one", table)) == whole
+
+
+def test_conflicting_keys_are_told_by_hashes_before_whole_rows_are_grouped(spark, sf_small):
+    plan = revisions.conflicting_collision_keys(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan
+
+
+def test_collisions_can_be_deduplicated_with_a_few_columns_only(spark, sf_small):
+    few = revisions.base_collisions(spark, sf_small, ["borough", "injured"])
+    assert few.columns == ["collision_id", "copies", "borough", "injured"]
+    assert sorted(few.collect()) == sorted(revisions.base_collisions(spark, sf_small).select(few.columns).collect())
+
+
+def test_collisions_are_joined_to_the_revisions_as_plain_rows(spark, sf_small):
+    plan = revisions.collision_snapshot_as_of(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join FullOuter" in plan and "Union" not in plan
