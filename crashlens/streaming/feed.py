@@ -24,17 +24,12 @@ CRASH_COLUMNS = ["feed_offset", "received_at", "collision_id", "crash_time", "bo
 REJECT_COLUMNS = ["feed_offset", "received_at", "source_unit", "payload", "reason"]
 
 END_OF_PAYLOAD = "end of payload"
+# Checked fields keep their JSON type; the others are read as what they should be, or NULL.
+_MESSAGE = ("struct<collision_id: variant, crash_time: variant, borough: string, on_street: string, cross_street: string, "
+            "injured: variant, killed: variant, factors: array<string>, vehicles: array<string>, lat: double, lon: double>")
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
-def _field(v: Column, name: str, type_: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", type_)
-
-
-def _json_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
-
-
 def crash_time_of(text: Column) -> Column:
     """'yyyy-MM-ddTHH:mm:ss' or with a space for T, as TIMESTAMP_NTZ; NULL
     unless it names a real time.  Built from its parts, so the session time
@@ -50,42 +45,39 @@ def validated(feed: DataFrame) -> DataFrame:
     (reason), NULL when the message is valid."""
     # The parser ignores what follows a value.  Within a list that ends with
     # a known text, the payload is the only other element or isn't JSON.
-    # Checks and fields refer to the value many times.  As an exploded column
+    # Whatever checks and fields refer to several times is an exploded column:
     # it's worked out once a row, not again wherever it is named.
     listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END_OF_PAYLOAD}"]')))
     feed = feed.withColumn("_listed", F.explode(F.array(listed)))
     alone = F.coalesce(F.try_variant_get("_listed", "$[1]", "string") == END_OF_PAYLOAD, F.lit(False))
-    feed = feed.withColumn("_value", F.explode(F.array(F.when(alone, F.try_variant_get("_listed", "$[0]", "variant")))))
-    v = F.col("_value")
-    obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    # An absent field makes its check NULL, which must count as failed.
-    cid_ok = F.coalesce(_json_type(v, "collision_id") == "BIGINT", F.lit(False))
-    time_text = F.when(_json_type(v, "crash_time") == "STRING", _field(v, "crash_time", "string"))
-    crash_time = crash_time_of(time_text)
+    message = F.when(alone, F.try_variant_get("_listed", "$[0]", _MESSAGE))  # NULL unless it's an object
+    feed = feed.withColumn("_message", F.explode(F.array(message)))
+
+    def typed(name: str, json_type: str, type_: str) -> Column:
+        value = F.col("_message")[name]
+        return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", type_)).alias(name)
+
+    checked = F.struct(typed("collision_id", "BIGINT", "bigint"), typed("crash_time", "STRING", "string"),
+                       typed("injured", "BIGINT", "int"), typed("killed", "BIGINT", "int"))
+    feed = feed.withColumn("_checked", F.explode(F.array(checked)))
+    feed = feed.withColumn("_crash_time", F.explode(F.array(crash_time_of(F.col("_checked.crash_time")))))
 
-    def count_ok(name: str) -> Column:
-        return F.coalesce((_json_type(v, name) == "BIGINT") & (_field(v, name, "int") >= 0), F.lit(False))
+    def count_ok(name: str) -> Column:  # an absent field makes the check NULL, which must count as failed
+        return F.coalesce(F.col("_checked")[name] >= 0, F.lit(False))
 
     reason = (
-        F.when(v.isNull() | ~obj, "not_json")
-        .when(~cid_ok, "no_collision_id")
-        .when(crash_time.isNull(), "bad_crash_time")
+        F.when(F.col("_message").isNull(), "not_json")
+        .when(F.col("_checked.collision_id").isNull(), "no_collision_id")
+        .when(F.col("_crash_time").isNull(), "bad_crash_time")
         .when(~count_ok("injured"), "bad_injured")
         .when(~count_ok("killed"), "bad_killed")
     )
     return feed.select(
         "feed_offset", "received_at", "source_unit", "payload",
-        _field(v, "collision_id", "bigint").alias("collision_id"),
-        crash_time.alias("crash_time"),
-        _field(v, "borough", "string").alias("borough"),
-        _field(v, "on_street", "string").alias("on_street"),
-        _field(v, "cross_street", "string").alias("cross_street"),
-        _field(v, "injured", "int").alias("injured"),
-        _field(v, "killed", "int").alias("killed"),
-        _field(v, "factors", "array<string>").alias("factors"),
-        _field(v, "vehicles", "array<string>").alias("vehicles"),
-        _field(v, "lat", "double").alias("lat"),
-        _field(v, "lon", "double").alias("lon"),
+        "_checked.collision_id", F.col("_crash_time").alias("crash_time"),
+        "_message.borough", "_message.on_street", "_message.cross_street",
+        "_checked.injured", "_checked.killed",
+        "_message.factors", "_message.vehicles", "_message.lat", "_message.lon",
         reason.alias("reason"),
     )
 

@@ -321,6 +321,13 @@ def test_each_message_is_parsed_once(spark, sf_small):
     assert crashes._jdf.queryExecution().optimizedPlan().toString().count(f'"{END_OF_PAYLOAD}"]') == 1
 
 
+def test_checked_fields_are_worked_out_once(spark, sf_small):
+    messages = spark.read.parquet(f"{sf_small}/crash_feed.parquet")
+    plan = valid_crashes(validated(messages))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("make_timestamp_ntz") == 1
+    assert plan.count("SchemaOfVariant.schemaOfVariant") <= 4  # one for each checked field
+
+
 def test_first_deliveries_need_no_python_in_tasks(spark, sf_small, expected, monkeypatch):
     """A Python call for each collision takes most of the time of a large feed."""
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
