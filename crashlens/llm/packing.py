@@ -16,6 +16,8 @@ from crashlens.llm.tokens import TextEncoder, default_tokenizer, read_tokenizer,
 from crashlens.sources.tables import read_table
 
 END_ID = 0
+#: Text that a task packs at once; encoding takes some 30 times as much memory.
+BATCH_BYTES = 6 << 20
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -70,7 +72,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, leng
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.of_worker(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
-        for table in text_batches(batches):
+        for table in text_batches(batches, BATCH_BYTES):
             ids, first = encoder.encode(table["text"], end_id)
             pieces = np.array(pack(np.diff(first), length, linear, quadratic), dtype=np.int64)
             doc, start, n, own, offset = pieces.T

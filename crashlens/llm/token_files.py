@@ -51,7 +51,9 @@ def encode_ids(ids: np.ndarray, symbols: np.ndarray, share: np.ndarray) -> list[
     blocks = -(-len(ids) // BLOCK_IDS)
     steps = -(-len(ids) // (blocks * LANES))
     index = np.full(blocks * steps * LANES, np.argmax(share), dtype=np.int64)  # what fills up the last block
-    index[:len(ids)] = np.searchsorted(symbols, ids)
+    place = np.zeros(int(symbols[-1]) + 1, dtype=np.int64)
+    place[symbols] = np.arange(len(symbols))
+    index[:len(ids)] = place[ids]
     index = np.ascontiguousarray(index.reshape(blocks, steps, LANES).transpose(1, 0, 2).reshape(steps, -1))
     share = share.astype(np.uint64)
     below = np.cumsum(share) - share

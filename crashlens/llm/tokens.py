@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from tokenizers import Tokenizer
 
 from crashlens.llm.words import runs, text_bytes
 
-# Pieces that a worker process remembers; beyond it, it starts anew.  They stay between tasks, beside whatever runs next.
-REMEMBERED = 200_000
+# Pieces that a worker process remembers, at some 50 bytes each; beyond it, it starts anew.
+REMEMBERED = 1_000_000
 
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
@@ -76,7 +77,7 @@ class TextEncoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self._forget()
 
     @classmethod
     def of_worker(cls, tokenizer: str) -> "TextEncoder":
@@ -87,17 +88,26 @@ class TextEncoder:
             _WORKER[tokenizer] = cls(tokenizer)
         return _WORKER[tokenizer]
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        known = self.known
-        new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = pieces
+    def _forget(self) -> None:
+        # Known pieces and their ids are flat arrays, since objects take several times the memory.
+        self.known, self.sizes, self.ids = pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where these distinct pieces stand among the known ones; the tokenizer gets only new ones."""
+        place = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy().copy()
+        if len(self.known) + np.count_nonzero(place < 0) > REMEMBERED:
+            self._forget()
+            place[:] = -1
+        new = pieces.filter(pa.array(place < 0))
+        sizes, ids = [self.sizes], [self.ids]
         for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        return [known[p] for p in pieces]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(new[at:at + 10_000].to_pylist(), add_special_tokens=False)]
+            sizes.append(np.array([len(x) for x in found], dtype=np.int32))
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        if len(new):
+            self.known, self.sizes, self.ids = pa.concat_arrays([self.known, new]), np.concatenate(sizes), np.concatenate(ids)
+        return place
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by end_id, and where each text's begin (one more entry for the end)."""
@@ -116,9 +126,9 @@ class TextEncoder:
         offsets = np.append(starts, n).astype(np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw)) \
             .dictionary_encode() if n else pa.array([], pa.large_string()).dictionary_encode()
-        ids = self._ids(pieces.dictionary.to_pylist())
-        size = np.array([len(x) >> 2 for x in ids], dtype=np.int64)
-        flat = np.frombuffer(b"".join(ids), dtype="<u4")
+        place = self._places(pieces.dictionary)
+        size = self.sizes[place]
+        begin = (np.cumsum(self.sizes, dtype=np.int64) - self.sizes)[place]
         code = pieces.indices.to_numpy(zero_copy_only=False)
         # Where each piece's ids go: one place more for the end of every text before it.
         first_piece = np.searchsorted(starts, at)
@@ -127,8 +137,9 @@ class TextEncoder:
         out = np.full(first[-1], end_id, dtype=np.uint32)
         keep = np.ones(len(out), dtype=bool)
         keep[first[1:] - 1] = False
-        begin = (np.cumsum(size) - size)[code]
-        out[keep] = flat[np.repeat(begin - so_far[:-1], size[code]) + np.arange(so_far[-1])]
+        source = np.repeat(begin[code] - so_far[:-1], size[code])
+        source += np.arange(so_far[-1])
+        out[keep] = self.ids[source]
         return out, first
 
 

@@ -8,11 +8,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from crashlens.llm.packing import pack_documents
 from crashlens.llm.token_files import decode_ids, encode_ids, frequency_table, read_token_files, write_token_files
+from crashlens.llm.tokens import TextEncoder, default_tokenizer, read_tokenizer
 from crashlens.llm.web_archives import read_archives, write_archives
 
 TEXTS = [(3, "a\n\nB  c.\n\td  "), (1, "It's 5's ’tis “x” é. É\nÉ ×. x 　y. z a\u0085 b"), (7, None), (5, ""),
@@ -100,3 +102,12 @@ def test_web_archives(spark, tmp_path):
         want[i, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "response" if response else "revisit",
              None if response else first[html or ""]] += 1
     assert got == want
+
+
+def test_known_pieces_do_not_go_to_the_tokenizer_again():
+    encoder = TextEncoder(read_tokenizer(default_tokenizer()))
+    text = pa.array([" ".join(f"{chr(97 + i % 26)}{i:x}" for i in range(250_000))], pa.large_string())
+    ids, first = encoder.encode(text, 2)
+    encoder.tokenizer = None
+    again = encoder.encode(text, 2)
+    assert np.array_equal(again[0], ids) and np.array_equal(again[1], first)
