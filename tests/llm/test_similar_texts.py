@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
 from crashlens.llm.fingerprints import as_text, containment, likeness, merged, with_fingerprint
-from crashlens.llm.ngram_join import near_duplicate_groups, shared_parts
+from crashlens.llm.ngram_join import CommonParts, near_duplicate_groups, part_keys, shared_parts, size_class
 from crashlens.llm.repeated_passages import GAP_COST, MAX_GAP, SEED_WORDS, chains, repeated_passages
 from crashlens.llm.words import hash_words
 
@@ -68,6 +69,26 @@ def test_unrelated_texts_with_a_common_line_do_not_meet(spark):
     assert sorted((r.doc_id, r.component_id) for r in groups) == [(600 + i, i) for i in range(5)]
 
 
+def test_similar_sets_meet_in_few_parts():
+    rng = np.random.default_rng(5)
+    number = lambda n: np.unique(rng.integers(0, 2 ** 64, n, dtype=np.uint64))
+    for size in [1, 2, 5, 9, 30, 100, *range(300, 900, 7)]:
+        one = number(size)
+        shared = -(-8 * size // 10)
+        grown = np.union1d(one, number(size // 4))
+        changed = np.union1d(rng.permutation(one)[:size - size // 10], number(size // 10))
+        counted = np.unique(rng.permutation(np.concatenate(part_keys(one, 80)))[:size // 8])
+        common = CommonParts(counted, rng.permutation(len(counted)))
+
+        def keys(s):
+            found = part_keys(s, 80, common)
+            assert sum(map(len, found)) <= len(s) // 2 + 2
+            return {(size_class(len(s), 80)[0] + i, k) for i, x in enumerate(found) for k in x.tolist()}
+
+        for other in (rng.permutation(one)[:shared], grown, changed):
+            assert keys(one) & keys(np.sort(other))
+
+
 def test_components_of_hubs_and_chains(spark):
     rng = random.Random(12)
     links = [(rng.randrange(3000), rng.choice([1, 2, 3000 + rng.randrange(900)])) for _ in range(3000)]
