@@ -24,7 +24,7 @@ from crashlens.plans.revisions import STATE_COLUMNS, base_collisions
 from crashlens.sinks.storage import materialize, run_dir
 from crashlens.sources.tables import table_path
 from crashlens.streaming import pipeline as pl
-from crashlens.streaming.feed import CRASH_COLUMNS, REJECT_COLUMNS
+from crashlens.streaming.feed import CRASH_COLUMNS
 
 IX = ["borough", "on_street", "cross_street"]
 
@@ -33,14 +33,14 @@ def stream_ingest_crash_feed(spark: SparkSession, data_dir: str, base: str | Non
     """Typed crash rows of every valid feed message, redeliveries included."""
     base = base or run_dir(spark, "live_ingest")
     pl.run_ingest(pl.feed_stream(spark, table_path(data_dir, "crash_feed")), base)
-    return spark.read.schema(pl.CRASH_SCHEMA).parquet(f"{base}/crashes").select(*CRASH_COLUMNS)
+    return pl.crashes_table(spark, base).select(*CRASH_COLUMNS)
 
 
 def stream_feed_rejects(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Feed messages failing validation, with the first failing check."""
     base = base or run_dir(spark, "live_rejects")
     pl.run_ingest(pl.feed_stream(spark, table_path(data_dir, "crash_feed")), base)
-    return spark.read.schema(pl.REJECT_SCHEMA).parquet(f"{base}/rejects").select(*REJECT_COLUMNS)
+    return pl.rejects_table(spark, base)
 
 
 def stream_dedup_crash_feed(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -312,15 +312,13 @@ def stream_feed_unit_quality(spark: SparkSession, data_dir: str, base: str | Non
     """
     base = base or run_dir(spark, "live_unit_quality")
     pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base)
-    crashes = spark.read.schema(pl.CRASH_SCHEMA).parquet(f"{base}/crashes")
     firsts = spark.read.schema(pl.FIRST_SCHEMA).parquet(f"{base}/first").where(F.col("kind") == "first")
-    valid = crashes.join(firsts.select("feed_offset", F.lit(True).alias("is_first")), "feed_offset", "left") \
+    valid = pl.crashes_table(spark, base).join(firsts.select("feed_offset", F.lit(True).alias("is_first")), "feed_offset", "left") \
         .groupBy("source_unit").agg(
             F.count(F.lit(1)).alias("valid"),
             F.count_if(F.col("is_first").isNull()).alias("redelivered"),
         )
-    rejected = spark.read.schema(pl.REJECT_SCHEMA).parquet(f"{base}/rejects") \
-        .groupBy("source_unit").agg(F.count(F.lit(1)).alias("rejected"))
+    rejected = pl.rejects_table(spark, base).groupBy("source_unit").agg(F.count(F.lit(1)).alias("rejected"))
     units = valid.join(rejected, "source_unit", "full").na.fill(0, ["valid", "redelivered", "rejected"])
     messages = F.col("valid") + F.col("rejected")
     return units.select(

@@ -2,8 +2,8 @@
 
 Layers, each a streaming query with its own checkpoint:
 
-* ingest: feed messages -> typed valid crashes and rejects, two Parquet
-  file sinks (exactly-once through the sinks' commit logs);
+* ingest: feed messages -> typed valid crashes and rejects, one Parquet file
+  sink with a partition for each (exactly-once through the sink's commit log);
 * first deliveries: valid crashes -> one "first" row per collision (the
   least feed_offset) plus "more" rows counting redeliveries; each batch is
   folded by one aggregate, held against the rows before it, and written to
@@ -36,7 +36,7 @@ CRASH_SCHEMA = (
     "factors array<string>, vehicles array<string>, lat double, lon double, source_unit string"
 )
 FIRST_SCHEMA = CRASH_SCHEMA + ", kind string, extra bigint"
-REJECT_SCHEMA = "feed_offset bigint, received_at timestamp_ntz, source_unit string, payload string, reason string"
+MESSAGE_SCHEMA = CRASH_SCHEMA + ", payload string, reason string, valid boolean"
 
 
 #: Bytes of input files that a micro-batch takes at once.
@@ -68,16 +68,28 @@ def run_query(writer, checkpoint: str) -> None:
 
 
 def run_ingest(feed: DataFrame, base: str) -> None:
-    """Valid crashes to base/crashes and rejects to base/rejects."""
-    checked = validated(feed)
-    run_query(valid_crashes(checked).writeStream.format("parquet").option("path", f"{base}/crashes"),
-         f"{base}/_checkpoints/crashes")
-    run_query(rejected(checked).writeStream.format("parquet").option("path", f"{base}/rejects"),
-         f"{base}/_checkpoints/rejects")
+    """Every message to base/messages, checked once: typed if it's valid, else with its payload and the reason.
+
+    A large file of messages may be a single task to read, and checking takes
+    far longer than that, so messages are dealt out first.
+    """
+    checked = validated(feed.repartition("feed_offset")).withColumn("valid", F.col("reason").isNull())
+    messages = checked.withColumn("payload", F.when(~F.col("valid"), F.col("payload")))
+    run_query(messages.writeStream.partitionBy("valid").format("parquet").option("path", f"{base}/messages"),
+              f"{base}/_checkpoints/messages")
+
+
+def crashes_table(spark: SparkSession, base: str) -> DataFrame:
+    """Valid messages so far as typed crashes."""
+    return valid_crashes(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{base}/messages").where("valid"))
+
+
+def rejects_table(spark: SparkSession, base: str) -> DataFrame:
+    return rejected(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{base}/messages").where("not valid"))
 
 
 def crashes_stream(spark: SparkSession, base: str) -> DataFrame:
-    return spark.readStream.schema(CRASH_SCHEMA).parquet(f"{base}/crashes")
+    return valid_crashes(spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{base}/messages").where("valid"))
 
 
 def run_first_deliveries(spark: SparkSession, base: str) -> None:

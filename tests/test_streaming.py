@@ -332,3 +332,16 @@ def test_first_deliveries_need_no_python_in_tasks(spark, sf_small, expected, mon
     """A Python call for each collision takes most of the time of a large feed."""
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
     assert live.stream_dedup_crash_feed(spark, sf_small).count() == len(_first_deliveries(expected[0])[0])
+
+
+def test_messages_of_one_file_are_checked_by_several_tasks(spark):
+    """The file has a single row group, which one task reads; the notes are made up and hardly compress."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    note = F.concat(*(F.sha2(F.concat("id", F.lit(i)).cast("string"), 256) for i in range(4)))
+    payload = F.format_string('{"collision_id": %d, "crash_time": "2013-01-01T10:00:00", "injured": 0, "killed": 0, "note": "%s"}', "id", note)
+    spark.range(0, 30000, 1, 1).select(
+        F.col("id").alias("feed_offset"), F.lit(dt.datetime(2013, 1, 1)).cast("timestamp_ntz").alias("received_at"),
+        F.lit("unit").alias("source_unit"), payload.alias("payload")).write.parquet(f"{folder}/crash_feed.parquet")
+    got = live.stream_ingest_crash_feed(spark, folder)
+    assert got.count() == 30000
+    assert got.select(F.input_file_name()).distinct().count() > 1
