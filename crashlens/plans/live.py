@@ -9,6 +9,7 @@ again with the same folder resumes the streams from their checkpoints.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -85,8 +86,8 @@ def _intersection_totals(first: DataFrame) -> DataFrame:
 def stream_intersection_running_totals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Collisions, injured and killed per intersection, kept current."""
     base = base or run_dir(spark, "live_totals")
-    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"intersection_totals": _intersection_totals})
-    return pl.read_rollup(spark, base, "intersection_totals", IX).where("collisions > 0")
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"intersection_totals_by_batch": _intersection_totals})
+    return pl.read_totals(spark, base, "intersection_totals_by_batch", IX).where("collisions > 0")
 
 
 def _hourly(first: DataFrame) -> DataFrame:
@@ -101,8 +102,8 @@ def _hourly(first: DataFrame) -> DataFrame:
 def stream_hourly_totals_complete(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Hourly event-time totals with no lateness limit: late crashes still count."""
     base = base or run_dir(spark, "live_hourly")
-    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"hourly": _hourly})
-    return pl.read_rollup(spark, base, "hourly", ["window_start"]).where("collisions > 0")
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"hourly_by_batch": _hourly})
+    return pl.read_totals(spark, base, "hourly_by_batch", ["window_start", "window_end"]).where("collisions > 0")
 
 
 def stream_hourly_window_watermark(spark: SparkSession, data_dir: str, base: str | None = None,
@@ -162,8 +163,8 @@ def _borough_daily(first: DataFrame) -> DataFrame:
 def stream_borough_daily_totals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Daily event-time collisions and casualties per borough."""
     base = base or run_dir(spark, "live_borough_daily")
-    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"borough_daily": _borough_daily})
-    return pl.read_rollup(spark, base, "borough_daily", ["borough", "day"]).where("collisions > 0")
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"borough_daily_by_batch": _borough_daily})
+    return pl.read_totals(spark, base, "borough_daily_by_batch", ["borough", "day"]).where("collisions > 0")
 
 
 def _intersection_mentions(first: DataFrame) -> DataFrame:
@@ -191,8 +192,8 @@ def stream_top_intersections_by_casualties(spark: SparkSession, data_dir: str, b
     factor mention counts; the ranking is a bounded top-n over that state.
     """
     base = base or run_dir(spark, "live_top")
-    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"mentions": _intersection_mentions})
-    state = pl.read_rollup(spark, base, "mentions", [*IX, "is_total", "factor"]).where("n > 0")
+    pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base, {"mentions_by_batch": _intersection_mentions})
+    state = pl.read_totals(spark, base, "mentions_by_batch", [*IX, "is_total", "factor"]).where("n > 0")
     totals = state.where(F.col("is_total")).select(*IX, "casualties")
     w = Window.partitionBy(*IX).orderBy(F.desc("n"), F.asc("factor"))
     top = state.where(~F.col("is_total")).withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
@@ -217,7 +218,7 @@ def stream_intersection_bursts(spark: SparkSession, data_dir: str, base: str | N
     """
     base = base or run_dir(spark, "live_bursts")
     pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base)
-    rows = pl.first_table(spark, base).where(
+    rows = pl.first_rows(spark, base).where(
         F.col("borough").isNotNull() & F.col("on_street").isNotNull() & F.col("cross_street").isNotNull()
     ).select(*IX, "crash_time", "injured", "killed")
     sessions = sessionize(rows, IX, "crash_time", gap_minutes * 60, strict_within=True)
@@ -307,19 +308,16 @@ def stream_feed_unit_quality(spark: SparkSession, data_dir: str, base: str | Non
 
     Rejects come from the ingest layer's quarantine; a valid message is a
     redelivery when it is not the first delivery of its collision, which
-    the first-delivery layer decides.  Each side is aggregated per unit
-    before the two small results are joined.
+    the first-delivery layer decides.  Each is counted per unit by itself.
     """
     base = base or run_dir(spark, "live_unit_quality")
     pl.run_pipeline(spark, table_path(data_dir, "crash_feed"), base)
-    firsts = spark.read.schema(pl.FIRST_SCHEMA).parquet(f"{base}/first").where(F.col("kind") == "first")
-    valid = pl.crashes_table(spark, base).join(firsts.select("feed_offset", F.lit(True).alias("is_first")), "feed_offset", "left") \
-        .groupBy("source_unit").agg(
-            F.count(F.lit(1)).alias("valid"),
-            F.count_if(F.col("is_first").isNull()).alias("redelivered"),
-        )
-    rejected = pl.rejects_table(spark, base).groupBy("source_unit").agg(F.count(F.lit(1)).alias("rejected"))
-    units = valid.join(rejected, "source_unit", "full").na.fill(0, ["valid", "redelivered", "rejected"])
+    parts = {"valid": pl.crashes_table(spark, base), "first": pl.first_rows(spark, base), "rejected": pl.rejects_table(spark, base)}
+    counts = reduce(DataFrame.union, (rows.groupBy("source_unit").agg(F.count(F.lit(1)).alias("n")).withColumn("part", F.lit(part))
+                                      for part, rows in parts.items()))
+    number = lambda part: F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0))
+    units = counts.groupBy("source_unit").agg(*(number(part).alias(part) for part in parts)).withColumn(
+        "redelivered", F.col("valid") - F.col("first"))
     messages = F.col("valid") + F.col("rejected")
     return units.select(
         "source_unit", messages.alias("messages"), "rejected", "redelivered",

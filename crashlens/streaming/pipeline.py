@@ -10,10 +10,11 @@ Layers, each a streaming query with its own checkpoint:
   a folder per batch id.  If an earlier delivery turns up later, it follows
   with a row that withdraws the one it replaces, so sums over the rows stay
   right;
-* rollups: streaming aggregations over first deliveries in update mode,
-  written by foreachBatch into an upsert log (one folder per batch id, so a
-  replayed batch overwrites its own output); a rollup reads as the latest
-  row per key.
+* totals: each batch of first deliveries is summed by itself and written by
+  foreachBatch to a folder per batch id, so a replayed batch overwrites its
+  own output; the totals are the sums over all batches;
+* rollups: streaming aggregations that don't add up like that, in update mode,
+  written in the same way; a rollup reads as the latest row per key.
 
 Every query runs with an available-now trigger: it processes what has
 arrived, commits, and stops; starting it again continues from its
@@ -112,9 +113,10 @@ def run_first_deliveries(spark: SparkSession, base: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         known = spark.read.schema(f"{FIRST_SCHEMA}, batch int").parquet(path).where(
             (F.col("batch") < batch_id) & F.col("kind").isin("first", "earlier"))
-        again = known.join(batch.select("collision_id").distinct(), "collision_id", "left_semi")
+        if not known.isEmpty():  # else the batch would be read and shuffled once more for nothing
+            known = known.join(batch.select("collision_id").distinct(), "collision_id", "left_semi")
         rows = batch.select("collision_id", row.alias("new")).unionByName(
-            again.select("collision_id", row.alias("old")), allowMissingColumns=True)
+            known.select("collision_id", row.alias("old")), allowMissingColumns=True)
         least = rows.groupBy("collision_id").agg(F.min("new").alias("new"), F.min("old").alias("old"), F.count("new").alias("n"))
         is_first, is_less = F.col("old").isNull(), F.col("new.feed_offset") < F.col("old.feed_offset")
         kind = F.when(is_first, "first").when(is_less, "earlier").otherwise("more")
@@ -146,6 +148,30 @@ def first_table(spark: SparkSession, base: str) -> DataFrame:
             .select("collision_id", "first.*", "redeliveries"))
 
 
+def first_rows(spark: SparkSession, base: str) -> DataFrame:
+    """First deliveries without their number of redeliveries.
+
+    Few are ever withdrawn, so leaving those out takes no shuffle of the rest.
+    """
+    s = spark.read.schema(FIRST_SCHEMA).parquet(f"{base}/first")
+    withdrawn = s.where("kind = 'withdrawn'").select("collision_id", "feed_offset")
+    return s.where(F.col("kind").isin("first", "earlier")).join(withdrawn, ["collision_id", "feed_offset"], "left_anti")
+
+
+def run_totals(spark: SparkSession, base: str, name: str, build: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the totals of each batch of first deliveries; no state is kept between batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        build(batch).write.mode("overwrite").parquet(f"{base}/{name}/batch={batch_id}")
+
+    run_query(first_stream(spark, base).writeStream.foreachBatch(write), f"{base}/_checkpoints/{name}")
+
+
+def read_totals(spark: SparkSession, base: str, name: str, keys: list[str]) -> DataFrame:
+    """The sum of every other column per key, over all batches."""
+    written = spark.read.parquet(f"{base}/{name}")
+    return written.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in written.columns if c not in keys and c != "batch"))
+
+
 def run_rollup(stream: DataFrame, base: str, name: str) -> None:
     """Write an update-mode aggregate stream into an upsert log."""
     path = f"{base}/{name}"
@@ -165,10 +191,10 @@ def read_rollup(spark: SparkSession, base: str, name: str, keys: list[str]) -> D
 
 
 def run_pipeline(spark: SparkSession, feed_path: str, base: str,
-                 rollups: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                 totals: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
                  files_per_batch: int | None = None) -> None:
-    """Run ingest, first deliveries and the given rollups over what has arrived."""
+    """Run ingest, first deliveries and the given totals over what has arrived."""
     run_ingest(feed_stream(spark, feed_path, files_per_batch), base)
     run_first_deliveries(spark, base)
-    for name, build in (rollups or {}).items():
-        run_rollup(build(first_stream(spark, base)), base, name)
+    for name, build in (totals or {}).items():
+        run_totals(spark, base, name, build)

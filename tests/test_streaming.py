@@ -2,6 +2,7 @@
 micro-batch sizes and restarts."""
 
 import datetime as dt
+import glob
 import json
 import re
 import tempfile
@@ -345,3 +346,26 @@ def test_messages_of_one_file_are_checked_by_several_tasks(spark):
     got = live.stream_ingest_crash_feed(spark, folder)
     assert got.count() == 30000
     assert got.select(F.input_file_name()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("job", [live.stream_intersection_running_totals, live.stream_hourly_totals_complete,
+                                 live.stream_borough_daily_totals, live.stream_top_intersections_by_casualties])
+def test_totals_keep_no_state_between_batches(spark, sf_small, job):
+    """State is stored and sorted out anew for each batch, whatever the batch changes."""
+    base = tempfile.mkdtemp(prefix="live-")
+    assert job(spark, sf_small, base).count() > 0
+    assert not glob.glob(f"{base}/_checkpoints/*/state")
+
+
+def test_unit_quality_and_bursts_follow_an_earlier_delivery(spark):
+    """Both deliveries of the crash are made up; the one that arrives later is the first by its offset."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    place = {"borough": "B", "on_street": "S", "cross_street": "C"}
+    bases = [tempfile.mkdtemp(prefix="live-") for _ in range(2)]
+    for offset, unit, injured in ((10, "late", 1), (4, "early", 5)):
+        _messages(spark, [(offset, _payload(injured=injured, **place))]).withColumn("source_unit", F.lit(unit)).coalesce(1) \
+            .write.mode("append").parquet(f"{folder}/crash_feed.parquet")
+        quality = live.stream_feed_unit_quality(spark, folder, bases[0])
+        bursts = live.stream_intersection_bursts(spark, folder, bases[1])
+    assert {r.source_unit: (r.messages, r.redelivered) for r in quality.collect()} == {"late": (1, 1), "early": (1, 0)}
+    assert [(r.collisions, r.casualties) for r in bursts.collect()] == [(1, 5)]
