@@ -138,9 +138,19 @@ def collision_snapshot_as_of(spark: SparkSession, data_dir: str,
 
 def collision_changes_between_snapshots(spark: SparkSession, data_dir: str, since: dt.datetime = DEFAULT_AS_OF,
                                         until: dt.datetime = dt.datetime(2013, 2, 15)) -> DataFrame:
-    """Collisions that the corrections received between two moments added, removed or changed, and in which fields."""
+    """Collisions that the corrections received between two moments added, removed or changed, and in which fields.
+
+    All others are the same at both, so only rows of collisions with such a
+    correction are deduplicated and compared.
+    """
     fields = [c for c in STATE_COLUMNS if c not in ("collision_id", "last_revision_id")]
-    old, new = (collision_snapshot_as_of(spark, data_dir, at).select("collision_id", F.struct(*fields).alias(name))
+    revisions = read_revisions(spark, data_dir)
+    received = lambda until: F.col("received_at") <= ntz_literal(until)
+    touched = revisions.where(received(max(since, until)) & ~received(min(since, until))).select(F.col("collision_id").alias("_id")).distinct()
+    raw = read_collision_rows_in_order(spark, data_dir)
+    base = dedupe(raw.join(touched, read_bigint("unique_key") == F.col("_id"), "left_semi"), list(rev.STATE_FIELDS))
+    revisions = revisions.join(touched, F.col("collision_id") == F.col("_id"), "left_semi")
+    old, new = (rev.apply_revisions(base, revisions.where(received(at))).select("collision_id", F.struct(*fields).alias(name))
                 for at, name in ((since, "old"), (until, "new")))
     differ = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in fields)))
     both = F.col("old").isNotNull() & F.col("new").isNotNull()

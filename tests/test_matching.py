@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from crashlens.plans.clean import clean_rows
 from crashlens.plans.live import stream_crashes_with_site_history, stream_dedup_crash_feed
@@ -69,3 +70,10 @@ def test_changes_between_snapshots(spark, sf_mid):
     assert rows(since, until) == want and {c for c, _ in want.values()} >= {"added", "changed"}
     turned = {"added": "removed", "removed": "added", "changed": "changed"}
     assert rows(until, since) == {i: (turned[c], f) for i, (c, f) in want.items()} and rows(since, since) == {}
+
+
+def test_collisions_without_a_correction_are_left_out_before_they_are_compared(spark, sf_small):
+    """Nearly all have none, so deduplicating them takes most of the time and disk."""
+    plan = collision_changes_between_snapshots(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    before_exports = re.split(r"Relation.*unique_key.*", plan)[:-1]
+    assert before_exports and all(re.findall(r"Join (\w+)", part)[-1] == "LeftSemi" for part in before_exports)
