daily_collisions_rolling_week: clean the export once, not twice

Symptom: The daily series took over twice the CPU its result needs, and its CPU grew faster than the input.
Evidence: The plan had two scans of the export, each with the whole cleaning: one for the daily counts, one for the first and last day. They need different columns, so Spark could not share a shuffle between them.
Fix: The daily counts, one row per borough and day, are written to the shared folder once; the day range and the seven-day sums both read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 548 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.65 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 34 -> 67 MB; at 6 GB of input CPU 5769 -> 3033 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 3.88 GB, longest task 60 -> 69 s, peak JVM execution memory of a task 34 -> 67 MB; with hot keys, at 1 GB of input CPU 1109 -> 602 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.64 GB, longest task 51 -> 46 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -15,6 +15,7 @@ from crashlens.operators.aggregates import casualties, totals_by
 from crashlens.operators.sessions import sessionize
 from crashlens.plans.clean import CLEAN_COLLISIONS_SQL, clean_rows, int_sql, trim_sql
 from crashlens.schema import INTERSECTION
+from crashlens.sinks.storage import materialize, run_dir
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -37,12 +38,13 @@ def daily_collisions_rolling_week(spark: SparkSession, data_dir: str) -> DataFra
     The day spine is generated per borough with sequence() over the overall
     first..last day (found by a window over the few per-borough rows), so no
     cross join is needed; the seven-day sums are a bounded row frame over the
-    dense spine.
+    dense spine.  Both the spine and the sums need the daily counts, so these
+    few rows are written once and the export is read and cleaned only once.
     """
     rows = with_crash_day(clean_rows(spark, data_dir))
-    daily = rows.groupBy("borough", "day").agg(
+    daily = materialize(rows.groupBy("borough", "day").agg(
         F.count(F.lit(1)).alias("collisions"), F.sum(casualties()).alias("casualties")
-    )
+    ), run_dir(spark, "daily_collisions"))
     spans = daily.groupBy("borough").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     everything = Window.partitionBy()
     spans = spans.select(
