near_duplicate_collisions: find pairs with one shuffle, not a self-join

Symptom: The search for double reports shuffled several times as much as it read.
Evidence: After deduplication, every collision was shuffled three times with its whole block key: once for the left side of a self-join and twice for the right, where it stood in two time buckets. The deduplicated rows were also read twice.
Fix: Each row looks ahead a few minutes in a range window over its block and day. Rows are shuffled once; only those just after midnight are copied, into the day before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1426 -> 959 s, shuffle 3.91 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6919 -> 5367 s, shuffle 23.69 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.85 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1358 -> 1007 s, shuffle 4.03 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.temporal import crash_day, crash_minute
@@ -12,6 +12,7 @@ from crashlens.plans.timeline import day_sql
 from crashlens.schema import INTERSECTION
 
 BLOCK = ["b_borough", "b_street_a", "b_street_b", "b_vehicle_a", "b_vehicle_b", "b_injured", "b_killed"]
+DAY_SECONDS = 24 * 60 * 60
 
 
 def with_crash_at(rows: DataFrame) -> DataFrame:
@@ -25,35 +26,33 @@ def near_duplicates(rows: DataFrame, window_minutes: int = 5) -> DataFrame:
     """Pairs (a < b) equal on the block key with crash times at most
     window_minutes apart.
 
-    A band join by bucketing: rows are blocked by their exact-match
-    attributes and cut into window-long time buckets; each row meets only the
-    rows of its own and the next bucket in the same block, so candidate pairs
-    are those at most two windows apart -- never all pairs of a block.
+    Each row looks ahead window_minutes among the rows of its block and day, so
+    rows are shuffled once and only real pairs are made.  Days keep a frequent
+    block from landing in one task; a row soon after midnight also stands in
+    the day before, where earlier rows can find it.
     """
     on, cross = normalize_name("on_street"), normalize_name("cross_street")
+    at, reach = F.unix_timestamp("crash_at"), window_minutes * 60
     keyed = rows.select(
-        "collision_id", "crash_at",
+        F.col("collision_id").alias("id"), at.alias("at"),
         normalize_name("borough").alias("b_borough"),
         F.least(on, cross).alias("b_street_a"), F.greatest(on, cross).alias("b_street_b"),
         F.least("vehicle_1", "vehicle_2").alias("b_vehicle_a"),
         F.greatest("vehicle_1", "vehicle_2").alias("b_vehicle_b"),
         F.col("injured").alias("b_injured"), F.col("killed").alias("b_killed"),
-        F.floor(F.unix_timestamp("crash_at") / (window_minutes * 60)).alias("bucket"),
-    )
-    left = keyed.select(*BLOCK, "bucket", F.col("collision_id").alias("id_l"), F.col("crash_at").alias("at_l"))
-    right = keyed.select(
-        *BLOCK, F.explode(F.array(F.col("bucket"), F.col("bucket") - 1)).alias("bucket"),
-        F.col("bucket").alias("own_bucket"),
-        F.col("collision_id").alias("id_r"), F.col("crash_at").alias("at_r"),
-    )
-    pairs = left.join(right, [*BLOCK, "bucket"])
-    same_bucket = F.col("own_bucket") == F.col("bucket")
-    keep = (same_bucket & (F.col("id_l") < F.col("id_r"))) | (~same_bucket & (F.col("id_l") != F.col("id_r")))
-    apart = F.abs(F.unix_timestamp("at_l") - F.unix_timestamp("at_r")) / 60
-    return pairs.where(keep & (apart <= window_minutes)).select(
-        F.least("id_l", "id_r").alias("collision_id_a"),
-        F.greatest("id_l", "id_r").alias("collision_id_b"),
-        apart.cast("int").alias("minutes_apart"),
+    ).dropna(subset=["id", "at", *BLOCK])
+    own_day = F.floor(F.col("at") / DAY_SECONDS)
+    days = F.sequence(F.floor((F.col("at") - reach) / DAY_SECONDS), own_day)
+    ahead = Window.partitionBy("day", *BLOCK).orderBy("at").rangeBetween(Window.currentRow, reach)
+    met = keyed.withColumn("day", F.explode(days)).withColumn(
+        "met", F.collect_list(F.struct(F.col("id").alias("id_met"), F.col("at").alias("at_met"))).over(ahead))
+    pairs = met.where(F.col("day") == own_day).select("id", "at", F.inline("met"))
+    # Rows of the same moment meet each other both ways; the smaller key keeps the pair.
+    once = F.when(F.col("at") == F.col("at_met"), F.col("id") < F.col("id_met")).otherwise(F.col("id") != F.col("id_met"))
+    return pairs.where(once).select(
+        F.least("id", "id_met").alias("collision_id_a"),
+        F.greatest("id", "id_met").alias("collision_id_b"),
+        ((F.col("at_met") - F.col("at")) / 60).cast("int").alias("minutes_apart"),
     )
 
 
