weekday_hour_heatmap: keep the scan's code short enough to be compiled

Symptom: The heatmap took far more JVM time than cleaning and counting rows needs.
Evidence: The scan stage's generated method had 10,935 bytes, and the JVM leaves methods above 8,000 bytes interpreted. Each date was parsed from text several times over: its parts were tested and converted apart, and the join with the list of weekdays added one more test of every row's weekday.
Fix: A date's characters are checked once on the whole text, so each part is written once. The seven weekdays are added as zero counts instead of joined. Every job that reads crash days uses the shorter date reading.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 64 -> 26 s, peak JVM execution memory of a task 135 -> 68 MB; at 6 GB of input CPU 3730 -> 1443 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 76 -> 30 s, peak JVM execution memory of a task 135 -> 68 MB; with hot keys, at 1 GB of input CPU 749 -> 359 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 59 -> 26 s, peak JVM execution memory of a task 135 -> 68 MB.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import read_int, trim_text
 
-UNSIGNED_TEXT = r"^[0-9]+$"
+# A character that is neither a digit, a '/' nor trimmed from a date's parts.
+NOT_IN_DATE = r"[^0-9/\x00-\x20]"
 
 
 def date_part(c: str | Column, i: int) -> Column:
@@ -33,10 +34,15 @@ def hour_of(c: str | Column) -> Column:
 
 def crash_day(c: str | Column) -> Column:
     """M/d/yyyy date text (padded or not) as a DATE; NULL unless exactly three
-    integer parts forming a real calendar day."""
+    integer parts forming a real calendar day.
+
+    Other characters, signs among them, are ruled out on the whole text, so each
+    part is written once: this goes into filters, which repeat what they test,
+    and the JIT compiler skips generated methods that grow too long.
+    """
     col = F.col(c) if isinstance(c, str) else c
     m, d, y = (date_part(col, i) for i in range(3))
-    ok = (slash_count(col) == 2) & m.rlike(UNSIGNED_TEXT) & d.rlike(UNSIGNED_TEXT) & y.rlike(UNSIGNED_TEXT)
+    ok = (slash_count(col) == 2) & ~col.rlike(NOT_IN_DATE)
     ts = F.try_make_timestamp_ntz(
         years=y.try_cast("int"), months=m.try_cast("int"), days=d.try_cast("int"),
         hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),

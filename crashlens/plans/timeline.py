@@ -70,11 +70,12 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.where(F.col("hour").between(0, 23)).withColumn("weekday", weekday_name(F.col("day")))
     # Count per (weekday, hour) first, so the map side keeps one small partial
     # count; the pivot then only reshapes the at most 7 x 24 aggregated rows.
+    # Every weekday is added with a zero rather than joined: a join would also
+    # test each collision's weekday for NULL, parsing its date once more.
     per_slot = rows.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_slot.groupBy("weekday").pivot("hour", list(range(24))).agg(F.first("n"))
-    spine = spark.createDataFrame([(d,) for d in WEEKDAYS], "weekday string")
-    out = F.broadcast(spine).join(counts, "weekday", "left")
-    return out.select(
+    spine = spark.createDataFrame([(d, 0, 0) for d in WEEKDAYS], "weekday string, hour int, n long")
+    counts = per_slot.unionByName(spine).groupBy("weekday").pivot("hour", list(range(24))).agg(F.sum("n"))
+    return counts.select(
         "weekday",
         *[F.coalesce(F.col(str(h)), F.lit(0)).cast("long").alias(f"h{h:02d}") for h in range(24)],
     )

@@ -51,6 +51,14 @@ def test_crash_day_reads_real_dates_only(spark):
     assert got == [dt.date(2013, 1, 3), dt.date(2013, 1, 3), None, None, None, None]
 
 
+def test_crash_day_takes_digits_and_trimmed_parts_only(spark):
+    # Damaged dates, made up for the test.
+    odd = ["+1/3/2013", "1/-3/2013", "1/3/2013\x7f", "1/3/2013\u0085", "1/3/2013/", "1//2013", "1/2 3/2013", "1.0/3/2013",
+           "1/3/20\x0013", "1/3/99999999999", "\u0661/3/2013", "", None]
+    assert _one(spark, odd, crash_day) == [None] * len(odd)
+    assert _one(spark, [" 1 / 03/\t2013\n", "0001/3/02013"], crash_day) == [dt.date(2013, 1, 3)] * 2
+
+
 def test_crash_minute_needs_a_clock_time(spark):
     assert _one(spark, ["0:00", "23:59", "24:00", "7:5", "noon", "07:05"], crash_minute) == [0, 1439, None, None, None, 425]
 

@@ -1,5 +1,7 @@
 """Series over real crash dates, on a few rows invented for the test."""
 
+import re
+
 from crashlens.plans import timeline
 from crashlens.schema import CLEAN_SOURCE, EXPORT_SCHEMA
 
@@ -33,3 +35,26 @@ def test_daily_series_counts_repeated_rows_and_leaves_out_odd_ones(spark, tmp_pa
 
 def test_daily_series_of_an_empty_export_is_empty(spark, tmp_path):
     assert timeline.daily_collisions_rolling_week(spark, _export(spark, tmp_path, [])).collect() == []
+
+
+def test_heatmap_has_every_weekday_and_leaves_out_odd_rows(spark, tmp_path):
+    twice = {"crash_date": "01/01/2013", "crash_time": "0:10"}
+    folder = _export(spark, tmp_path, [
+        twice, twice, {"crash_date": "1/2/2013", "crash_time": "23:59"}, {"crash_date": "1/2/2013", "crash_time": "24:00"},
+        {"crash_date": "1/2/2013", "crash_time": None}, {"crash_date": "1/2/2013", "crash_time": "noon"}, {"crash_date": None},
+        {"crash_date": "02/30/2013"},
+    ])
+    got = {r.weekday: tuple(r)[1:] for r in timeline.weekday_hour_heatmap(spark, folder).collect()}
+    nothing = (0,) * 24
+    assert got == dict.fromkeys(timeline.WEEKDAYS, nothing) | {"Tuesday": (2, *nothing[1:]), "Wednesday": (*nothing[1:], 1)}
+
+
+def test_heatmap_code_is_short_enough_for_the_jit_compiler(spark, sf_small, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows no generated code before it runs
+    try:
+        timeline.weekday_hour_heatmap(spark, sf_small).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
